@@ -42,3 +42,25 @@ def test_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, fn, sql):
     assert_same(fn(spark, odd_dir), duck_odd, sql)
+
+
+SERIES_CASES = [
+    ("daily_volume_series", Q.daily_volume_series, Q.DAILY_VOLUME_SERIES_SQL),
+    ("series_validation", Q.series_validation, Q.SERIES_VALIDATION_SQL),
+    ("regime_start", Q.regime_start, Q.REGIME_START_SQL),
+    ("level_break_ratios", Q.level_break_ratios, Q.LEVEL_BREAK_RATIOS_SQL),
+    ("team_viability", Q.team_viability, Q.TEAM_VIABILITY_SQL),
+    ("storm_days", Q.storm_days, Q.STORM_DAYS_SQL),
+    ("weekday_share_profile", Q.weekday_share_profile, Q.WEEKDAY_SHARE_PROFILE_SQL),
+    ("baseline_backtest", Q.baseline_backtest, Q.BASELINE_BACKTEST_SQL),
+    ("backtest_accuracy", Q.backtest_accuracy, Q.BACKTEST_ACCURACY_SQL),
+    ("weekly_total_error", Q.weekly_total_error, Q.WEEKLY_TOTAL_ERROR_SQL),
+    ("interval_calibration", Q.interval_calibration, Q.INTERVAL_CALIBRATION_SQL),
+    ("forecast_share_split", Q.forecast_share_split, Q.FORECAST_SHARE_SPLIT_SQL),
+    ("team_pressure", Q.team_pressure, Q.TEAM_PRESSURE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", SERIES_CASES, ids=[c[0] for c in SERIES_CASES])
+def test_series_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)

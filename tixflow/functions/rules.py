@@ -55,7 +55,7 @@ def md5_key(*parts, sep: str = "") -> Column:
 
 def priority_number(prioridade="prioridade") -> Column:
     """First character of the priority text as an integer ('2 - Alta' -> 2)."""
-    return F.substring(col(prioridade), 1, 1).cast("int")
+    return F.substring(col(prioridade), 1, 1).try_cast("int")
 
 
 def expected_hours(prio="prioridade_num") -> Column:

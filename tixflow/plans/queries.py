@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tixflow.operators import eda, kpi, marts, silver as silver_ops, warehouse
+from tixflow.operators import backtest as bt_ops
+from tixflow.operators import eda, kpi, marts, warehouse
+from tixflow.operators import forecast as fc_ops
+from tixflow.operators import series as series_ops
+from tixflow.operators import silver as silver_ops
 from tixflow.operators.silver import SILVER_CTES
 from tixflow.sources.tables import current_tickets, read_incidentes, read_table
 
@@ -229,3 +233,226 @@ def priority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRIORITY_MIX_SQL = with_silver(eda.PRIORITY_MIX_SQL)
+
+
+# ---------------------------------------------------------------- daily series and forecasts
+
+
+def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.daily_volume_series(load_silver(spark, data_dir))
+
+
+def total_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_series(spark, data_dir).filter("serie = 'total'")
+
+
+def daily_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_series(spark, data_dir)
+
+
+DAILY_VOLUME_SERIES_SQL = with_silver(series_ops.DAILY_VOLUME_SERIES_SQL)
+
+
+def series_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.series_validation(series_ops.daily_series_with_hours(load_silver(spark, data_dir)))
+
+
+SERIES_VALIDATION_SQL = with_silver(series_ops.SERIES_VALIDATION_SQL)
+
+
+def regime_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.regime_start(load_series(spark, data_dir))
+
+
+REGIME_START_SQL = with_silver(series_ops.REGIME_START_SQL)
+
+
+def level_break_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.level_break_ratios(load_series(spark, data_dir))
+
+
+LEVEL_BREAK_RATIOS_SQL = with_silver(series_ops.LEVEL_BREAK_RATIOS_SQL)
+
+
+def team_viability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.team_viability(load_series(spark, data_dir))
+
+
+TEAM_VIABILITY_SQL = with_silver(series_ops.TEAM_VIABILITY_SQL)
+
+
+def storm_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = load_silver(spark, data_dir)
+    series = series_ops.daily_volume_series(s)
+    return series_ops.storm_days(s, series, series_ops.team_viability(series))
+
+
+STORM_DAYS_SQL = with_silver(series_ops.STORM_DAYS_SQL)
+
+
+def weekday_share_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.weekday_share_profile(load_series(spark, data_dir))
+
+
+WEEKDAY_SHARE_PROFILE_SQL = with_silver(series_ops.WEEKDAY_SHARE_PROFILE_SQL)
+
+
+def _total_backtest(spark: SparkSession, data_dir: str):
+    tot = total_series(spark, data_dir)
+    regime = series_ops.regime_start(tot)
+    return tot, regime, bt_ops.baseline_backtest(tot, regime)
+
+
+BACKTEST_COLUMNS = ["origem", "modelo", "h", "ds", "dow", "y", "yhat", "erro", "mase_den"]
+
+
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six baselines at every rolling origin of the total series, h = 1..7."""
+    return _total_backtest(spark, data_dir)[2].select(*BACKTEST_COLUMNS)
+
+
+BACKTEST_CTES = series_ops.SERIES_CTES + series_ops.REGIME_CTE + """,
+tot AS (SELECT ds, CAST(y AS DOUBLE) AS y, row_number() OVER (ORDER BY ds) - 1 AS i FROM series WHERE serie = 'total'),
+d7 AS (SELECT i, abs(y - lag(y, 7) OVER (ORDER BY i)) AS d FROM tot),
+org AS (
+  SELECT t.i, t.ds AS origem, t.y,
+    avg(t.y) OVER (ORDER BY t.i ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+    avg(t.y) OVER (ORDER BY t.i ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS ma28,
+    (SELECT avg(d) FROM d7 WHERE d7.i BETWEEN t.i - 82 AND t.i) AS mase_den
+  FROM tot t
+),
+lim AS (
+  SELECT coalesce(CAST((SELECT inicio_regime FROM reg WHERE serie = 'total') + INTERVAL 45 DAY AS DATE),
+                  CAST((SELECT min(ds) FROM tot) + INTERVAL 90 DAY AS DATE)) AS o0,
+         CAST((SELECT max(ds) FROM tot) - INTERVAL 7 DAY AS DATE) AS o1
+),
+hz AS (SELECT * FROM range(1, 8) r(h)),
+bt AS (
+  SELECT o.origem, m.modelo, hz.h, a.ds, isodow(a.ds) - 1 AS dow, a.y,
+    CASE m.modelo
+      WHEN 'naive' THEN o.y
+      WHEN 'sazonal7' THEN (SELECT y FROM tot WHERE tot.i = o.i + hz.h - 7)
+      WHEN 'ma7' THEN o.ma7
+      WHEN 'ma28' THEN o.ma28
+      WHEN 'mediana_dow' THEN (SELECT quantile_cont(y, 0.5) FROM tot
+                               WHERE tot.i IN (o.i + hz.h - 7, o.i + hz.h - 14, o.i + hz.h - 21, o.i + hz.h - 28))
+      ELSE (o.ma7 + o.ma28) / 2 END AS yhat,
+    o.mase_den
+  FROM org o CROSS JOIN hz
+  CROSS JOIN (VALUES ('naive'), ('sazonal7'), ('ma7'), ('ma28'), ('mediana_dow'), ('ensemble')) m(modelo)
+  JOIN tot a ON a.i = o.i + hz.h
+  WHERE o.origem BETWEEN (SELECT o0 FROM lim) AND (SELECT o1 FROM lim)
+),
+btx AS (SELECT *, yhat - y AS erro FROM bt)"""
+
+BASELINE_BACKTEST_SQL = with_silver(BACKTEST_CTES + "\nSELECT origem, modelo, h, ds, dow, y, yhat, erro, mase_den FROM btx")
+
+
+def backtest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the baseline backtest overall, by horizon and by weekday."""
+    return bt_ops.backtest_accuracy(_total_backtest(spark, data_dir)[2])
+
+
+_ACC = """count(*) AS n, avg(abs(erro)) AS mae, sqrt(avg(erro * erro)) AS rmse,
+  CASE WHEN sum(y) <> 0 THEN 100.0 * sum(abs(erro)) / sum(y) END AS wape, avg(erro) AS bias,
+  CASE WHEN avg(mase_den) <> 0 THEN avg(abs(erro)) / avg(mase_den) END AS mase"""
+
+BACKTEST_ACCURACY_SQL = with_silver(BACKTEST_CTES + f"""
+SELECT modelo, 'geral' AS corte, CAST(NULL AS INTEGER) AS valor, {_ACC} FROM btx GROUP BY modelo
+UNION ALL SELECT modelo, 'h', h, {_ACC} FROM btx GROUP BY modelo, h
+UNION ALL SELECT modelo, 'dow', dow, {_ACC} FROM btx GROUP BY modelo, dow""")
+
+
+def weekly_total_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bt_ops.weekly_total_error(_total_backtest(spark, data_dir)[2])
+
+
+WEEKLY_TOTAL_ERROR_SQL = with_silver(BACKTEST_CTES + """,
+wk AS (SELECT modelo, origem, sum(y) AS Y, sum(yhat) AS Yhat FROM btx GROUP BY 1, 2 HAVING count(*) = 7)
+SELECT modelo, count(*) AS n_origens, avg(abs(Yhat - Y)) AS mae_semana,
+  CASE WHEN sum(Y) <> 0 THEN 100.0 * sum(abs(Yhat - Y)) / sum(Y) END AS wape_semana, avg(Yhat - Y) AS bias_semana
+FROM wk GROUP BY modelo""")
+
+
+def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical 80 % intervals of the same-weekday median baseline."""
+    return bt_ops.interval_calibration(_total_backtest(spark, data_dir)[2]).drop("serie")
+
+
+INTERVAL_CALIBRATION_SQL = with_silver(BACKTEST_CTES + """,
+md AS (SELECT * FROM btx WHERE modelo = 'mediana_dow'),
+cut AS (SELECT min(origem) + CAST(floor(0.55 * (max(origem) - min(origem))) AS INTEGER) AS c FROM md),
+q AS (SELECT h, quantile_cont(erro, 0.1) AS q10, quantile_cont(erro, 0.9) AS q90 FROM md
+      WHERE origem <= (SELECT c FROM cut) GROUP BY h),
+ev AS (SELECT md.h, md.y, q.q10, q.q90, greatest(0, md.yhat - q.q90) AS lo, md.yhat - q.q10 AS hi
+       FROM md JOIN q USING (h) WHERE md.origem > (SELECT c FROM cut))
+SELECT h, q10, q90, count(*) AS n_aval, 100.0 * avg((y >= lo AND y <= hi)::INT) AS cobertura, avg(hi - lo) AS largura,
+  avg(greatest(0.1 * (y - lo), -0.9 * (y - lo))) AS pinball_10, avg(greatest(0.9 * (y - hi), -0.1 * (y - hi))) AS pinball_90
+FROM ev GROUP BY h, q10, q90""")
+
+
+def _model_backtest(spark: SparkSession, data_dir: str):
+    tot, regime, bt = _total_backtest(spark, data_dir)
+    return bt, bt_ops.model_backtest(tot, regime)
+
+
+def forecast_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend + weekday model against the best baseline on evaluation origins."""
+    bt, mb = _model_backtest(spark, data_dir)
+    return bt_ops.forecast_verdict(bt, mb).drop("serie")
+
+
+def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals of the trend + weekday model per horizon, with autocorrelation at lags 1..7."""
+    _, mb = _model_backtest(spark, data_dir)
+    return bt_ops.residual_diagnostics(mb).drop("serie")
+
+
+def forecast_share_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split of the seven-day total forecast by priority, category, product and team."""
+    s = load_silver(spark, data_dir)
+    series = series_ops.daily_volume_series(s)
+    tot = series.filter("serie = 'total'")
+    regime = series_ops.regime_start(tot)
+    start = regime.select("inicio_regime").scalar()
+    shares = fc_ops.historical_shares(s, start)
+    return fc_ops.share_split(fc_ops.last_days_mean_forecast(tot), shares)
+
+
+FORECAST_SPLIT_CTES = series_ops.SERIES_CTES + series_ops.REGIME_CTE + """,
+ft AS (SELECT max(ds) AS origem, avg(y) AS yt FROM (SELECT * FROM series WHERE serie = 'total' ORDER BY ds DESC LIMIT 7)),
+rs AS (SELECT inicio_regime AS r FROM reg WHERE serie = 'total'),
+sh AS (
+  SELECT dimensao, valor, n / sum(n) OVER (PARTITION BY dimensao) AS share FROM (
+    SELECT 'prioridade' AS dimensao, CAST(prioridade_num AS VARCHAR) AS valor, count(*) AS n FROM silver
+      WHERE (SELECT r FROM rs) IS NULL OR CAST(aberto AS DATE) >= (SELECT r FROM rs) GROUP BY 2
+    UNION ALL SELECT 'categoria', categoria_f, count(*) FROM silver
+      WHERE (SELECT r FROM rs) IS NULL OR CAST(aberto AS DATE) >= (SELECT r FROM rs) GROUP BY 2
+    UNION ALL SELECT 'produto', produto_f, count(*) FROM silver
+      WHERE (SELECT r FROM rs) IS NULL OR CAST(aberto AS DATE) >= (SELECT r FROM rs) GROUP BY 2
+    UNION ALL SELECT 'grupo', grupo_designado, count(*) FROM silver GROUP BY 2)
+),
+split AS (
+  SELECT ft.origem, sh.dimensao, sh.valor, r.h, CAST(ft.origem + r.h * INTERVAL 1 DAY AS DATE) AS ds, sh.share,
+         ft.yt * sh.share AS yhat
+  FROM sh CROSS JOIN ft CROSS JOIN range(1, 8) r(h)
+)"""
+
+FORECAST_SHARE_SPLIT_SQL = with_silver(FORECAST_SPLIT_CTES + "\nSELECT * FROM split")
+
+
+def team_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and horizon: last-week mean forecast against the team's historical daily mean."""
+    series = load_series(spark, data_dir)
+    return fc_ops.team_pressure(series, fc_ops.last_days_mean_forecast(series.filter("serie <> 'total'")))
+
+
+TEAM_PRESSURE_SQL = with_silver(series_ops.SERIES_CTES + """,
+tf AS (SELECT serie, max(ds) AS origem, avg(y) AS yhat FROM (
+         SELECT *, row_number() OVER (PARTITION BY serie ORDER BY ds DESC) AS rk FROM series WHERE serie <> 'total')
+       WHERE rk <= 7 GROUP BY serie),
+hm AS (SELECT serie, avg(y) AS mh FROM series WHERE serie <> 'total' GROUP BY serie),
+x AS (SELECT tf.origem, tf.serie AS grupo_designado, r.h, CAST(tf.origem + r.h * INTERVAL 1 DAY AS DATE) AS ds, tf.yhat,
+             hm.mh AS media_historica, CASE WHEN hm.mh <> 0 THEN 100.0 * (tf.yhat - hm.mh) / hm.mh END AS pressao_pct
+      FROM tf JOIN hm USING (serie) CROSS JOIN range(1, 8) r(h))
+SELECT *, CASE WHEN pressao_pct > 30 THEN 'critico' WHEN pressao_pct > 10 THEN 'atencao' ELSE 'normal' END AS nivel FROM x""")
