@@ -64,3 +64,24 @@ SERIES_CASES = [
 @pytest.mark.parametrize("name,fn,sql", SERIES_CASES, ids=[c[0] for c in SERIES_CASES])
 def test_series_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql)
+
+
+RISK_CASES = [
+    ("chronological_split", Q.chronological_split, Q.CHRONOLOGICAL_SPLIT_SQL),
+    ("causal_load_features", Q.causal_load_features, Q.CAUSAL_LOAD_FEATURES_SQL),
+    ("smoothed_team_rate", Q.smoothed_team_rate, Q.SMOOTHED_TEAM_RATE_SQL),
+    ("temporal_decile_profile", Q.temporal_decile_profile, Q.TEMPORAL_DECILE_PROFILE_SQL),
+    ("classifier_evaluation", Q.classifier_evaluation, Q.CLASSIFIER_EVALUATION_SQL),
+    ("metrics_by_priority", Q.metrics_by_priority, Q.METRICS_BY_PRIORITY_SQL),
+    ("reliability_tables", Q.reliability_tables, Q.RELIABILITY_TABLES_SQL),
+    ("f1_threshold_search", Q.f1_threshold_search, Q.F1_THRESHOLD_SEARCH_SQL),
+    ("cost_policy_thresholds", Q.cost_policy_thresholds, Q.COST_POLICY_THRESHOLDS_SQL),
+    ("roc_pr_curves", Q.roc_pr_curves, Q.ROC_PR_CURVES_SQL),
+    ("gains_curve", Q.gains_curve, Q.GAINS_CURVE_SQL),
+    ("risk_scoring_fact", Q.risk_scoring_fact, Q.RISK_SCORING_FACT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", RISK_CASES, ids=[c[0] for c in RISK_CASES])
+def test_risk_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)

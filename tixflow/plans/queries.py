@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tixflow.operators import backtest as bt_ops
 from tixflow.operators import eda, kpi, marts, warehouse
+from tixflow.operators import evaluation as eval_ops
+from tixflow.operators import risk as risk_ops
 from tixflow.operators import forecast as fc_ops
 from tixflow.operators import series as series_ops
 from tixflow.operators import silver as silver_ops
@@ -456,3 +458,226 @@ x AS (SELECT tf.origem, tf.serie AS grupo_designado, r.h, CAST(tf.origem + r.h *
              hm.mh AS media_historica, CASE WHEN hm.mh <> 0 THEN 100.0 * (tf.yhat - hm.mh) / hm.mh END AS pressao_pct
       FROM tf JOIN hm USING (serie) CROSS JOIN range(1, 8) r(h))
 SELECT *, CASE WHEN pressao_pct > 30 THEN 'critico' WHEN pressao_pct > 10 THEN 'atencao' ELSE 'normal' END AS nivel FROM x""")
+
+
+# ---------------------------------------------------------------- SLA-risk population and evaluation
+
+def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_ops.modelling_population(load_silver(spark, data_dir))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling population with position t and the 70/10/20 split by position."""
+    return risk_ops.chronological_split(load_population(spark, data_dir))
+
+
+POPULATION_CTES = """,
+pop0 AS (SELECT *, row_number() OVER (ORDER BY numero) - 1 AS t, count(*) OVER () AS n_pop
+         FROM silver WHERE prioridade_num IN (2, 4) AND duracao_horas <= 8760),
+pop AS (
+  SELECT *, CASE WHEN t < floor(0.7 * n_pop) THEN 'treino' WHEN t < floor(0.8 * n_pop) THEN 'validacao' ELSE 'teste' END AS particao,
+    excedeu_tempo_esperado::INT AS y, CAST((weekofyear(aberto) - 1) * 7 + dayofweek(aberto) AS INTEGER) AS dia_idx,
+    1.0 / (1.0 + exp(-(-1.0 + CASE WHEN prioridade_num = 2 THEN 1.2 ELSE 0 END
+        + CASE WHEN hour(aberto) < 8 OR hour(aberto) >= 18 THEN 0.8 ELSE 0 END
+        - CASE WHEN categoria IS NULL THEN 0.6 ELSE 0 END
+        + ((hour(aberto) * 3600 + minute(aberto) * 60 + second(aberto)) % 997) / 997.0))) AS s
+  FROM pop0
+),
+causal AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY dia_idx ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS vol_dia,
+    count(*) OVER (PARTITION BY dia_idx, grupo_designado ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS vol_dia_grupo,
+    count(*) OVER (PARTITION BY dia_idx, hour(aberto), grupo_designado ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS vol_hora_grupo,
+    coalesce(t - lag(t) OVER (PARTITION BY grupo_designado ORDER BY t), -1) AS gap_grupo,
+    coalesce(sum(y) OVER (PARTITION BY grupo_designado ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS y_antes,
+    count(*) OVER (PARTITION BY grupo_designado ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_antes
+  FROM pop
+)"""
+
+CHRONOLOGICAL_SPLIT_SQL = with_silver(POPULATION_CTES + "\nSELECT numero, t, particao, y, dia_idx FROM pop")
+
+
+def causal_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load features at opening time that look only at earlier tickets, plus cyclic encodings."""
+    return risk_ops.causal_load_features(load_population(spark, data_dir)).select(*risk_ops.CAUSAL_COLUMNS)
+
+
+CAUSAL_LOAD_FEATURES_SQL = with_silver(POPULATION_CTES + """
+SELECT numero, vol_dia, vol_dia_grupo, vol_hora_grupo, vol_dia_grupo / (vol_dia + 1) AS share_grupo_dia, gap_grupo,
+  sin(2 * pi() * hour(aberto) / 24) AS hora_sin, cos(2 * pi() * hour(aberto) / 24) AS hora_cos,
+  sin(2 * pi() * dayofweek(aberto) / 7) AS dow_sin, cos(2 * pi() * dayofweek(aberto) / 7) AS dow_cos,
+  (categoria IS NULL)::INT AS cat_ausente
+FROM causal""")
+
+
+def smoothed_team_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past-only smoothed team violation rate with load and rate flags."""
+    feats = risk_ops.causal_load_features(load_population(spark, data_dir))
+    return risk_ops.smoothed_team_rate(feats).select("numero", "taxa_time", "flag_carga", "flag_taxa")
+
+
+SMOOTHED_TEAM_RATE_SQL = with_silver(POPULATION_CTES + """,
+pr AS (SELECT avg(y) AS prior FROM pop WHERE particao = 'treino'),
+tx AS (SELECT numero, vol_dia_grupo, (y_antes + 50 * (SELECT prior FROM pr)) / (n_antes + 50) AS taxa_time FROM causal)
+SELECT numero, taxa_time, vol_dia_grupo > (SELECT quantile_cont(vol_dia_grupo, 0.8) FROM tx) AS flag_carga,
+       taxa_time > (SELECT quantile_cont(taxa_time, 0.75) FROM tx) AS flag_taxa
+FROM tx""")
+
+
+def temporal_decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_ops.temporal_decile_profile(load_population(spark, data_dir))
+
+
+TEMPORAL_DECILE_PROFILE_SQL = with_silver(POPULATION_CTES + """
+SELECT CAST(floor(10 * t / n_pop) + 1 AS INTEGER) AS decil, count(*) AS n, min(aberto) AS inicio, max(aberto) AS fim,
+  avg(y) AS taxa_y, 100.0 * avg((prioridade_num = 2)::INT) AS pct_p2, 100.0 * avg(possui_pai::INT) AS pct_pai,
+  quantile_cont(duracao_horas, 0.5) AS mediana_duracao
+FROM pop GROUP BY 1""")
+
+
+def _scored(spark: SparkSession, data_dir: str, partition: str) -> DataFrame:
+    pop = risk_ops.scored_population(load_population(spark, data_dir))
+    return pop.filter(pop.particao == partition)
+
+
+def classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the stand-in risk score on the test partition (threshold 0.5)."""
+    return eval_ops.classifier_evaluation(_scored(spark, data_dir, "teste"))
+
+
+_RANK_CTES = """,
+te AS (SELECT * FROM pop WHERE particao = 'teste'),
+st AS (SELECT prioridade_num::VARCHAR AS estrato, * FROM te UNION ALL SELECT 'todas', * FROM te),
+rk AS (SELECT *, (rank() OVER (PARTITION BY estrato ORDER BY s) + count(*) OVER (PARTITION BY estrato, s) - 1
+                  + rank() OVER (PARTITION BY estrato ORDER BY s)) / 2.0 AS ar FROM st),
+auc AS (SELECT estrato, CASE WHEN sum(y) > 0 AND sum(1 - y) > 0
+           THEN (sum(ar) FILTER (WHERE y = 1) - sum(y) * (sum(y) + 1) / 2.0) / (sum(1 - y) * sum(y)) END AS roc_auc
+        FROM rk GROUP BY estrato),
+sg AS (SELECT estrato, s, count(*) AS c, sum(y) AS p FROM st GROUP BY 1, 2),
+sgc AS (SELECT *, sum(p) OVER (PARTITION BY estrato ORDER BY s DESC) AS cp, sum(c) OVER (PARTITION BY estrato ORDER BY s DESC) AS cc FROM sg),
+ap AS (SELECT estrato, CASE WHEN sum(p) > 0 THEN sum(p * cp / cc) / sum(p) END AS average_precision FROM sgc GROUP BY 1),
+cf AS (SELECT estrato, count(*) AS n, avg(y) AS base_rate,
+         count(*) FILTER (WHERE s >= 0.5 AND y = 1) AS tp, count(*) FILTER (WHERE s >= 0.5 AND y = 0) AS fp,
+         count(*) FILTER (WHERE s < 0.5 AND y = 0) AS tn, count(*) FILTER (WHERE s < 0.5 AND y = 1) AS fn,
+         avg((s - y) ^ 2) AS brier,
+         -avg(y * ln(least(greatest(s, 1e-6), 1 - 1e-6)) + (1 - y) * ln(1 - least(greatest(s, 1e-6), 1 - 1e-6))) AS log_loss
+       FROM st GROUP BY 1),
+mt AS (SELECT cf.*, auc.roc_auc, ap.average_precision,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+         CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
+         CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+              THEN (tp * tn - fp * fn) / sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)) ELSE 0 END AS mcc
+       FROM cf JOIN auc USING (estrato) JOIN ap USING (estrato))"""
+
+CLASSIFIER_EVALUATION_SQL = with_silver(POPULATION_CTES + _RANK_CTES + """
+SELECT metrica, valor FROM (SELECT * FROM mt WHERE estrato = 'todas')
+UNPIVOT (valor FOR metrica IN (roc_auc, average_precision, brier, log_loss, precision, recall, f1, mcc, base_rate, tp, fp, tn, fn))""")
+
+
+def metrics_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eval_ops.metrics_by_priority(_scored(spark, data_dir, "teste"))
+
+
+METRICS_BY_PRIORITY_SQL = with_silver(POPULATION_CTES + _RANK_CTES + """
+SELECT estrato, n, base_rate, roc_auc, average_precision, precision, recall, f1,
+  CASE WHEN base_rate > 0 AND precision > 0 THEN precision / base_rate END AS lift
+FROM mt""")
+
+
+def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isotonic calibration per priority fitted on validation, applied to test tickets."""
+    pop = risk_ops.scored_population(load_population(spark, data_dir))
+    return eval_ops.isotonic_calibration(pop.filter(pop.particao == "validacao"), pop.filter(pop.particao == "teste"))
+
+
+def reliability_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eval_ops.reliability_tables(_scored(spark, data_dir, "teste"))
+
+
+RELIABILITY_TABLES_SQL = with_silver(POPULATION_CTES + """,
+te AS (SELECT * FROM pop WHERE particao = 'teste'),
+b AS (SELECT * FROM (VALUES (0, 0.0, 0.1), (1, 0.1, 0.2), (2, 0.2, 0.3), (3, 0.3, 0.5), (4, 0.5, 0.7), (5, 0.7, 0.9), (6, 0.9, 1.0)) v(i, lo, hi))
+SELECT 'faixas' AS tipo, b.lo AS limite_inferior, b.hi AS limite_superior, count(*) AS n, avg(s) AS media_prevista, avg(y) AS taxa_observada
+FROM te JOIN b ON (te.s > b.lo OR (b.i = 0 AND te.s >= 0)) AND te.s <= b.hi GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'decis', floor(s * 10) / 10, (floor(s * 10) + 1) / 10, count(*), avg(s), avg(y) FROM te WHERE s >= 0 AND s < 1 GROUP BY 1, 2, 3""")
+
+
+def f1_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best F1 threshold on validation tickets over the fixed 193-point grid."""
+    return eval_ops.f1_threshold_search(_scored(spark, data_dir, "validacao"))
+
+
+GRID_CTES = """,
+va AS (SELECT * FROM pop WHERE particao = 'validacao'),
+sv AS (SELECT prioridade_num::VARCHAR AS estrato, s, y FROM va UNION ALL SELECT 'global', s, y FROM va),
+grid AS (SELECT i, 0.02 + 0.005 * i AS thr FROM range(0, 193) r(i)),
+gc AS (SELECT estrato, i, round(thr, 6) AS threshold, count(*) AS n,
+         count(*) FILTER (WHERE s >= thr AND y = 1) AS tp, count(*) FILTER (WHERE s >= thr AND y = 0) AS fp,
+         count(*) FILTER (WHERE s < thr AND y = 1) AS fn
+       FROM sv CROSS JOIN grid GROUP BY estrato, i, thr)"""
+
+F1_THRESHOLD_SEARCH_SQL = with_silver(POPULATION_CTES + GRID_CTES + """,
+f AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM gc)
+SELECT estrato, threshold, f1, n FROM f QUALIFY row_number() OVER (PARTITION BY estrato ORDER BY f1 DESC, threshold ASC) = 1""")
+
+
+def cost_policy_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eval_ops.cost_policy_thresholds(_scored(spark, data_dir, "validacao"))
+
+
+COST_POLICY_THRESHOLDS_SQL = with_silver(POPULATION_CTES + GRID_CTES + """,
+c AS (SELECT k, estrato, threshold, CAST(fp + k * fn AS DOUBLE) AS custo, fp, fn FROM gc CROSS JOIN (VALUES (1), (2), (3), (5), (10)) w(k))
+SELECT k, estrato, threshold, custo, fp, fn FROM c QUALIFY row_number() OVER (PARTITION BY k, estrato ORDER BY custo ASC, threshold ASC) = 1""")
+
+
+def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eval_ops.roc_pr_curves(_scored(spark, data_dir, "teste"))
+
+
+ROC_PR_CURVES_SQL = with_silver(POPULATION_CTES + """,
+te AS (SELECT * FROM pop WHERE particao = 'teste'),
+st AS (SELECT prioridade_num::VARCHAR AS estrato, s, y FROM te UNION ALL SELECT 'global', s, y FROM te),
+tot AS (SELECT estrato, sum(y) AS P, sum(1 - y) AS N FROM st GROUP BY 1 HAVING sum(y) > 0 AND sum(1 - y) > 0),
+sg AS (SELECT estrato, s, count(*) AS c, sum(y) AS p FROM st GROUP BY 1, 2),
+acc AS (SELECT *, sum(p) OVER (PARTITION BY estrato ORDER BY s DESC) AS tp, sum(c - p) OVER (PARTITION BY estrato ORDER BY s DESC) AS fp FROM sg)
+SELECT estrato, s AS corte, tp / P AS tpr, fp / N AS fpr, tp / (tp + fp) AS precision, tp / P AS recall
+FROM acc JOIN tot USING (estrato)""")
+
+
+def gains_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eval_ops.gains_curve(_scored(spark, data_dir, "teste"))
+
+
+GAINS_CURVE_SQL = with_silver(POPULATION_CTES + """,
+te AS (SELECT numero, s, y, row_number() OVER (ORDER BY s DESC, numero ASC) AS r FROM pop WHERE particao = 'teste')
+SELECT numero, r, 100.0 * r / count(*) OVER () AS pct_revisados,
+  CASE WHEN sum(y) OVER () > 0 THEN 100.0 * sum(y) OVER (ORDER BY r) / sum(y) OVER () END AS pct_capturados
+FROM te""")
+
+
+def risk_scoring_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver ticket scored with scope, threshold, prediction, band, partition and label."""
+    s = load_silver(spark, data_dir)
+    pop = risk_ops.modelling_population(s)
+    thr = eval_ops.f1_threshold_search(risk_ops.scored_population(pop).filter("particao = 'validacao'"))
+    return risk_ops.risk_scoring_fact(s, pop, thr)
+
+
+RISK_SCORING_FACT_SQL = with_silver(POPULATION_CTES + GRID_CTES + """,
+f AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM gc),
+thr AS (SELECT estrato, threshold FROM f QUALIFY row_number() OVER (PARTITION BY estrato ORDER BY f1 DESC, threshold ASC) = 1),
+sc AS (SELECT s0.*, 1.0 / (1.0 + exp(-(-1.0 + CASE WHEN prioridade_num = 2 THEN 1.2 ELSE 0 END
+        + CASE WHEN hour(aberto) < 8 OR hour(aberto) >= 18 THEN 0.8 ELSE 0 END
+        - CASE WHEN categoria IS NULL THEN 0.6 ELSE 0 END
+        + ((hour(aberto) * 3600 + minute(aberto) * 60 + second(aberto)) % 997) / 997.0))) AS score,
+        prioridade_num IN (2, 4) AND duracao_horas <= 8760 AS validado
+       FROM silver s0),
+j AS (SELECT sc.*, coalesce(tp.threshold, (SELECT threshold FROM thr WHERE estrato = 'global')) AS th, pop.particao
+      FROM sc LEFT JOIN thr tp ON tp.estrato = sc.prioridade_num::VARCHAR LEFT JOIN pop USING (numero))
+SELECT numero, score, CASE WHEN validado THEN 'validado' ELSE 'extrapolado' END AS escopo_modelo, th AS threshold,
+  (score >= th)::INT AS predicao,
+  CASE WHEN score <= 0.2 THEN 'Baixo' WHEN score <= 0.5 THEN 'Moderado' WHEN score <= 0.8 THEN 'Alto' ELSE 'Critico' END AS faixa_risco,
+  coalesce(particao, 'fora_do_escopo') AS particao, CASE WHEN validado THEN excedeu_tempo_esperado::INT END AS y_real
+FROM j""")
