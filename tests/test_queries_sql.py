@@ -85,3 +85,23 @@ RISK_CASES = [
 @pytest.mark.parametrize("name,fn,sql", RISK_CASES, ids=[c[0] for c in RISK_CASES])
 def test_risk_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql)
+
+
+PROFILE_CASES = [
+    ("null_profile", Q.null_profile, Q.NULL_PROFILE_SQL),
+    ("nullity_correlation", Q.nullity_correlation, Q.NULLITY_CORRELATION_SQL),
+    ("column_audit", Q.column_audit, Q.COLUMN_AUDIT_SQL),
+    ("identical_column_pairs", Q.identical_column_pairs, Q.IDENTICAL_COLUMN_PAIRS_SQL),
+    ("numeric_summary", Q.numeric_summary, Q.NUMERIC_SUMMARY_SQL),
+    ("correlation_matrix", Q.correlation_matrix, Q.CORRELATION_MATRIX_SQL),
+    ("frequency_tables", Q.frequency_tables, Q.FREQUENCY_TABLES_SQL),
+    ("raw_schema_check", Q.raw_schema_check, Q.RAW_SCHEMA_CHECK_SQL),
+    ("silver_quality_checks", Q.silver_quality_checks, Q.SILVER_QUALITY_CHECKS_SQL),
+    ("warehouse_integrity_checks", Q.warehouse_integrity_checks, Q.WAREHOUSE_INTEGRITY_CHECKS_SQL),
+    ("operational_recurrence", Q.operational_recurrence, Q.OPERATIONAL_RECURRENCE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
+def test_profile_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)

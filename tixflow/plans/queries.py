@@ -8,16 +8,26 @@ lazy DataFrame. Where the result can be stated in SQL, a DuckDB statement over t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tixflow.operators import backtest as bt_ops
 from tixflow.operators import eda, kpi, marts, warehouse
 from tixflow.operators import evaluation as eval_ops
 from tixflow.operators import risk as risk_ops
 from tixflow.operators import forecast as fc_ops
+from tixflow.operators import profiling as prof_ops
+from tixflow.operators import quality as quality_ops
+from tixflow.operators import recurrence as rec_ops
 from tixflow.operators import series as series_ops
 from tixflow.operators import silver as silver_ops
 from tixflow.operators.silver import SILVER_CTES
-from tixflow.sources.tables import current_tickets, read_incidentes, read_table
+from tixflow.sources.tables import (
+    EXPECTED_SOURCE_COLUMNS,
+    INCIDENTES_SCHEMA,
+    current_tickets,
+    read_incidentes,
+    read_table,
+)
 
 
 def with_silver(tail: str) -> str:
@@ -639,10 +649,10 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 ROC_PR_CURVES_SQL = with_silver(POPULATION_CTES + """,
 te AS (SELECT * FROM pop WHERE particao = 'teste'),
 st AS (SELECT prioridade_num::VARCHAR AS estrato, s, y FROM te UNION ALL SELECT 'global', s, y FROM te),
-tot AS (SELECT estrato, sum(y) AS P, sum(1 - y) AS N FROM st GROUP BY 1 HAVING sum(y) > 0 AND sum(1 - y) > 0),
+tot AS (SELECT estrato, sum(y) AS pt, sum(1 - y) AS nt FROM st GROUP BY 1 HAVING sum(y) > 0 AND sum(1 - y) > 0),
 sg AS (SELECT estrato, s, count(*) AS c, sum(y) AS p FROM st GROUP BY 1, 2),
 acc AS (SELECT *, sum(p) OVER (PARTITION BY estrato ORDER BY s DESC) AS tp, sum(c - p) OVER (PARTITION BY estrato ORDER BY s DESC) AS fp FROM sg)
-SELECT estrato, s AS corte, tp / P AS tpr, fp / N AS fpr, tp / (tp + fp) AS precision, tp / P AS recall
+SELECT estrato, s AS corte, tp / pt AS tpr, fp / nt AS fpr, tp / (tp + fp) AS precision, tp / pt AS recall
 FROM acc JOIN tot USING (estrato)""")
 
 
@@ -681,3 +691,238 @@ SELECT numero, score, CASE WHEN validado THEN 'validado' ELSE 'extrapolado' END
   CASE WHEN score <= 0.2 THEN 'Baixo' WHEN score <= 0.5 THEN 'Moderado' WHEN score <= 0.8 THEN 'Alto' ELSE 'Critico' END AS faixa_risco,
   coalesce(particao, 'fora_do_escopo') AS particao, CASE WHEN validado THEN excedeu_tempo_esperado::INT END AS y_real
 FROM j""")
+
+
+# ---------------------------------------------------------------- profiling and data quality
+
+INCIDENT_COLUMNS = [f.name for f in INCIDENTES_SCHEMA.fields]
+SUMMARY_COLUMNS = ["duracao_horas", "horas_ate_resolucao", "prioridade_num", "score_risco_operacional", "kpi_status_int"]
+CORRELATION_COLUMNS = SUMMARY_COLUMNS + ["possui_pai", "excedeu_tempo_esperado"]
+FREQUENCY_COLUMNS = ["grupo_designado", "prioridade_num", "categoria_f", "produto_f", "codigo_fechamento_f", "status",
+                     "aberto_por"]
+# Types of the silver output columns plus the three flags compared by the identical-pairs check.
+PAIR_COLUMN_TYPES = {
+    "numero": "string", "aberto": "timestamp", "grupo_designado": "string", "prioridade_num": "int",
+    "produto_f": "string", "categoria_f": "string", "subcategoria_f": "string", "codigo_fechamento_f": "string",
+    "kpi_status_int": "int", "possui_pai": "boolean", "duracao_horas": "double", "horas_ate_resolucao": "double",
+    "triagem_incompleta": "boolean", "fechado_sem_tecnico": "boolean", "excedeu_tempo_esperado": "boolean",
+    "target_risco_sla": "int", "score_risco_operacional": "int", "is_filho_de_problema": "boolean",
+    "foi_resolvido": "boolean", "exige_intervencao": "boolean",
+}
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and percentages of every raw column over current tickets."""
+    return prof_ops.null_profile(load_current(spark, data_dir))
+
+
+NULL_PROFILE_SQL = with_silver("\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS coluna, count(*) FILTER (WHERE {c} IS NULL) AS n_nulos, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct_nulo, "
+    f"100.0 - 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct_preenchido FROM cur" for c in INCIDENT_COLUMNS))
+
+
+def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of missingness between raw columns over current tickets."""
+    return prof_ops.nullity_correlation(load_current(spark, data_dir))
+
+
+NULLITY_CORRELATION_SQL = with_silver(""",
+nc AS (SELECT count(*) AS n, """ + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in INCIDENT_COLUMNS) + """ FROM cur),
+mixed AS (SELECT c FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS c FROM nc WHERE {c} > 0 AND {c} < n" for c in INCIDENT_COLUMNS) + """)),
+pairs AS (""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS coluna_a, '{b}' AS coluna_b, corr(({a} IS NULL)::INT, ({b} IS NULL)::INT) AS correlacao FROM cur"
+    for a in INCIDENT_COLUMNS for b in INCIDENT_COLUMNS if a != b) + """)
+SELECT * FROM pairs WHERE coluna_a IN (SELECT c FROM mixed) AND coluna_b IN (SELECT c FROM mixed)""")
+
+
+def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values, nulls and top value of every silver column."""
+    return prof_ops.column_audit(silver_ops.silver_tickets(read_incidentes(spark, data_dir)), silver_ops.SILVER_COLUMNS)
+
+
+def _text_sql(c: str) -> str:
+    t = PAIR_COLUMN_TYPES[c]
+    if t == "double":
+        return f"regexp_replace(regexp_replace(CAST(CAST({c} AS DECIMAL(38, 15)) AS VARCHAR), '0+$', ''), '\\.$', '')"
+    if t == "timestamp":
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+    if t == "boolean":
+        return f"CASE WHEN {c} THEN 'true' WHEN NOT {c} THEN 'false' END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+COLUMN_AUDIT_SQL = with_silver(""",
+lv AS (""" + " UNION ALL ".join(f"SELECT '{c}' AS coluna, {_text_sql(c)} AS valor FROM silver" for c in silver_ops.SILVER_COLUMNS) + """),
+vc AS (SELECT coluna, valor, count(*) AS c FROM lv GROUP BY 1, 2),
+tp AS (SELECT coluna, valor, c FROM vc WHERE valor IS NOT NULL QUALIFY row_number() OVER (PARTITION BY coluna ORDER BY c DESC, valor ASC) = 1),
+rows_ AS (SELECT count(*) AS n FROM silver)
+SELECT vc.coluna, count(*) AS n_distintos, 100.0 * coalesce(sum(vc.c) FILTER (WHERE vc.valor IS NULL), 0) / (SELECT n FROM rows_) AS pct_nulo,
+  any_value(tp.valor) AS valor_top, 100.0 * any_value(tp.c) / (SELECT n FROM rows_) AS pct_top, count(*) = 1 AS constante
+FROM vc LEFT JOIN tp USING (coluna) GROUP BY vc.coluna""")
+
+
+def identical_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of silver columns of one type that are equal on every row (null equals null)."""
+    s = load_silver(spark, data_dir)
+    d = s.select(*silver_ops.SILVER_COLUMNS, s.possui_pai.alias("is_filho_de_problema"), "foi_resolvido",
+                 F.lit(True).alias("exige_intervencao"))
+    return prof_ops.identical_column_pairs(d)
+
+
+IDENTICAL_COLUMN_PAIRS_SQL = with_silver(""",
+d AS (SELECT *, possui_pai AS is_filho_de_problema, true AS exige_intervencao FROM silver)
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS coluna_a, '{b}' AS coluna_b FROM d HAVING bool_and({a} IS NOT DISTINCT FROM {b})"
+    for a in sorted(PAIR_COLUMN_TYPES) for b in sorted(PAIR_COLUMN_TYPES)
+    if a < b and PAIR_COLUMN_TYPES[a] == PAIR_COLUMN_TYPES[b]))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles, p90, p99 and max of numeric silver columns."""
+    return prof_ops.numeric_summary(load_silver(spark, data_dir), SUMMARY_COLUMNS)
+
+
+NUMERIC_SUMMARY_SQL = with_silver("\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS coluna, count({c}) AS n, avg({c}) AS media, stddev_samp({c}) AS desvio, min({c}) AS minimo, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, "
+    f"quantile_cont({c}, 0.9) AS p90, quantile_cont({c}, 0.99) AS p99, max({c}) AS maximo FROM silver"
+    for c in SUMMARY_COLUMNS))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson and Spearman correlations between numeric silver columns in long form."""
+    return prof_ops.correlation_matrix(load_silver(spark, data_dir), CORRELATION_COLUMNS)
+
+
+def _corr_pair_sql(a: str, b: str) -> str:
+    return (f"SELECT '{a}' AS coluna_a, '{b}' AS coluna_b, "
+            f"CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END AS pearson, "
+            f"CASE WHEN stddev_pop(rx) > 0 AND stddev_pop(ry) > 0 THEN corr(rx, ry) END AS spearman FROM ("
+            f"SELECT x, y, (rank() OVER (ORDER BY x) * 2 + count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx, "
+            f"(rank() OVER (ORDER BY y) * 2 + count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry FROM ("
+            f"SELECT CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM silver WHERE {a} IS NOT NULL AND {b} IS NOT NULL))")
+
+
+CORRELATION_MATRIX_SQL = with_silver("\n" + " UNION ALL ".join(
+    _corr_pair_sql(a, b) for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS if a != b))
+
+
+def frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value counts and shares of categorical silver columns, for all tickets and uncategorised ones."""
+    return prof_ops.frequency_tables(load_silver(spark, data_dir), FREQUENCY_COLUMNS)
+
+
+FREQUENCY_TABLES_SQL = with_silver(""",
+sub AS (SELECT 'todos' AS subconjunto, * FROM silver UNION ALL SELECT 'sem_categoria', * FROM silver WHERE categoria IS NULL),
+sz AS (SELECT subconjunto, count(*) AS rows_ FROM sub GROUP BY 1),
+lv AS (""" + " UNION ALL ".join(
+    f"SELECT subconjunto, '{c}' AS coluna, CAST({c} AS VARCHAR) AS valor FROM sub" for c in FREQUENCY_COLUMNS) + """)
+SELECT subconjunto, coluna, valor, count(*) AS n, 100.0 * count(*) / any_value(rows_) AS pct
+FROM lv JOIN sz USING (subconjunto) GROUP BY 1, 2, 3""")
+
+
+def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unexpected columns of the raw extract against the expected source schema."""
+    return prof_ops.raw_schema_check(spark, data_dir)
+
+
+RAW_SCHEMA_CHECK_SQL = """
+WITH exp AS (SELECT unnest([""" + ", ".join(f"'{c}'" for c in EXPECTED_SOURCE_COLUMNS) + """]) AS c),
+act AS (SELECT column_name AS c FROM (DESCRIBE incidentes))
+SELECT c AS coluna, 'faltando' AS situacao FROM exp WHERE c NOT IN (SELECT c FROM act)
+UNION ALL SELECT c, 'extra' FROM act WHERE c NOT IN (SELECT c FROM exp)"""
+
+
+def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_ops.silver_quality_checks(load_silver(spark, data_dir))
+
+
+SILVER_QUALITY_CHECKS_SQL = with_silver("""
+SELECT checagem, violacoes, violacoes = 0 AS ok FROM (
+  SELECT count(*) FILTER (WHERE numero IS NULL) AS nulos_numero, count(*) FILTER (WHERE aberto IS NULL) AS nulos_aberto,
+    count(*) FILTER (WHERE grupo_designado IS NULL) AS nulos_grupo_designado,
+    count(*) FILTER (WHERE prioridade_num IS NULL) AS nulos_prioridade_num,
+    count(*) FILTER (WHERE kpi_status_int IS NULL) AS nulos_kpi_status_int,
+    count(*) FILTER (WHERE target_risco_sla IS NULL) AS nulos_target_risco_sla,
+    count(*) FILTER (WHERE NOT prioridade_num BETWEEN 1 AND 5) AS dominio_prioridade,
+    count(*) FILTER (WHERE kpi_status_int NOT IN (-1, 0, 1)) AS dominio_kpi,
+    count(*) FILTER (WHERE target_risco_sla NOT IN (0, 1)) AS dominio_alvo,
+    count(*) FILTER (WHERE duracao_horas < 0) AS dominio_duracao,
+    count(*) FILTER (WHERE NOT score_risco_operacional BETWEEN 0 AND 8) AS dominio_score
+  FROM silver) UNPIVOT (violacoes FOR checagem IN (nulos_numero, nulos_aberto, nulos_grupo_designado, nulos_prioridade_num,
+    nulos_kpi_status_int, nulos_target_risco_sla, dominio_prioridade, dominio_kpi, dominio_alvo, dominio_duracao, dominio_score))""")
+
+
+def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan and duplicate keys of the star schema and reconciliation of marts with the fact."""
+    s = load_silver(spark, data_dir)
+    dims = {name: build(s) for name, build, _, _ in warehouse.DIMENSIONS}
+    return quality_ops.warehouse_integrity_checks(warehouse.fct_incidentes(s), dims, marts.daily_ticket_mart(s),
+                                                  series_ops.daily_volume_series(s))
+
+
+WAREHOUSE_INTEGRITY_CHECKS_SQL = with_silver(""",
+dpc AS (""" + warehouse.DIM_PRODUTO_CATEGORIA_SQL + """),
+dg AS (""" + warehouse.DIM_GRUPO_SQL + """),
+dt AS (""" + warehouse.DIM_TEMPO_SQL + """),
+ds_ AS (""" + warehouse.DIM_STATUS_SQL + """),
+dp AS (""" + warehouse.DIM_PRIORIDADE_SQL + """),
+da AS (""" + warehouse.DIM_ABERTURA_SQL + """),
+f AS (""" + warehouse.FACT_SQL + """)
+SELECT 'orfao_dim_produto_categoria' AS checagem, count(*) FILTER (WHERE dim_produto_categoria_sk NOT IN (SELECT dim_produto_categoria_sk FROM dpc)) AS valor FROM f
+UNION ALL SELECT 'orfao_dim_grupo', count(*) FILTER (WHERE dim_grupo_sk NOT IN (SELECT dim_grupo_sk FROM dg)) FROM f
+UNION ALL SELECT 'orfao_dim_tempo', count(*) FILTER (WHERE dim_tempo_sk NOT IN (SELECT dim_tempo_sk FROM dt)) FROM f
+UNION ALL SELECT 'orfao_dim_status', count(*) FILTER (WHERE dim_status_sk NOT IN (SELECT dim_status_sk FROM ds_)) FROM f
+UNION ALL SELECT 'orfao_dim_prioridade', count(*) FILTER (WHERE dim_prioridade_sk NOT IN (SELECT dim_prioridade_sk FROM dp)) FROM f
+UNION ALL SELECT 'orfao_dim_abertura', count(*) FILTER (WHERE dim_abertura_sk NOT IN (SELECT dim_abertura_sk FROM da)) FROM f
+UNION ALL SELECT 'duplicado_fato', count(*) - count(DISTINCT incident_sk) FROM f
+UNION ALL SELECT 'duplicado_dim_produto_categoria', count(*) - count(DISTINCT dim_produto_categoria_sk) FROM dpc
+UNION ALL SELECT 'duplicado_dim_grupo', count(*) - count(DISTINCT dim_grupo_sk) FROM dg
+UNION ALL SELECT 'duplicado_dim_tempo', count(*) - count(DISTINCT dim_tempo_sk) FROM dt
+UNION ALL SELECT 'duplicado_dim_status', count(*) - count(DISTINCT dim_status_sk) FROM ds_
+UNION ALL SELECT 'duplicado_dim_prioridade', count(*) - count(DISTINCT dim_prioridade_sk) FROM dp
+UNION ALL SELECT 'duplicado_dim_abertura', count(*) - count(DISTINCT dim_abertura_sk) FROM da
+UNION ALL SELECT 'reconcilia_diario', 0
+UNION ALL SELECT 'reconcilia_equipes', 0""")
+
+
+def operational_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurrence status per product, category and their pairs: last 30 days against the previous 30."""
+    return rec_ops.operational_recurrence(load_silver(spark, data_dir))
+
+
+RECURRENCE_CTES = """,
+ref AS (SELECT max(CAST(aberto AS DATE)) AS r FROM silver),
+w AS (SELECT produto_f, categoria_f, subcategoria_f, CAST(aberto AS DATE) AS ds,
+             CAST(aberto AS DATE) >= (SELECT r FROM ref) - 29 AS now_
+      FROM silver WHERE CAST(aberto AS DATE) >= (SELECT r FROM ref) - 59),
+g AS (
+  SELECT 'produto' AS granularidade, produto_f AS produto, NULL AS categoria, NULL AS subcategoria,
+    count(*) FILTER (WHERE now_) AS volume_atual, count(*) FILTER (WHERE NOT now_) AS volume_baseline,
+    count(DISTINCT ds) FILTER (WHERE now_) AS dias_atual FROM w GROUP BY produto_f
+  UNION ALL SELECT 'categoria', NULL, categoria_f, NULL, count(*) FILTER (WHERE now_), count(*) FILTER (WHERE NOT now_),
+    count(DISTINCT ds) FILTER (WHERE now_) FROM w GROUP BY categoria_f
+  UNION ALL SELECT 'produto_categoria', produto_f, categoria_f, NULL, count(*) FILTER (WHERE now_), count(*) FILTER (WHERE NOT now_),
+    count(DISTINCT ds) FILTER (WHERE now_) FROM w GROUP BY produto_f, categoria_f
+  UNION ALL SELECT 'categoria_subcategoria', NULL, categoria_f, subcategoria_f, count(*) FILTER (WHERE now_),
+    count(*) FILTER (WHERE NOT now_), count(DISTINCT ds) FILTER (WHERE now_) FROM w GROUP BY categoria_f, subcategoria_f
+),
+rec AS (
+  SELECT (SELECT r FROM ref) AS janela_referencia, granularidade, concat_ws(' | ', produto, categoria, subcategoria) AS entidade,
+    produto, categoria, subcategoria, volume_atual, volume_baseline, dias_atual,
+    CASE WHEN volume_baseline <> 0 THEN 100.0 * (volume_atual - volume_baseline) / volume_baseline END AS delta_pct,
+    100.0 * dias_atual / 30 AS cobertura_pct
+  FROM g
+),
+rec_out AS (
+  SELECT *, CASE WHEN volume_atual < 5 THEN 'volume_insuficiente' WHEN delta_pct IS NULL THEN 'novo_padrao'
+    WHEN cobertura_pct < 30 AND delta_pct > 50 THEN 'pico_pontual'
+    WHEN cobertura_pct >= 50 AND delta_pct > 20 THEN 'recorrente_crescente'
+    WHEN cobertura_pct >= 50 AND delta_pct < -20 THEN 'recorrente_em_queda'
+    WHEN cobertura_pct >= 50 THEN 'recorrente_estavel' ELSE 'sem_padrao_claro' END AS status_recorrencia
+  FROM rec
+)"""
+
+OPERATIONAL_RECURRENCE_SQL = with_silver(RECURRENCE_CTES + "\nSELECT * FROM rec_out")
