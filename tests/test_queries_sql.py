@@ -105,3 +105,18 @@ PROFILE_CASES = [
 @pytest.mark.parametrize("name,fn,sql", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
 def test_profile_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql)
+
+
+CLUSTER_CASES = [
+    ("cluster_profile", Q.cluster_profile, Q.CLUSTER_PROFILE_SQL),
+    ("cluster_normalised_profile", Q.cluster_normalised_profile, Q.CLUSTER_NORMALISED_PROFILE_SQL),
+    ("iqr_row_filter", Q.iqr_row_filter, Q.IQR_ROW_FILTER_SQL),
+    ("tail_anomaly_split", Q.tail_anomaly_split, Q.TAIL_ANOMALY_SPLIT_SQL),
+    ("cluster_taxonomy_update", Q.cluster_taxonomy_update, Q.CLUSTER_TAXONOMY_UPDATE_SQL),
+    ("cluster_cards", Q.cluster_cards, Q.CLUSTER_CARDS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", CLUSTER_CASES, ids=[c[0] for c in CLUSTER_CASES])
+def test_cluster_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixflow.operators import backtest as bt_ops
+from tixflow.operators import clustering as clu_ops
 from tixflow.operators import eda, kpi, marts, warehouse
 from tixflow.operators import evaluation as eval_ops
 from tixflow.operators import risk as risk_ops
@@ -926,3 +927,122 @@ rec_out AS (
 )"""
 
 OPERATIONAL_RECURRENCE_SQL = with_silver(RECURRENCE_CTES + "\nSELECT * FROM rec_out")
+
+
+# ---------------------------------------------------------------- clustering
+
+def _standin_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_silver(spark, data_dir).withColumn("cluster_id", clu_ops.standin_cluster())
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster profile over the deterministic stand-in labels (priority-based)."""
+    return clu_ops.cluster_profile(_standin_labelled(spark, data_dir))
+
+
+CLUSTER_STANDIN_CTE = """,
+lab AS (SELECT *, CASE WHEN prioridade_num IN (1, 2) THEN 'A' WHEN prioridade_num = 3 THEN 'B'
+                       WHEN prioridade_num = 4 THEN 'C' ELSE 'D' END AS cluster_id FROM silver),
+prof AS (
+  SELECT cluster_id, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM silver) AS pct_volume,
+    100.0 * avg(foi_resolvido::INT) AS taxa_resolucao, avg(horas_ate_resolucao) AS duracao_media_horas,
+    100.0 * avg(excedeu_tempo_esperado::INT) AS taxa_excedeu, quantile_cont(duracao_horas, 0.5) AS mediana_duracao,
+    quantile_cont(duracao_horas, 0.25) AS p25_duracao, quantile_cont(duracao_horas, 0.75) AS p75_duracao
+  FROM lab GROUP BY cluster_id
+)"""
+
+CLUSTER_PROFILE_SQL = with_silver(CLUSTER_STANDIN_CTE + "\nSELECT * FROM prof")
+
+
+def cluster_normalised_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clu_ops.cluster_normalised_profile(_standin_labelled(spark, data_dir))
+
+
+CLUSTER_NORMALISED_PROFILE_SQL = with_silver(CLUSTER_STANDIN_CTE + """,
+m AS (SELECT cluster_id, avg(duracao_horas) AS duracao, avg(horas_ate_resolucao) AS resolucao, avg(possui_pai::INT) AS pai,
+        avg(excedeu_tempo_esperado::INT) AS excedeu, avg(score_risco_operacional) AS score, avg(ln(1 + duracao_horas)) AS log_duracao
+      FROM lab GROUP BY cluster_id),
+l AS (SELECT * FROM m UNPIVOT (valor FOR metrica IN (duracao, resolucao, pai, excedeu, score, log_duracao)))
+SELECT cluster_id, metrica, valor,
+  (valor - min(valor) OVER (PARTITION BY metrica)) / (max(valor) OVER (PARTITION BY metrica) - min(valor) OVER (PARTITION BY metrica) + 1e-9) AS valor_norm
+FROM l""")
+
+
+def iqr_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets flagged for removal when most clustering features fall outside the IQR fences."""
+    return clu_ops.iqr_row_filter(clu_ops.cause_columns(load_silver(spark, data_dir))).select("numero", "n_fora", "removido")
+
+
+IQR_ROW_FILTER_SQL = with_silver(""",
+f AS (SELECT numero, duracao_horas AS f1, horas_ate_resolucao AS f2, CAST(prioridade_num AS DOUBLE) AS f3,
+             CAST(score_risco_operacional AS DOUBLE) AS f4, CAST(hour(aberto) AS DOUBLE) AS f5 FROM silver),
+q AS (SELECT """ + ", ".join(f"quantile_cont(f{i}, 0.25) AS a{i}, quantile_cont(f{i}, 0.75) AS b{i}" for i in range(1, 6)) + """ FROM f),
+o AS (SELECT numero, """ + " + ".join(
+    f"CASE WHEN f{i} IS NOT NULL AND f{i} >= a{i} - 1.5 * (b{i} - a{i}) AND f{i} <= b{i} + 1.5 * (b{i} - a{i}) THEN 0 ELSE 1 END"
+    for i in range(1, 6)) + """ AS n_fora FROM f, q)
+SELECT numero, CAST(n_fora AS INTEGER) AS n_fora, n_fora > 2.5 AS removido FROM o""")
+
+
+def tail_anomaly_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular versus tail-anomaly tickets by the 95th percentiles of duration and hours to resolution."""
+    return clu_ops.tail_anomaly_split(load_silver(spark, data_dir)).select("numero", "anomalo")
+
+
+TAIL_ANOMALY_SPLIT_SQL = with_silver(""",
+q AS (SELECT quantile_cont(duracao_horas, 0.95) AS pd, quantile_cont(horas_ate_resolucao, 0.95) AS pr FROM silver)
+SELECT numero, coalesce(duracao_horas > pd, false) OR coalesce(horas_ate_resolucao > pr, false) AS anomalo FROM silver, q""")
+
+
+def cluster_taxonomy_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated cluster taxonomy with the manual revisions applied field by field."""
+    return clu_ops.cluster_taxonomy_update(read_table(spark, data_dir, "perfis_cluster"),
+                                           read_table(spark, data_dir, "perfis_cluster_revisoes"))
+
+
+TAXONOMY_CTE = """,
+tax AS (
+  SELECT p.cluster_id,
+    coalesce((SELECT r.nome_perfil FROM perfis_cluster_revisoes r WHERE r.cluster_id = p.cluster_id AND r.nome_perfil IS NOT NULL
+              ORDER BY r.revisado_em DESC, r.revisao_id DESC LIMIT 1), p.nome_perfil) AS nome_perfil,
+    coalesce((SELECT r.descricao_curta FROM perfis_cluster_revisoes r WHERE r.cluster_id = p.cluster_id AND r.descricao_curta IS NOT NULL
+              ORDER BY r.revisado_em DESC, r.revisao_id DESC LIMIT 1), p.descricao_curta) AS descricao_curta,
+    coalesce((SELECT r.tags FROM perfis_cluster_revisoes r WHERE r.cluster_id = p.cluster_id AND r.tags IS NOT NULL
+              ORDER BY r.revisado_em DESC, r.revisao_id DESC LIMIT 1), p.tags) AS tags,
+    p.cor_hex, p.modelo_versao_referencia
+  FROM perfis_cluster p
+)"""
+
+CLUSTER_TAXONOMY_UPDATE_SQL = "WITH " + TAXONOMY_CTE.lstrip(",\n") + "\nSELECT * FROM tax"
+
+
+def cluster_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revised taxonomy joined with the stand-in cluster profile; tags as a trimmed list."""
+    tax = cluster_taxonomy_update(spark, data_dir)
+    return clu_ops.cluster_cards(tax, cluster_profile(spark, data_dir))
+
+
+CLUSTER_CARDS_SQL = with_silver(CLUSTER_STANDIN_CTE + TAXONOMY_CTE + """
+SELECT t.cluster_id, t.nome_perfil, t.descricao_curta, list_transform(string_split(t.tags, ','), lambda x: trim(x)) AS tags_lista,
+  t.cor_hex, coalesce(p.n, 0) AS n, p.pct_volume, p.taxa_resolucao, p.duracao_media_horas, p.taxa_excedeu
+FROM tax t LEFT JOIN prof p USING (cluster_id)""")
+
+
+def incident_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means (k = 4) on the projected cause features; every silver ticket gets a cluster A..D."""
+    named, _, _ = clu_ops.fit_clusters(load_silver(spark, data_dir))
+    return named.select("numero", "cluster_id")
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three principal components of the scaled cause features with their explained variance ratios."""
+    return clu_ops.pca_projection(load_silver(spark, data_dir))
+
+
+def cluster_k_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette, Davies-Bouldin and inertia for k = 2..8 with the best k per metric."""
+    return clu_ops.k_diagnosis(load_silver(spark, data_dir))
+
+
+def multivariate_anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About five percent of tickets flagged by a robust multivariate score, united with tail anomalies."""
+    return clu_ops.multivariate_anomaly_flag(load_silver(spark, data_dir))
