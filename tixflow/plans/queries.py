@@ -7,6 +7,8 @@ lazy DataFrame. Where the result can be stated in SQL, a DuckDB statement over t
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,10 @@ from tixflow.operators import quality as quality_ops
 from tixflow.operators import recurrence as rec_ops
 from tixflow.operators import series as series_ops
 from tixflow.operators import silver as silver_ops
+from tixflow.operators import sinks
 from tixflow.operators.silver import SILVER_CTES
+from tixflow.plans import jobs
+from tixflow.session import work_dir
 from tixflow.sources.tables import (
     EXPECTED_SOURCE_COLUMNS,
     INCIDENTES_SCHEMA,
@@ -1046,3 +1051,103 @@ def cluster_k_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def multivariate_anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """About five percent of tickets flagged by a robust multivariate score, united with tail anomalies."""
     return clu_ops.multivariate_anomaly_flag(load_silver(spark, data_dir))
+
+
+# ---------------------------------------------------------------- whole jobs (write, then return the result)
+
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole warehouse load into a fresh folder of the shared checkpoint area; returns the fact."""
+    return jobs.load_warehouse(spark, read_incidentes(spark, data_dir), work_dir(spark, "warehouse"))
+
+
+WAREHOUSE_STAR_LOAD_SQL = INCIDENT_FACT_SQL
+
+
+def incident_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact loaded from extracts before 2026, then upserted with the fact of all extracts."""
+    out = jobs.incident_fact_upsert(spark, read_incidentes(spark, data_dir), work_dir(spark, "fact-upsert"))
+    return out.select("incident_sk", "incident_id", "kpi_status_int", "target_risco_sla", "duracao_horas", "encerrado_at")
+
+
+INCIDENT_FACT_UPSERT_SQL = """
+WITH """ + silver_ops.SILVER_CTES.replace("FROM incidentes", "FROM src") .replace("cur AS (", "src AS (SELECT * FROM incidentes),\ncur AS (", 1) + """,
+late AS (SELECT md5(numero) AS incident_sk, numero AS incident_id, kpi_status_int, target_risco_sla, duracao_horas,
+                encerrado AS encerrado_at FROM silver)
+SELECT * FROM late
+UNION ALL
+SELECT * FROM (
+  WITH """ + silver_ops.SILVER_CTES.replace("FROM incidentes", "FROM src").replace(
+    "cur AS (", "src AS (SELECT * FROM incidentes WHERE extraido_em < TIMESTAMP '2026-01-01'),\ncur AS (", 1) + """
+  SELECT md5(numero) AS incident_sk, numero AS incident_id, kpi_status_int, target_risco_sla, duracao_horas,
+         encerrado AS encerrado_at FROM silver)
+WHERE incident_sk NOT IN (SELECT incident_sk FROM late)"""
+
+
+def band_table_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual target bands seeded (insert-if-absent by hashed key) into a fresh band table."""
+    return jobs.seed_band_table(spark, read_table(spark, data_dir, "metas_sla_anual"), work_dir(spark, "bands"))
+
+
+BAND_TABLE_SEED_SQL = kpi.BAND_TABLE_SEED_SQL
+
+
+def feature_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the four feature marts and report their row counts and check results."""
+    return jobs.run_feature_marts(spark, read_incidentes(spark, data_dir), work_dir(spark, "marts"))
+
+
+def total_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole total-volume forecast job; returns the seven forecast rows of the last origin."""
+    out = jobs.run_total_volume_forecast(spark, read_incidentes(spark, data_dir), work_dir(spark, "forecast"))
+    return out["forecast"]
+
+
+def team_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiered per-team forecast written by origin; returns the rows of the last origin."""
+    return jobs.run_team_forecast(spark, read_incidentes(spark, data_dir), work_dir(spark, "team-forecast"))
+
+
+def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product split of the latest total forecast, top ten products, written by origin.
+
+    The total forecast read here is the stand-in of the share split (mean of the last seven days),
+    written by origin first so that the job reads it back like a production run would.
+    """
+    raw = read_incidentes(spark, data_dir)
+    base = work_dir(spark, "product-forecast")
+    total = fc_ops.last_days_mean_forecast(load_series(spark, data_dir).filter("serie = 'total'"))
+    total_path = os.path.join(base, "fct_previsao_diaria_total")
+    sinks.replace_origin(total.select("origem", "h", "ds", "yhat"), total_path)
+    return jobs.run_product_forecast(spark, raw, total_path, os.path.join(base, "fct_previsao_produto"))
+
+
+PRODUCT_FORECAST_SQL = with_silver(FORECAST_SPLIT_CTES + """,
+p AS (SELECT * FROM split WHERE dimensao = 'produto'),
+r AS (SELECT valor, row_number() OVER (ORDER BY share DESC, valor ASC) AS rank_produto FROM (SELECT DISTINCT valor, share FROM p))
+SELECT md5(strftime(origem, '%Y-%m-%d') || '|' || p.valor || '|' || strftime(ds, '%Y-%m-%d')) AS forecast_sk, origem,
+       p.valor AS produto, rank_produto, h, ds, share, yhat
+FROM p JOIN r USING (valor) WHERE rank_produto <= 10""")
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts, keys and load modes of the exported tables."""
+    s = load_silver(spark, data_dir)
+    return jobs.export_manifest([
+        ("silver_tickets", "numero", "substitui", silver_ops.silver_tickets(read_incidentes(spark, data_dir))),
+        ("fct_incidentes", "incident_sk", "upsert", warehouse.fct_incidentes(s)),
+        ("dim_grupo", "grupo_designado", "upsert", warehouse.dim_grupo(s)),
+        ("dim_tempo", "data_abertura", "upsert", warehouse.dim_tempo(s)),
+        ("ml_forecast_dataset", "data_abertura", "truncate_insert", marts.daily_ticket_mart(s)),
+        ("fct_recorrencia_operacional", "granularidade+entidade", "truncate_insert", rec_ops.operational_recurrence(s)),
+        ("fct_risco_incidente", "numero", "truncate_insert", s),
+    ])
+
+
+EXPORT_MANIFEST_SQL = with_silver(RECURRENCE_CTES + """
+SELECT 'silver_tickets' AS tabela, 'numero' AS chave, 'substitui' AS modo_carga, (SELECT count(*) FROM silver) AS linhas
+UNION ALL SELECT 'fct_incidentes', 'incident_sk', 'upsert', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'dim_grupo', 'grupo_designado', 'upsert', (SELECT count(DISTINCT grupo_designado) FROM silver)
+UNION ALL SELECT 'dim_tempo', 'data_abertura', 'upsert', (SELECT count(DISTINCT CAST(aberto AS DATE)) FROM silver)
+UNION ALL SELECT 'ml_forecast_dataset', 'data_abertura', 'truncate_insert', (SELECT count(DISTINCT CAST(aberto AS DATE)) FROM silver)
+UNION ALL SELECT 'fct_recorrencia_operacional', 'granularidade+entidade', 'truncate_insert', (SELECT count(*) FROM rec_out)
+UNION ALL SELECT 'fct_risco_incidente', 'numero', 'truncate_insert', (SELECT count(*) FROM silver)""")
