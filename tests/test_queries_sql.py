@@ -120,3 +120,14 @@ CLUSTER_CASES = [
 @pytest.mark.parametrize("name,fn,sql", CLUSTER_CASES, ids=[c[0] for c in CLUSTER_CASES])
 def test_cluster_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql)
+
+
+PANEL_CASES = [
+    ("panel_series", Q.panel_series, Q.PANEL_SERIES_SQL),
+    ("panel_headline", Q.panel_headline, Q.PANEL_HEADLINE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", PANEL_CASES, ids=[c[0] for c in PANEL_CASES])
+def test_panel_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)

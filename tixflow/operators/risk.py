@@ -31,9 +31,10 @@ def in_model_scope() -> Column:
     return F.col("prioridade_num").isin(*MODEL_PRIORITIES) & (F.col("duracao_horas") <= MAX_HOURS)
 
 
-def modelling_population(silver: DataFrame) -> DataFrame:
-    """Tickets in scope with position t (order of ticket number), partition, label y and day index."""
-    pop = silver.filter(in_model_scope())
+def modelling_population(silver: DataFrame, scope_only: bool = True) -> DataFrame:
+    """Tickets in scope (or every silver ticket) with position t in ticket-number order, partition,
+    label y and day index."""
+    pop = silver.filter(in_model_scope()) if scope_only else silver
     idx = global_index(pop, ["numero"], name="t")
     n = idx.select(F.count(F.lit(1))).scalar()
     part = (F.when(F.col("t") < F.floor(F.lit(TRAIN_SHARE) * n), "treino")

@@ -17,6 +17,7 @@ from tixflow.operators import clustering as clu_ops
 from tixflow.operators import eda, kpi, marts, warehouse
 from tixflow.operators import evaluation as eval_ops
 from tixflow.operators import risk as risk_ops
+from tixflow.operators import riskmodel as rm_ops
 from tixflow.operators import forecast as fc_ops
 from tixflow.operators import profiling as prof_ops
 from tixflow.operators import quality as quality_ops
@@ -25,8 +26,9 @@ from tixflow.operators import series as series_ops
 from tixflow.operators import silver as silver_ops
 from tixflow.operators import sinks
 from tixflow.operators.silver import SILVER_CTES
+from tixflow.plans import dashboards as dash
 from tixflow.plans import jobs
-from tixflow.session import work_dir
+from tixflow.session import cut_lineage, work_dir
 from tixflow.sources.tables import (
     EXPECTED_SOURCE_COLUMNS,
     INCIDENTES_SCHEMA,
@@ -1151,3 +1153,196 @@ UNION ALL SELECT 'dim_tempo', 'data_abertura', 'upsert', (SELECT count(DISTINCT
 UNION ALL SELECT 'ml_forecast_dataset', 'data_abertura', 'truncate_insert', (SELECT count(DISTINCT CAST(aberto AS DATE)) FROM silver)
 UNION ALL SELECT 'fct_recorrencia_operacional', 'granularidade+entidade', 'truncate_insert', (SELECT count(*) FROM rec_out)
 UNION ALL SELECT 'fct_risco_incidente', 'numero', 'truncate_insert', (SELECT count(*) FROM silver)""")
+
+
+# ---------------------------------------------------------------- panel and dashboards
+
+def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last 30 mart days then the seven stand-in forecast days, tagged historico / previsao."""
+    s = load_silver(spark, data_dir)
+    fc = dash.standin_total_forecast(series_ops.daily_volume_series(s))
+    return dash.panel_series(marts.daily_ticket_mart(s), fc)
+
+
+PANEL_CTES = series_ops.SERIES_CTES + """,
+mart AS (SELECT CAST(aberto AS DATE) AS d, count(*) AS total, 100.0 * count(*) FILTER (WHERE target_risco_sla = 1) / count(*) AS pv
+         FROM silver GROUP BY 1),
+ft AS (SELECT max(ds) AS origem, avg(y) AS yt FROM (SELECT * FROM series WHERE serie = 'total' ORDER BY ds DESC LIMIT 7))"""
+
+PANEL_SERIES_SQL = with_silver(PANEL_CTES + """
+SELECT * FROM (SELECT 'historico' AS tipo, d AS ds, CAST(total AS DOUBLE) AS y FROM mart ORDER BY d DESC LIMIT 30)
+UNION ALL
+SELECT 'previsao', CAST(origem + r.h * INTERVAL 1 DAY AS DATE), yt FROM ft, range(1, 8) r(h)""")
+
+
+def panel_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day forecast, seven-day mean against the historical mean and the OLA risk level."""
+    s = load_silver(spark, data_dir)
+    fc = dash.standin_total_forecast(series_ops.daily_volume_series(s))
+    return dash.panel_headline(marts.daily_ticket_mart(s), fc)
+
+
+PANEL_HEADLINE_SQL = with_silver(PANEL_CTES + """,
+h AS (SELECT (SELECT yt FROM ft) AS d1, (SELECT yt FROM ft) AS media_7, (SELECT avg(total) FROM mart) AS media_historica,
+        (SELECT avg(pv) FROM (SELECT pv FROM mart ORDER BY d DESC LIMIT 14)) AS pct_violacao_14)
+SELECT d1, media_7, media_historica,
+  CASE WHEN media_historica <> 0 THEN 100.0 * (media_7 - media_historica) / media_historica END AS variacao_pct, pct_violacao_14,
+  CASE WHEN pct_violacao_14 <= 1.0 THEN 'baixo' WHEN pct_violacao_14 <= 2.5 THEN 'medio' ELSE 'alto' END AS risco_ola
+FROM h""")
+
+
+def _production_inputs(spark: SparkSession, data_dir: str):
+    s = load_silver(spark, data_dir)
+    series = series_ops.daily_volume_series(s)
+    total = series.filter("serie = 'total'")
+    regime = series_ops.regime_start(total)
+    fc = fc_ops.production_forecast(total, regime)
+    return s, series, regime, fc
+
+
+def dashboard_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main panel from the trend + weekday forecast and team pressure of the tiered team forecasts."""
+    s, series, _, fc = _production_inputs(spark, data_dir)
+    teams = jobs.team_forecasts(spark, s)
+    pressure = fc_ops.team_pressure(series, teams.select(F.col("grupo_designado").alias("serie"), "origem", "h", "ds", "yhat"))
+    return dash.dashboard_panel(marts.daily_ticket_mart(s), fc, pressure)
+
+
+def _production_split(s: DataFrame, regime: DataFrame, fc: DataFrame) -> DataFrame:
+    start = regime.select("inicio_regime").scalar()
+    return fc_ops.share_split(fc.select("origem", "h", "ds", "yhat"), fc_ops.historical_shares(s, start))
+
+
+def dashboard_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail screen at D+1 grouped by category: priorities, top five categories, top ten recurrences."""
+    s, _, regime, fc = _production_inputs(spark, data_dir)
+    return dash.dashboard_detail(_production_split(s, regime, fc), rec_ops.operational_recurrence(s))
+
+
+def dashboard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert rows of the five rules with their order."""
+    s, series, regime, fc = _production_inputs(spark, data_dir)
+    teams = jobs.team_forecasts(spark, s)
+    pressure = fc_ops.team_pressure(series, teams.select(F.col("grupo_designado").alias("serie"), "origem", "h", "ds", "yhat"))
+    profile, _ = _clustered_profile(spark, data_dir, s)
+    return dash.dashboard_alerts(dash.with_history_mean(fc, series), pressure, profile,
+                                 _production_split(s, regime, fc), rec_ops.operational_recurrence(s))
+
+
+def _clustered_profile(spark: SparkSession, data_dir: str, s: DataFrame):
+    named, _, _ = clu_ops.fit_clusters(s)
+    labelled = s.join(named.select("numero", "cluster_id"), "numero")
+    return clu_ops.cluster_profile(labelled), labelled
+
+
+# ---------------------------------------------------------------- SLA-risk model
+
+class RiskContext:
+    """Shared inputs of the SLA-risk queries: silver, population frame with features and flags."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.silver = load_silver(spark, data_dir)
+        pop = risk_ops.modelling_population(self.silver)
+        causal = risk_ops.causal_load_features(pop)
+        smoothed = risk_ops.smoothed_team_rate(causal).select("numero", "taxa_time", "flag_carga", "flag_taxa")
+        # reused by every fit and table below: materialise once and cut the lineage
+        self.frame = cut_lineage(rm_ops.model_frame(causal, self.silver).join(smoothed, "numero"))
+        self.train = self.frame.filter("particao = 'treino'")
+        self.valid = self.frame.filter("particao = 'validacao'")
+        self.test = self.frame.filter("particao = 'teste'")
+        self.concepts = read_table(spark, data_dir, "conceitos_feature")
+        self._lr = None
+
+    def attribution(self):
+        if self._lr is None:
+            model = rm_ops.fit_attribution_model(self.train)
+            contrib, base = rm_ops.attributions(model, self.frame, self.train)
+            self._lr = (model, contrib, base)
+        return self._lr
+
+    def lr_scored(self) -> DataFrame:
+        model, _, _ = self.attribution()
+        from pyspark.ml.functions import vector_to_array
+        return model.transform(self.frame).withColumn("s", vector_to_array("_pl")[1])
+
+
+def sla_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole risk job: seed-averaged boosted trees, isotonic calibration, F1 thresholds, metrics per
+    partition (raw and calibrated), and the additive-attribution model's metrics, in long form."""
+    ctx = RiskContext(spark, data_dir)
+    models = rm_ops.fit_gbt_ensemble(ctx.train, ctx.valid)
+    scored = rm_ops.score_ensemble(models, ctx.frame)
+    valid, test = scored.filter("particao = 'validacao'"), scored.filter("particao = 'teste'")
+    thr = eval_ops.f1_threshold_search(valid).filter("estrato = 'global'").select("threshold").scalar()
+    calibrated = eval_ops.isotonic_calibration(valid, test).select("numero", F.col("s_calibrado").alias("s"))
+    test_cal = test.drop("s").join(calibrated, "numero")
+    parts = []
+    for modelo, part, df in (("gbt_media_sementes", "validacao", valid), ("gbt_media_sementes", "teste", test),
+                             ("gbt_calibrado", "teste", test_cal),
+                             ("logistica_atribuicao", "teste", ctx.lr_scored().filter("particao = 'teste'"))):
+        m = eval_ops.classifier_evaluation(df, threshold=0.5)
+        parts.append(m.select(F.lit(modelo).alias("modelo"), F.lit(part).alias("particao"), "metrica", "valor"))
+    parts.append(spark.createDataFrame([("gbt_media_sementes", "validacao", "threshold_f1", None)],
+                                       "modelo string, particao string, metrica string, valor double")
+                 .withColumn("valor", F.lit(thr).cast("double")))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
+
+
+def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-ticket additive log-odds contribution of each business feature, with importance and rank."""
+    ctx = RiskContext(spark, data_dir)
+    _, contrib, _ = ctx.attribution()
+    imp = rm_ops.feature_importance(contrib).select("feature", "importancia", "rank")
+    return contrib.join(imp, "feature")
+
+
+def concept_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute contribution per business concept (contributions summed inside the concept)."""
+    ctx = RiskContext(spark, data_dir)
+    _, contrib, _ = ctx.attribution()
+    return rm_ops.concept_importance(contrib, ctx.concepts)
+
+
+def top_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty highest-risk tickets with every feature contribution, direction and rank."""
+    ctx = RiskContext(spark, data_dir)
+    _, contrib, _ = ctx.attribution()
+    return rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib)
+
+
+def ticket_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, priority peer median, excess and three leading factors per ticket, with a message."""
+    ctx = RiskContext(spark, data_dir)
+    _, contrib, _ = ctx.attribution()
+    return rm_ops.ticket_explanations(ctx.lr_scored(), contrib)
+
+
+def reason_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate violation reasons per priority: base rate, rate with and without, lift, coverage."""
+    return rm_ops.reason_lift(RiskContext(spark, data_dir).frame)
+
+
+def temporal_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk model refitted on four sliding chronological windows; metrics per window, mean and deviation."""
+    ctx = RiskContext(spark, data_dir)
+    return rm_ops.window_backtest(ctx.frame)
+
+
+def split_protocol_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random against chronological splits, on the whole silver population and on the model scope."""
+    ctx = RiskContext(spark, data_dir)
+    everyone = risk_ops.causal_load_features(risk_ops.modelling_population(ctx.silver, scope_only=False))
+    return rm_ops.split_protocols(ctx.frame, cut_lineage(rm_ops.model_frame(everyone, ctx.silver)))
+
+
+def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors screen: importance by concept and column, top-risk contributions and the heatmap."""
+    ctx = RiskContext(spark, data_dir)
+    _, contrib, _ = ctx.attribution()
+    return dash.dashboard_factors(rm_ops.concept_importance(contrib, ctx.concepts), rm_ops.feature_importance(contrib),
+                                  rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib),
+                                  eda.category_weekday_heatmap(ctx.silver))
