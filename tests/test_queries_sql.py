@@ -131,3 +131,17 @@ PANEL_CASES = [
 @pytest.mark.parametrize("name,fn,sql", PANEL_CASES, ids=[c[0] for c in PANEL_CASES])
 def test_panel_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql)
+
+
+EXTRA_CASES = [
+    ("rate_pivots", Q.rate_pivots, Q.RATE_PIVOTS_SQL),
+    ("factor_evidence", Q.factor_evidence, Q.FACTOR_EVIDENCE_SQL),
+    ("band_business_metrics", Q.band_business_metrics, Q.BAND_BUSINESS_METRICS_SQL),
+    ("panel_priority", Q.panel_priority, Q.PANEL_PRIORITY_SQL),
+    ("hash_convention_check", Q.hash_convention_check, Q.HASH_CONVENTION_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", EXTRA_CASES, ids=[c[0] for c in EXTRA_CASES])
+def test_extra_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)

@@ -329,3 +329,18 @@ PRIORITY_MIX_SQL = """,
 recent AS (SELECT DISTINCT CAST(aberto AS DATE) AS d FROM silver ORDER BY d DESC LIMIT 30),
 g AS (SELECT prioridade_num, count(*) AS n FROM silver WHERE CAST(aberto AS DATE) IN (SELECT d FROM recent) GROUP BY 1)
 SELECT prioridade_num, n, n / sum(n) OVER () AS share, prioridade_num IN (2, 3) AS foco FROM g"""
+
+
+def rate_pivots(silver_indexed: DataFrame, priorities=(1, 2, 3, 4, 5)) -> DataFrame:
+    """Exceeded-time rate pivoted to one column per priority, by ticket-order decile and by parent flag.
+
+    ``silver_indexed`` carries ``t`` (position in ticket-number order) and ``n_pop`` (row count).
+    """
+    decil = (F.floor(F.lit(10) * F.col("t") / F.col("n_pop")) + 1).cast("string")
+    rate = F.avg(F.col("excedeu_tempo_esperado").cast("double"))
+    by_dec = (silver_indexed.groupBy(F.lit("decil").alias("tabela"), decil.alias("linha"))
+              .pivot("prioridade_num", list(priorities)).agg(rate))
+    by_pai = (silver_indexed.groupBy(F.lit("pai").alias("tabela"), F.col("possui_pai").cast("string").alias("linha"))
+              .pivot("prioridade_num", list(priorities)).agg(rate))
+    out = by_dec.unionByName(by_pai)
+    return out.select("tabela", "linha", *[F.col(str(p)).alias(f"taxa_p{p}") for p in priorities])

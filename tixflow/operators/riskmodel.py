@@ -248,3 +248,31 @@ def split_protocols(scope: DataFrame, everyone: DataFrame) -> DataFrame:
             rows.append((proto, pop_name, float(test.count()), m["roc_auc"], m["average_precision"], m["base_rate"]))
     return scope.sparkSession.createDataFrame(
         rows, "protocolo string, populacao string, n_teste double, roc_auc double, average_precision double, base_rate double")
+
+
+def factor_evidence(frame: DataFrame) -> DataFrame:
+    """Observed violation rate and count per opening-time condition inside each priority."""
+    conds = [
+        ("Categoria e triagem", "categoria preenchida", F.col("cat_ausente") == 0),
+        ("Categoria e triagem", "categoria ausente", F.col("cat_ausente") == 1),
+        ("Vinculo a incidente-pai", "com incidente-pai", F.col("possui_pai") == 1),
+        ("Vinculo a incidente-pai", "sem incidente-pai", F.col("possui_pai") == 0),
+        ("Momento do dia", "fora do horario comercial", F.col("fora_horario_comercial") == 1),
+        ("Momento do dia", "horario comercial", F.col("fora_horario_comercial") == 0),
+    ]
+    arr = F.array(*[F.struct(F.lit(f).alias("fator"), F.lit(c).alias("condicao"), e.alias("tem")) for f, c, e in conds])
+    long = frame.select("prioridade_num", "y", F.explode(arr).alias("_c")).filter("_c.tem")
+    return long.groupBy("prioridade_num", "_c.fator", "_c.condicao").agg(
+        F.avg("y").alias("taxa"), F.count(F.lit(1)).alias("n")).select("prioridade_num", "fator", "condicao", "taxa", "n")
+
+
+def reason_accumulation(frame: DataFrame) -> DataFrame:
+    """Violation rate by number of accumulated reasons (triage done, child ticket, high team rate)."""
+    n_mot = ((F.col("cat_ausente") == 0).cast("int") + (F.col("possui_pai") == 1).cast("int")
+             + F.col("flag_taxa").cast("int"))
+    g = frame.groupBy("prioridade_num", n_mot.alias("n_motivos")).agg(
+        F.count(F.lit(1)).alias("n_incidentes"), F.avg("y").alias("taxa_violacao"))
+    base = frame.groupBy("prioridade_num").agg(F.avg("y").alias("_base"))
+    return g.join(base, "prioridade_num").select(
+        "prioridade_num", "n_motivos", "n_incidentes", "taxa_violacao",
+        F.when(F.col("_base") > 0, F.col("taxa_violacao") / F.col("_base")).alias("lift"))

@@ -28,6 +28,7 @@ from tixflow.operators import sinks
 from tixflow.operators.silver import SILVER_CTES
 from tixflow.plans import dashboards as dash
 from tixflow.plans import jobs
+from tixflow.functions.ordered import global_index
 from tixflow.session import cut_lineage, work_dir
 from tixflow.sources.tables import (
     EXPECTED_SOURCE_COLUMNS,
@@ -1346,3 +1347,86 @@ def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return dash.dashboard_factors(rm_ops.concept_importance(contrib, ctx.concepts), rm_ops.feature_importance(contrib),
                                   rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib),
                                   eda.category_weekday_heatmap(ctx.silver))
+
+
+# ---------------------------------------------------------------- further analyses of the same domain
+
+def rate_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exceeded-time rate by ticket-order decile × priority and by parent flag × priority (wide)."""
+    s = load_silver(spark, data_dir)
+    idx = global_index(s, ["numero"], name="t")
+    return eda.rate_pivots(idx.withColumn("n_pop", s.select(F.count(F.lit(1))).scalar()))
+
+
+RATE_PIVOTS_SQL = with_silver(""",
+ix AS (SELECT *, row_number() OVER (ORDER BY numero) - 1 AS t, count(*) OVER () AS n_pop FROM silver),
+l AS (SELECT 'decil' AS tabela, CAST(CAST(floor(10 * t / n_pop) + 1 AS INTEGER) AS VARCHAR) AS linha, prioridade_num, excedeu_tempo_esperado::INT AS e FROM ix
+      UNION ALL SELECT 'pai', CASE WHEN possui_pai THEN 'true' ELSE 'false' END, prioridade_num, excedeu_tempo_esperado::INT FROM ix)
+SELECT tabela, linha, """ + ", ".join(f"avg(e) FILTER (WHERE prioridade_num = {p}) AS taxa_p{p}" for p in range(1, 6)) + """
+FROM l GROUP BY 1, 2""")
+
+
+def factor_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed violation rate per opening-time condition inside each priority of the model scope."""
+    return rm_ops.factor_evidence(RiskContext(spark, data_dir).frame)
+
+
+FACTOR_EVIDENCE_SQL = with_silver(POPULATION_CTES + """,
+c AS (SELECT prioridade_num, y, 'Categoria e triagem' AS fator, CASE WHEN categoria IS NULL THEN 'categoria ausente' ELSE 'categoria preenchida' END AS condicao FROM pop
+      UNION ALL SELECT prioridade_num, y, 'Vinculo a incidente-pai', CASE WHEN possui_pai THEN 'com incidente-pai' ELSE 'sem incidente-pai' END FROM pop
+      UNION ALL SELECT prioridade_num, y, 'Momento do dia', CASE WHEN hour(aberto) NOT BETWEEN 8 AND 18 THEN 'fora do horario comercial' ELSE 'horario comercial' END FROM pop)
+SELECT prioridade_num, fator, condicao, avg(y) AS taxa, count(*) AS n FROM c GROUP BY 1, 2, 3""")
+
+
+def reason_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation rate by number of accumulated reasons per priority, with lift over its base rate."""
+    return rm_ops.reason_accumulation(RiskContext(spark, data_dir).frame)
+
+
+def dominant_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket the flagged reason of highest lift in its priority and the number of reasons."""
+    frame = RiskContext(spark, data_dir).frame
+    return rm_ops.dominant_reason(frame, rm_ops.reason_lift(frame))
+
+
+def band_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, observed and predicted violation rates per model scope and risk band of the scoring fact."""
+    return dash.band_business_metrics(risk_scoring_fact(spark, data_dir))
+
+
+BAND_BUSINESS_METRICS_SQL = RISK_SCORING_FACT_SQL.replace("\nSELECT numero, score, CASE WHEN validado", ",\nrf AS (SELECT numero, score, CASE WHEN validado", 1) + """)
+SELECT escopo_modelo, faixa_risco, count(*) AS n, avg(y_real) AS taxa_real, avg(predicao) AS taxa_prevista,
+       avg(score) AS score_medio, 100.0 * count(*) / (SELECT count(*) FROM rf) AS pct_tickets
+FROM rf GROUP BY 1, 2"""
+
+
+def panel_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel headline per priority from the share split of the stand-in total forecast."""
+    s = load_silver(spark, data_dir)
+    return dash.panel_priority(s, marts.daily_ticket_mart(s), forecast_share_split(spark, data_dir))
+
+
+PANEL_PRIORITY_SQL = with_silver(FORECAST_SPLIT_CTES + """,
+hist AS (SELECT CAST(prioridade_num AS VARCHAR) AS valor, count(*) / (SELECT count(DISTINCT CAST(aberto AS DATE)) FROM silver) AS media_historica
+         FROM silver GROUP BY 1),
+fc AS (SELECT valor, max(yhat) FILTER (WHERE h = 1) AS d1, avg(yhat) AS media_7 FROM split WHERE dimensao = 'prioridade' GROUP BY 1)
+SELECT CAST(valor AS INTEGER) AS prioridade_num, d1, media_7, media_historica,
+  CASE WHEN media_historica <> 0 THEN 100.0 * (media_7 - media_historica) / media_historica END AS variacao_pct
+FROM fc LEFT JOIN hist USING (valor)""")
+
+
+def hash_convention_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole floats hash like integers and null key parts like empty text, checked on every silver row."""
+    return quality_ops.hash_convention_check(load_silver(spark, data_dir))
+
+
+HASH_CONVENTION_CHECK_SQL = with_silver(""",
+c AS (SELECT
+  count(*) FILTER (WHERE md5(CASE WHEN CAST(prioridade_num AS DOUBLE) = floor(CAST(prioridade_num AS DOUBLE))
+                                  THEN CAST(CAST(prioridade_num AS DOUBLE) AS BIGINT)::VARCHAR ELSE CAST(prioridade_num AS DOUBLE)::VARCHAR END)
+                   <> md5(coalesce(CAST(prioridade_num AS VARCHAR), ''))) AS a,
+  count(*) FILTER (WHERE md5(CASE WHEN status IS NULL THEN '' ELSE status END || codigo_fechamento_f)
+                   <> md5(coalesce(status, '') || coalesce(codigo_fechamento_f, ''))) AS b
+  FROM silver)
+SELECT 'float_inteiro_igual_inteiro' AS checagem, a AS violacoes, a = 0 AS ok FROM c
+UNION ALL SELECT 'nulo_igual_vazio', b, b = 0 FROM c""")
