@@ -6,7 +6,7 @@ non-equi range join against the annual band table (a few rows per priority and i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
@@ -45,23 +45,26 @@ def find_band(counts: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def kpi_bands(silver: DataFrame, bands: DataFrame) -> DataFrame:
-    spark: SparkSession = silver.sparkSession
-    s = silver.withColumn("ano", F.year("aberto"))
-    anchor = silver.agg(F.max("aberto").alias("anchor"))
-    years = s.select("ano").distinct()
-    grid = years.crossJoin(spark.createDataFrame(
-        [(p, i) for p in KPI_PRIORITIES for i in INDICATORS], "prioridade_num int, indicador string"))
-    by_year = (s.filter(F.col("prioridade_num").isin(*KPI_PRIORITIES)).groupBy("ano", "prioridade_num")
-               .agg(F.count(F.when(F.col("kpi_status_int") == 1, 1)).alias("ola_quebrado"),
-                    F.count(F.lit(1)).alias("volume_tratado")))
-    long = by_year.select("ano", "prioridade_num", F.expr(
-        "stack(2, 'ola_quebrado', ola_quebrado, 'volume_tratado', volume_tratado) AS (indicador, contagem)"))
-    counts = (grid.join(long, ["ano", "prioridade_num", "indicador"], "left")
-              .withColumn("contagem", F.coalesce("contagem", F.lit(0)).cast("long")))
+    """Yearly KPI counts of P2/P3 with band, status and year-end projection, from one pass over silver.
+
+    One aggregation per year yields every (priority, indicator) count and the year's latest opening;
+    the anchor is the maximum of those few rows, so silver is scanned once and no grid is built.
+    """
+    prio, breach = F.col("prioridade_num"), F.col("kpi_status_int") == 1
+    per_year = silver.groupBy(F.year("aberto").alias("ano")).agg(
+        *[F.count(F.when((prio == p) & breach, 1)).alias(f"q{p}") for p in KPI_PRIORITIES],
+        *[F.count(F.when(prio == p, 1)).alias(f"v{p}") for p in KPI_PRIORITIES],
+        F.max("aberto").alias("_max_aberto"))
+    per_year = per_year.withColumn("anchor", F.max("_max_aberto").over(Window.partitionBy()))
+    entries = ", ".join(f"{p}, 'ola_quebrado', q{p}, {p}, 'volume_tratado', v{p}" for p in KPI_PRIORITIES)
+    counts = per_year.select("ano", "anchor", F.expr(
+        f"stack({2 * len(KPI_PRIORITIES)}, {entries}) AS (prioridade_num, indicador, contagem)"))
+    counts = counts.withColumn("prioridade_num", F.col("prioridade_num").cast("int")).withColumn(
+        "contagem", F.col("contagem").cast("long"))
     banded = find_band(counts, bands)
     meta = bands.filter(F.col("ordem_faixa") == 3).select(
         "prioridade_num", "indicador", F.col("faixa_max").alias("meta"))
-    x = banded.join(meta, ["prioridade_num", "indicador"], "left").crossJoin(anchor)
+    x = banded.join(meta, ["prioridade_num", "indicador"], "left")
     dias_ano = F.when(F.dayofmonth(F.last_day(F.make_date("ano", F.lit(2), F.lit(1)))) == 29, 366).otherwise(365)
     x = x.withColumn("dias_ano", dias_ano)
     x = x.withColumn("dias_decorridos", F.when(F.col("ano") == F.year("anchor"), F.dayofyear("anchor"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
+from tixflow.session import cut_lineage
 
 TOTAL = "total"
 
@@ -26,7 +27,9 @@ def series_counts(silver: DataFrame) -> DataFrame:
 
 
 def daily_series_with_hours(silver: DataFrame) -> DataFrame:
-    counts = series_counts(silver)
+    # The per-(series, day) counts are small (series x days) and feed the date range and the join:
+    # materialise them once so the ticket scan is not repeated for each use.
+    counts = cut_lineage(series_counts(silver))
     first = counts.select(F.min("ds")).scalar()
     last = counts.select(F.max("ds")).scalar()
     grid = counts.select("serie").distinct().select("serie", F.explode(F.sequence(first, last)).alias("ds"))

@@ -44,8 +44,11 @@ def with_silver(tail: str) -> str:
     return "WITH " + SILVER_CTES + tail
 
 
-def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_ops.silver_full(read_incidentes(spark, data_dir))
+def load_silver(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Silver tickets from the raw extracts. With ``reused`` the result is checkpointed once, so a
+    query that reads silver several times scans and deduplicates the raw extracts only once."""
+    s = silver_ops.silver_full(read_incidentes(spark, data_dir))
+    return cut_lineage(s) if reused else s
 
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +135,7 @@ KPI_BANDS_SQL = with_silver(kpi.KPI_BANDS_SQL)
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     return kpi.kpi_rollup(kpi.kpi_bands(s, read_table(spark, data_dir, "metas_sla_anual")), s)
 
 
@@ -249,7 +252,7 @@ ORPHAN_PARENTS_SQL = with_silver(eda.ORPHAN_PARENTS_SQL)
 
 
 def priority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     return eda.priority_mix(marts.daily_ticket_mart(s), s)
 
 
@@ -260,7 +263,8 @@ PRIORITY_MIX_SQL = with_silver(eda.PRIORITY_MIX_SQL)
 
 
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_ops.daily_volume_series(load_silver(spark, data_dir))
+    """Daily series, materialised: they are small (series x days) and feed several branches."""
+    return cut_lineage(series_ops.daily_volume_series(load_silver(spark, data_dir)))
 
 
 def total_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +307,7 @@ TEAM_VIABILITY_SQL = with_silver(series_ops.TEAM_VIABILITY_SQL)
 
 
 def storm_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     series = series_ops.daily_volume_series(s)
     return series_ops.storm_days(s, series, series_ops.team_viability(series))
 
@@ -320,7 +324,7 @@ WEEKDAY_SHARE_PROFILE_SQL = with_silver(series_ops.WEEKDAY_SHARE_PROFILE_SQL)
 
 def _total_backtest(spark: SparkSession, data_dir: str):
     tot = total_series(spark, data_dir)
-    regime = series_ops.regime_start(tot)
+    regime = cut_lineage(series_ops.regime_start(tot))
     return tot, regime, bt_ops.baseline_backtest(tot, regime)
 
 
@@ -431,7 +435,7 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_share_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split of the seven-day total forecast by priority, category, product and team."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     series = series_ops.daily_volume_series(s)
     tot = series.filter("serie = 'total'")
     regime = series_ops.regime_start(tot)
@@ -678,7 +682,7 @@ FROM te""")
 
 def risk_scoring_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver ticket scored with scope, threshold, prediction, band, partition and label."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     pop = risk_ops.modelling_population(s)
     thr = eval_ops.f1_threshold_search(risk_ops.scored_population(pop).filter("particao = 'validacao'"))
     return risk_ops.risk_scoring_fact(s, pop, thr)
@@ -866,7 +870,7 @@ SELECT checagem, violacoes, violacoes = 0 AS ok FROM (
 
 def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan and duplicate keys of the star schema and reconciliation of marts with the fact."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     dims = {name: build(s) for name, build, _, _ in warehouse.DIMENSIONS}
     return quality_ops.warehouse_integrity_checks(warehouse.fct_incidentes(s), dims, marts.daily_ticket_mart(s),
                                                   series_ops.daily_volume_series(s))
@@ -1037,23 +1041,23 @@ FROM tax t LEFT JOIN prof p USING (cluster_id)""")
 
 def incident_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means (k = 4) on the projected cause features; every silver ticket gets a cluster A..D."""
-    named, _, _ = clu_ops.fit_clusters(load_silver(spark, data_dir))
+    named, _, _ = clu_ops.fit_clusters(load_silver(spark, data_dir, reused=True))
     return named.select("numero", "cluster_id")
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three principal components of the scaled cause features with their explained variance ratios."""
-    return clu_ops.pca_projection(load_silver(spark, data_dir))
+    return clu_ops.pca_projection(load_silver(spark, data_dir, reused=True))
 
 
 def cluster_k_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette, Davies-Bouldin and inertia for k = 2..8 with the best k per metric."""
-    return clu_ops.k_diagnosis(load_silver(spark, data_dir))
+    return clu_ops.k_diagnosis(load_silver(spark, data_dir, reused=True))
 
 
 def multivariate_anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """About five percent of tickets flagged by a robust multivariate score, united with tail anomalies."""
-    return clu_ops.multivariate_anomaly_flag(load_silver(spark, data_dir))
+    return clu_ops.multivariate_anomaly_flag(load_silver(spark, data_dir, reused=True))
 
 
 # ---------------------------------------------------------------- whole jobs (write, then return the result)
@@ -1134,7 +1138,7 @@ FROM p JOIN r USING (valor) WHERE rank_produto <= 10""")
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, keys and load modes of the exported tables."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     return jobs.export_manifest([
         ("silver_tickets", "numero", "substitui", silver_ops.silver_tickets(read_incidentes(spark, data_dir))),
         ("fct_incidentes", "incident_sk", "upsert", warehouse.fct_incidentes(s)),
@@ -1160,7 +1164,7 @@ UNION ALL SELECT 'fct_risco_incidente', 'numero', 'truncate_insert', (SELECT cou
 
 def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last 30 mart days then the seven stand-in forecast days, tagged historico / previsao."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     fc = dash.standin_total_forecast(series_ops.daily_volume_series(s))
     return dash.panel_series(marts.daily_ticket_mart(s), fc)
 
@@ -1178,7 +1182,7 @@ SELECT 'previsao', CAST(origem + r.h * INTERVAL 1 DAY AS DATE), yt FROM ft, rang
 
 def panel_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day forecast, seven-day mean against the historical mean and the OLA risk level."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     fc = dash.standin_total_forecast(series_ops.daily_volume_series(s))
     return dash.panel_headline(marts.daily_ticket_mart(s), fc)
 
@@ -1193,7 +1197,7 @@ FROM h""")
 
 
 def _production_inputs(spark: SparkSession, data_dir: str):
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     series = series_ops.daily_volume_series(s)
     total = series.filter("serie = 'total'")
     regime = series_ops.regime_start(total)
@@ -1243,7 +1247,7 @@ class RiskContext:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.silver = load_silver(spark, data_dir)
+        self.silver = load_silver(spark, data_dir, reused=True)
         pop = risk_ops.modelling_population(self.silver)
         causal = risk_ops.causal_load_features(pop)
         smoothed = risk_ops.smoothed_team_rate(causal).select("numero", "taxa_time", "flag_carga", "flag_taxa")
@@ -1353,7 +1357,7 @@ def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exceeded-time rate by ticket-order decile × priority and by parent flag × priority (wide)."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     idx = global_index(s, ["numero"], name="t")
     return eda.rate_pivots(idx.withColumn("n_pop", s.select(F.count(F.lit(1))).scalar()))
 
@@ -1402,7 +1406,7 @@ FROM rf GROUP BY 1, 2"""
 
 def panel_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel headline per priority from the share split of the stand-in total forecast."""
-    s = load_silver(spark, data_dir)
+    s = load_silver(spark, data_dir, reused=True)
     return dash.panel_priority(s, marts.daily_ticket_mart(s), forecast_share_split(spark, data_dir))
 
 
