@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
 from tixflow.functions.ordered import DEFAULT_CHUNK, causal_prefix, exact_percentiles, global_index
+from tixflow.session import cut_lineage
 
 MODEL_PRIORITIES = (2, 4)
 MAX_HOURS = 8760
@@ -61,7 +62,8 @@ def causal_load_features(population: DataFrame, chunk: int = DEFAULT_CHUNK) -> D
     p = causal_prefix(p, ["grupo_designado"], "t", chunk=chunk, count_name="_n_team", prev_name="_t_prev")
     w = R.weekday_sun0(F.to_date("aberto"))
     two_pi = 2 * math.pi
-    return p.select(
+    # materialised: the features feed the smoothed rates, their percentiles and every model fit
+    return cut_lineage(p.select(
         "numero", "t", "particao", "y", "prioridade_num", "grupo_designado", "aberto", "dia_idx", "hora",
         "vol_dia", "vol_dia_grupo", "vol_hora_grupo",
         (F.col("vol_dia_grupo") / (F.col("vol_dia") + 1)).alias("share_grupo_dia"),
@@ -71,7 +73,7 @@ def causal_load_features(population: DataFrame, chunk: int = DEFAULT_CHUNK) -> D
         F.sin(F.lit(two_pi) * w / 7).alias("dow_sin"),
         F.cos(F.lit(two_pi) * w / 7).alias("dow_cos"),
         F.col("categoria").isNull().cast("int").alias("cat_ausente"),
-    )
+    ))
 
 
 CAUSAL_COLUMNS = ["numero", "vol_dia", "vol_dia_grupo", "vol_hora_grupo", "share_grupo_dia", "gap_grupo",
@@ -83,8 +85,8 @@ def smoothed_team_rate(features: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataF
     prior = features.filter(F.col("particao") == "treino").select(F.avg("y")).scalar()
     x = causal_prefix(features.withColumn("_yd", F.col("y").cast("double")), ["grupo_designado"], "t", ["_yd"],
                       chunk=chunk, count_name="_n_prev", prev_name="_tp")
-    x = x.withColumn("taxa_time", (F.col("_yd_antes") + F.lit(PRIOR_WEIGHT) * prior) /
-                     (F.col("_n_prev") + F.lit(PRIOR_WEIGHT)))
+    x = cut_lineage(x.withColumn("taxa_time", (F.col("_yd_antes") + F.lit(PRIOR_WEIGHT) * prior) /
+                                 (F.col("_n_prev") + F.lit(PRIOR_WEIGHT))))
     p80 = exact_percentiles(x, "vol_dia_grupo", [0.8]).select(F.col("p0").alias("_p80")).scalar()
     p75 = exact_percentiles(x, "taxa_time", [0.75]).select(F.col("p0").alias("_p75")).scalar()
     return x.select("numero", "taxa_time", (F.col("vol_dia_grupo") > p80).alias("flag_carga"),
