@@ -123,3 +123,14 @@ def test_approximate_queries_stay_within_tolerance(spark, sf_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i for i, x in enumerate(vals) if x == v]
             assert any(abs(i - q * n) <= 0.01 * n + 1 for i in ranks)
+
+
+def test_metric_table_helpers(spark):
+    m = spark.createDataFrame([("gbt", "teste", "roc_auc", 0.9), ("gbt", "teste", "brier", 0.1)],
+                              "modelo string, particao string, metrica string, valor double")
+    t = {r.metrica: (r.meta, r.atingiu_meta) for r in rm_ops.with_targets(m).collect()}
+    assert t == {"roc_auc": (0.85, True), "brier": (None, None)}
+    wide = rm_ops.metrics_wide(m).first()
+    assert wide.roc_auc == 0.9 and wide.brier == 0.1
+    thr = spark.createDataFrame([("global", 0.47), ("2", 0.45)], "estrato string, threshold double")
+    assert rm_ops.thresholds_json(thr).first()[0] == '{"2":0.45,"global":0.47}'

@@ -276,3 +276,30 @@ def reason_accumulation(frame: DataFrame) -> DataFrame:
     return g.join(base, "prioridade_num").select(
         "prioridade_num", "n_motivos", "n_incidentes", "taxa_violacao",
         F.when(F.col("_base") > 0, F.col("taxa_violacao") / F.col("_base")).alias("lift"))
+
+
+# Targets of the model metrics (only the ranking metric has one).
+METRIC_TARGETS = {"roc_auc": 0.85}
+METRIC_ORDER = ["roc_auc", "average_precision", "brier", "log_loss", "f1", "precision", "recall", "mcc", "base_rate",
+                "tp", "fp", "tn", "fn", "threshold_f1"]
+
+
+def with_targets(metrics: DataFrame) -> DataFrame:
+    """Add the metric target, whether it was reached, and the display order of the metric."""
+    targets = F.create_map(*[F.lit(x) for kv in METRIC_TARGETS.items() for x in kv])
+    order = F.create_map(*[F.lit(x) for i, m in enumerate(METRIC_ORDER) for x in (m, i)])
+    meta = targets[F.col("metrica")]
+    return metrics.select("*", meta.alias("meta"),
+                          F.when(meta.isNotNull(), F.col("valor") >= meta).alias("atingiu_meta"),
+                          F.coalesce(order[F.col("metrica")], F.lit(99)).alias("ordem"))
+
+
+def metrics_wide(metrics: DataFrame) -> DataFrame:
+    """One row per (model, partition) with one column per metric."""
+    return metrics.groupBy("modelo", "particao").pivot("metrica", METRIC_ORDER).agg(F.first("valor"))
+
+
+def thresholds_json(thresholds: DataFrame) -> DataFrame:
+    """The per-stratum thresholds as one JSON text, e.g. {"2":0.45,"4":0.5,"global":0.47}."""
+    entries = F.array_sort(F.collect_list(F.struct("estrato", F.round("threshold", 4).alias("threshold"))))
+    return thresholds.agg(F.to_json(F.map_from_entries(entries)).alias("thresholds_por_prioridade"))

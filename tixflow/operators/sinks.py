@@ -98,3 +98,9 @@ def verify_written(written: DataFrame, expected_rows: int, expected_columns: lis
     if rows != expected_rows or missing or extra:
         raise AssertionError(f"read-back mismatch: rows {rows} vs {expected_rows}, missing {missing}, extra {extra}")
     return {"rows": rows, "columns": len(written.columns)}
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """CSV export of a result table: header, text trimmed of surrounding blanks, nulls kept as empty."""
+    out = df.select(*[F.trim(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+    out.write.mode("overwrite").option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)

@@ -1294,7 +1294,7 @@ def sla_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p_ in parts[1:]:
         out = out.unionByName(p_)
-    return out
+    return rm_ops.with_targets(out)
 
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,36 @@ def current_tickets(raw: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("numero").orderBy(F.col("extraido_em").desc())
     return raw.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Exported CSV with a header and an explicit schema (dates and timestamps parsed, no inference)."""
+    return (spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def load_daily_series(spark: SparkSession, candidates: list[str], date_col: str = "ds", value_col: str = "y",
+                      required: tuple[str, ...] = ()) -> DataFrame:
+    """Daily series from the first existing parquet path of ``candidates``.
+
+    Required columns are checked; a file at ticket grain (a timestamp column, no value column) is
+    re-aggregated to one count per day.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in candidates:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).exists(p):
+            df = spark.read.parquet(path)
+            missing = [c for c in (date_col, *required) if c not in df.columns]
+            if missing:
+                raise ValueError(f"{path} lacks columns {missing}")
+            if value_col not in df.columns or dict(df.dtypes)[date_col].startswith("timestamp"):
+                return df.groupBy(F.to_date(date_col).alias("ds")).agg(F.count(F.lit(1)).cast("double").alias("y"))
+            return df.select(F.to_date(date_col).alias("ds"), F.col(value_col).cast("double").alias("y"))
+    raise FileNotFoundError(f"none of the candidate series paths exists: {candidates}")
+
+
+def catalog_sample(spark: SparkSession, database: str, rows: int = 10) -> list[tuple[str, DataFrame]]:
+    """Tables of a catalog database with a sample of each (the sample is a limit: this is a peek)."""
+    return [(t.name, spark.table(f"{database}.{t.name}").limit(rows)) for t in spark.catalog.listTables(database)]
