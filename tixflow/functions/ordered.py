@@ -112,19 +112,22 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float], prefix:
     return idx.filter(wanted).agg(*aggs)
 
 
-def grouped_exact_percentiles(df: DataFrame, group_col: str, value_col: str, probs: list[float],
+def grouped_exact_percentiles(df: DataFrame, group_col, value_col: str, probs: list[float],
                               names: list[str]) -> DataFrame:
-    """Exact linear-interpolation percentiles of ``value_col`` per ``group_col`` (nulls ignored).
+    """Exact linear-interpolation percentiles of ``value_col`` per group (nulls ignored).
 
-    One global sort on (group, value) gives every value its rank inside its group; only the rows at
-    the two ranks around each wanted position are kept and aggregated. Unlike the ``percentile``
-    aggregate no task has to hold all distinct values of a group, so a hot group is spread over the
-    range partitions of the sort.
+    ``group_col`` is one column name or a list of them. One global sort on (group, value) gives every
+    value its rank inside its group; only the rows at the two ranks around each wanted position are
+    kept and aggregated. Unlike the ``percentile`` aggregate no task has to hold all distinct values
+    of a group, so a hot group is spread over the range partitions of the sort.
     """
-    v = df.select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    idx = global_index(v, ["_g", "_v"], name="_i")
-    bounds = idx.groupBy("_g").agg(F.min("_i").alias("_i0"), F.count(F.lit(1)).alias("_n"))
-    x = idx.join(bounds, "_g").withColumn("_r", F.col("_i") - F.col("_i0"))
+    groups = [group_col] if isinstance(group_col, str) else list(group_col)
+    v = df.select(*[F.col(g) for g in groups], F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    idx = global_index(v, [*groups, "_v"], name="_i")
+    bounds = idx.groupBy(*groups).agg(F.min("_i").alias("_i0"), F.count(F.lit(1)).alias("_n"))
+    bounds = bounds.select(*[F.col(g).alias(f"_b{i}") for i, g in enumerate(groups)], "_i0", "_n")
+    cond = [F.col(g).eqNullSafe(F.col(f"_b{i}")) for i, g in enumerate(groups)]
+    x = idx.join(bounds, cond).drop(*[f"_b{i}" for i in range(len(groups))]).withColumn("_r", F.col("_i") - F.col("_i0"))
     aggs, wanted = [], F.lit(False)
     for q, name in zip(probs, names):
         pos = F.lit(q) * (F.col("_n") - 1)
@@ -134,4 +137,4 @@ def grouped_exact_percentiles(df: DataFrame, group_col: str, value_col: str, pro
         v_lo = F.max(F.when(F.col("_r") == lo, F.col("_v")))
         v_hi = F.max(F.when(F.col("_r") == hi, F.col("_v")))
         aggs.append((v_lo + F.max(pos - lo) * (v_hi - v_lo)).alias(name))
-    return x.filter(wanted).groupBy(F.col("_g").alias(group_col)).agg(*aggs)
+    return x.filter(wanted).groupBy(*groups).agg(*aggs)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
+from tixflow.functions.ordered import grouped_exact_percentiles
 
 
 
@@ -140,19 +141,23 @@ def target_distribution(silver: DataFrame) -> DataFrame:
 def priority_rate_profile(silver: DataFrame) -> DataFrame:
     g = silver.groupBy("prioridade_num").agg(
         F.count(F.lit(1)).alias("n"), _rate().alias("taxa"),
-        F.percentile("duracao_horas", 0.5).alias("mediana"), F.percentile("duracao_horas", 0.9).alias("p90"),
         *[F.count(F.when(F.col("duracao_horas") > h, 1)).alias(f"acima_{h}h") for h in (4, 12, 24, 96)],
         F.avg(F.when(F.col("kpi_status_int") >= 0, (F.col("kpi_status_int") == 1).cast("double"))).alias("taxa_kpi"))
+    q = grouped_exact_percentiles(silver, "prioridade_num", "duracao_horas", [0.5, 0.9], ["mediana", "p90"])
+    q = q.withColumnRenamed("prioridade_num", "_qp")
+    g = g.join(q, F.col("prioridade_num").eqNullSafe(F.col("_qp")), "left").drop("_qp")
     g = g.withColumn("pct_total", F.lit(100.0) * F.col("n") / F.sum("n").over(Window.partitionBy()))
     return g.select("prioridade_num", "n", "taxa", "mediana", "p90", "pct_total", "acima_4h", "acima_12h",
                     "acima_24h", "acima_96h", "taxa_kpi")
 
 
 def parent_diagnostic(silver: DataFrame) -> DataFrame:
-    g = silver.groupBy("prioridade_num", "possui_pai").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("duracao_horas", 0.25).alias("p25"), F.percentile("duracao_horas", 0.5).alias("mediana"),
-        F.percentile("duracao_horas", 0.75).alias("p75"), _rate().alias("taxa"))
+    keys = ["prioridade_num", "possui_pai"]
+    g = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _rate().alias("taxa"))
+    q = grouped_exact_percentiles(silver, keys, "duracao_horas", [0.25, 0.5, 0.75], ["p25", "mediana", "p75"])
+    q = q.select(*[F.col(k).alias(f"_q_{k}") for k in keys], "p25", "mediana", "p75")
+    g = g.join(q, [F.col(k).eqNullSafe(F.col(f"_q_{k}")) for k in keys], "left").select(
+        *keys, "n", "p25", "mediana", "p75", "taxa")
     w = Window.partitionBy("prioridade_num")
     child = F.max(F.when(F.col("possui_pai"), F.col("mediana"))).over(w)
     indep = F.max(F.when(~F.col("possui_pai"), F.col("mediana"))).over(w)

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
-from tixflow.functions.ordered import DEFAULT_CHUNK, causal_prefix, exact_percentiles, global_index
+from tixflow.functions.ordered import (
+    DEFAULT_CHUNK,
+    causal_prefix,
+    exact_percentiles,
+    global_index,
+    grouped_exact_percentiles,
+)
 from tixflow.session import cut_lineage
 
 MODEL_PRIORITIES = (2, 4)
@@ -110,11 +116,13 @@ def scored_population(population: DataFrame) -> DataFrame:
 
 def temporal_decile_profile(population: DataFrame) -> DataFrame:
     decil = (F.floor(F.lit(10) * F.col("t") / F.col("n_pop")) + 1).cast("int")
-    return population.groupBy(decil.alias("decil")).agg(
+    d = population.withColumn("decil", decil)
+    g = d.groupBy("decil").agg(
         F.count(F.lit(1)).alias("n"), F.min("aberto").alias("inicio"), F.max("aberto").alias("fim"),
         F.avg("y").alias("taxa_y"), (F.lit(100.0) * F.avg((F.col("prioridade_num") == 2).cast("double"))).alias("pct_p2"),
-        (F.lit(100.0) * F.avg(F.col("possui_pai").cast("double"))).alias("pct_pai"),
-        F.percentile("duracao_horas", 0.5).alias("mediana_duracao"))
+        (F.lit(100.0) * F.avg(F.col("possui_pai").cast("double"))).alias("pct_pai"))
+    med = grouped_exact_percentiles(d, "decil", "duracao_horas", [0.5], ["mediana_duracao"])
+    return g.join(med, "decil", "left")
 
 
 def risk_scoring_fact(silver: DataFrame, population: DataFrame, thresholds: DataFrame) -> DataFrame:
