@@ -187,3 +187,19 @@ def safe_div(num, den) -> Column:
     """num / den, null when den is 0 or null."""
     d = col(den)
     return F.when(d == 0, F.lit(None)).otherwise(col(num) / d)
+
+
+def kpi_state_from_text(flag) -> Column:
+    """KPI state from a text flag: upper-cased and trimmed 'SIM' -> 1, 'NAO' -> 0, anything else -> 0."""
+    t = F.upper(F.trim(col(flag)))
+    return F.when(t == "SIM", 1).when(t == "NAO", 0).otherwise(0)
+
+
+def kpi_state_from_yes_no(flag) -> Column:
+    """KPI state from 'SIM'/'NAO' exactly; anything else (including null) -> -1."""
+    return F.when(col(flag) == "SIM", 1).when(col(flag) == "NAO", 0).otherwise(-1)
+
+
+def priority_number_regex(prioridade="prioridade") -> Column:
+    """First digit found in the priority text, as an integer (null when there is none)."""
+    return F.nullif(F.regexp_extract(col(prioridade), r"(\d)", 1), F.lit("")).try_cast("int")

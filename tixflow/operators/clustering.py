@@ -261,3 +261,38 @@ def cluster_cards(taxonomy: DataFrame, profile: DataFrame) -> DataFrame:
     return x.select("cluster_id", "nome_perfil", "descricao_curta", tags.alias("tags_lista"), "cor_hex",
                     F.coalesce("n", F.lit(0)).cast("long").alias("n"), "pct_volume", "taxa_resolucao",
                     "duracao_media_horas", "taxa_excedeu")
+
+
+def clustering_metrics(assigned_train: DataFrame, model) -> dict:
+    """Silhouette (squared Euclidean), Davies-Bouldin and inertia of a fitted pipeline on its training rows."""
+    km = model.stages[-1]
+    centers = [list(c) for c in km.clusterCenters()]
+    sil = ClusteringEvaluator(featuresCol="pca", predictionCol="_cluster").evaluate(assigned_train)
+    return {"silhueta": float(sil), "davies_bouldin": davies_bouldin(assigned_train, centers),
+            "inercia": float(km.summary.trainingCost), "n_treino": float(assigned_train.count())}
+
+
+def comparative_clustering(silver: DataFrame, anomalies: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Fit on all IQR-kept tickets and again without the tail and multivariate anomalies.
+
+    Returns (assignment of the main run, comparison table with one row per run).
+    """
+    named, model, train = fit_clusters(silver, seed=seed)
+    clean_named, clean_model, clean_train = fit_clusters(silver, seed=seed, exclude=anomalies.filter(F.col("anomalo")))
+    rows = []
+    for run, m, tr in (("completo", model, train), ("sem_anomalias", clean_model, clean_train)):
+        met = clustering_metrics(tr, m)
+        rows.append((run, met["n_treino"], met["silhueta"], met["davies_bouldin"], met["inercia"]))
+    comp = silver.sparkSession.createDataFrame(
+        rows, "execucao string, n_treino double, silhueta double, davies_bouldin double, inercia double")
+    agree = named.select("numero", "cluster_id").join(
+        clean_named.select("numero", F.col("cluster_id").alias("_c2")), "numero").agg(
+        F.avg((F.col("cluster_id") == F.col("_c2")).cast("double")).alias("concordancia"))
+    return named, comp.withColumn("concordancia_rotulos", F.lit(agree.select("concordancia").scalar()))
+
+
+def cluster_profile_fact(labelled: DataFrame, model_version: str, run_ts: str) -> DataFrame:
+    """Cluster profile with its load key md5(cluster | model version | run timestamp)."""
+    prof = cluster_profile(labelled)
+    return prof.select(R.md5_key("cluster_id", F.lit(model_version), F.lit(run_ts), sep="|").alias("perfil_sk"), "*",
+                       F.lit(model_version).alias("modelo_versao"), F.lit(run_ts).alias("data_execucao"))

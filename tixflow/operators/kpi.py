@@ -138,3 +138,21 @@ SELECT DISTINCT ON (ref_meta_sla_anual_sk) * FROM (
              || coalesce(CAST(faixa_max AS VARCHAR), '')) AS ref_meta_sla_anual_sk,
          prioridade_num, indicador, faixa_min, faixa_max, pct_atingimento, ordem_faixa
   FROM metas_sla_anual)"""
+
+
+class BandLookupError(LookupError):
+    """A count has no band for its (priority, indicator)."""
+
+
+def find_band_strict(counts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Band lookup that rejects unknown indicators and negative counts (ValueError) and counts without
+    a band (BandLookupError). Only a handful of offending rows ever reach the driver."""
+    known = [r[0] for r in bands.select("indicador").distinct().collect()]  # a few indicator names
+    bad = counts.filter(~F.col("indicador").isin(*known) | (F.col("contagem") < 0)).limit(5).collect()
+    if bad:
+        raise ValueError(f"invalid indicator or negative count: {[tuple(r) for r in bad]}")
+    banded = find_band(counts, bands)
+    missing = banded.filter(F.col("ordem_faixa").isNull()).limit(5).collect()
+    if missing:
+        raise BandLookupError(f"no band for: {[(r.prioridade_num, r.indicador, r.contagem) for r in missing]}")
+    return banded

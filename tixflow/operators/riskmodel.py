@@ -303,3 +303,25 @@ def thresholds_json(thresholds: DataFrame) -> DataFrame:
     """The per-stratum thresholds as one JSON text, e.g. {"2":0.45,"4":0.5,"global":0.47}."""
     entries = F.array_sort(F.collect_list(F.struct("estrato", F.round("threshold", 4).alias("threshold"))))
     return thresholds.agg(F.to_json(F.map_from_entries(entries)).alias("thresholds_por_prioridade"))
+
+
+def reason_distribution(reasons: DataFrame, frame: DataFrame) -> DataFrame:
+    """Tickets per dominant reason with their violation rate and share of all tickets."""
+    x = reasons.join(frame.select("numero", "y"), "numero")
+    g = x.groupBy("motivo_dominante").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("taxa_violacao"))
+    return g.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+
+
+def high_risk_dominant_factor(scored: DataFrame, contrib: DataFrame, share: float = 0.2) -> DataFrame:
+    """Among the top ``share`` of tickets by score, the feature with the largest contribution of each
+    ticket; per such factor: tickets, observed rate, mean score and lift over the population rate."""
+    from tixflow.functions.ordered import exact_percentiles
+
+    cut = exact_percentiles(scored, "s", [1 - share]).select("p0").scalar()
+    base = scored.select(F.avg("y")).scalar()
+    top = scored.filter(F.col("s") >= cut).select("numero", "s", "y")
+    arg = contrib.join(top.select("numero"), "numero").groupBy("numero").agg(
+        F.max_by("feature", F.struct("contribuicao", "feature")).alias("fator"))
+    g = arg.join(top, "numero").groupBy("fator").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("taxa_real"),
+                                                      F.avg("s").alias("score_medio"))
+    return g.withColumn("lift", F.when(base > 0, F.col("taxa_real") / base))

@@ -104,3 +104,16 @@ def export_csv(df: DataFrame, path: str) -> None:
     """CSV export of a result table: header, text trimmed of surrounding blanks, nulls kept as empty."""
     out = df.select(*[F.trim(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
     out.write.mode("overwrite").option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+
+
+class MissingKeyError(ValueError):
+    """Raised when a join that must match finds keys without a partner."""
+
+
+def join_must_match(left: DataFrame, right: DataFrame, keys: list[str], show: int = 20) -> DataFrame:
+    """Left join that fails, listing up to ``show`` missing keys, when a left key has no right row."""
+    missing = left.select(*keys).distinct().join(right.select(*keys).distinct(), keys, "left_anti")
+    sample = missing.limit(show).collect()  # at most ``show`` keys, for the error message
+    if sample:
+        raise MissingKeyError(f"keys without a match: {[tuple(r) for r in sample]}")
+    return left.join(right, keys, "left")

@@ -281,3 +281,20 @@ def read_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_incidentes(spark, data_dir)
+
+
+def run_clustering(spark: SparkSession, silver: DataFrame, out_dir: str, model_version: str = "kmeans_k4") -> DataFrame:
+    """Cluster every silver ticket, replace the profile fact, write the comparison without anomalies."""
+    from tixflow.operators import clustering as clu
+
+    anomalies = clu.multivariate_anomaly_flag(silver).select("numero", "anomalo")
+    sinks.replace_table(anomalies.filter(F.col("anomalo")), os.path.join(out_dir, "anomalias"))
+    named, comparison = clu.comparative_clustering(silver, anomalies)
+    assignment = named.select("numero", "cluster_id")
+    sinks.replace_table(assignment, os.path.join(out_dir, "atribuicao"))
+    written = spark.read.parquet(os.path.join(out_dir, "atribuicao"))
+    run_ts = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    profile = clu.cluster_profile_fact(silver.join(written, "numero"), model_version, run_ts)
+    sinks.replace_table(profile, os.path.join(out_dir, "fct_perfil_cluster"))
+    sinks.replace_table(comparison, os.path.join(out_dir, "comparacao_sem_anomalias"))
+    return written

@@ -1040,9 +1040,12 @@ FROM tax t LEFT JOIN prof p USING (cluster_id)""")
 
 
 def incident_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K-means (k = 4) on the projected cause features; every silver ticket gets a cluster A..D."""
-    named, _, _ = clu_ops.fit_clusters(load_silver(spark, data_dir, reused=True))
-    return named.select("numero", "cluster_id")
+    """Whole clustering job; every silver ticket gets a cluster A..D (k-means, k = 4).
+
+    Writes the assignment, the cluster profile fact (replaced each run) and the comparison with a run
+    that leaves out the tail and multivariate anomalies into a fresh folder; returns the assignment.
+    """
+    return jobs.run_clustering(spark, load_silver(spark, data_dir, reused=True), work_dir(spark, "clustering"))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -1434,3 +1437,23 @@ c AS (SELECT
   FROM silver)
 SELECT 'float_inteiro_igual_inteiro' AS checagem, a AS violacoes, a = 0 AS ok FROM c
 UNION ALL SELECT 'nulo_igual_vazio', b, b = 0 FROM c""")
+
+
+def reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, violation rate and share per dominant candidate reason."""
+    frame = RiskContext(spark, data_dir).frame
+    return rm_ops.reason_distribution(rm_ops.dominant_reason(frame, rm_ops.reason_lift(frame)), frame)
+
+
+def high_risk_dominant_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant contribution among the 20 % highest-risk tickets: tickets, rate, mean score, lift."""
+    ctx = RiskContext(spark, data_dir)
+    _, contrib, _ = ctx.attribution()
+    return rm_ops.high_risk_dominant_factor(ctx.lr_scored(), contrib)
+
+
+def clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering quality with and without the tail and multivariate anomalies, with label agreement."""
+    s = load_silver(spark, data_dir, reused=True)
+    anomalies = clu_ops.multivariate_anomaly_flag(s).select("numero", "anomalo")
+    return clu_ops.comparative_clustering(s, anomalies)[1]
