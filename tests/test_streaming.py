@@ -96,3 +96,15 @@ def test_burst_stream_counts_distinct_children_in_sliding_windows(spark):
     # children open 10:15..12:10 every 5 minutes: windows starting 07:00..10:00 hold all 24,
     # the 06:00-12:00 window holds the 21 opened before noon, the 11:00 window only 15
     assert got == {(D(2025, 3, 1, h), 24) for h in (7, 8, 9, 10)} | {(D(2025, 3, 1, 6), 21)}
+
+
+def test_upsert_rewrites_only_touched_blocks(spark):
+    table = tempfile.mkdtemp(prefix="tixflow-blocks-")
+    old = [_row(f"INC00000{i:05d}", D(2025, 1, 1, 10), D(2025, 1, 2)) for i in (1, 2, 20001)]
+    upsert.process_batch(spark, spark.createDataFrame(old, INCIDENTES_SCHEMA), 0, table)
+    late = [_row("INC0000000002", D(2025, 1, 1, 10), D(2025, 1, 9), "Encerrado")]
+    upsert.process_batch(spark, spark.createDataFrame(late, INCIDENTES_SCHEMA), 1, table)
+    written = sorted(n for n in os.listdir(os.path.join(table, "batch=000000000001")) if n.startswith("bloco="))
+    assert written == ["bloco=INC000000"]
+    cur = {r.numero: r.extraido_em for r in upsert.current_table(spark, table).collect()}
+    assert cur == {"INC0000000001": D(2025, 1, 2), "INC0000000002": D(2025, 1, 9), "INC0000020001": D(2025, 1, 2)}

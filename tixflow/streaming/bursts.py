@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixflow.streaming import upsert
-from tixflow.streaming.source import batch_path, read_extract_stream
+from tixflow.streaming.source import _exists, batch_path, read_extract_stream
 
 BURST_SCHEMA = ("grupo_designado string, incidente_pai string, inicio_janela timestamp_ntz, filhos long, "
                 "fechada boolean")
@@ -34,7 +34,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     table_dir = os.path.join(state_dir, "current")
     before = upsert._previous_version(spark, table_dir, batch_id)
     upsert.process_batch(spark, batch, batch_id, table_dir)
-    current = spark.read.parquet(batch_path(table_dir, batch_id))
+    current = upsert.current_as_of(spark, table_dir, batch_id)
     # pairs whose children may have changed: those in the batch and those the batch's tickets left
     touched = batch.select("grupo_designado", "incidente_pai")
     if before is not None:
@@ -48,7 +48,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     prev = None
     for b in range(batch_id - 1, -1, -1):
         p = batch_path(prev_root, b)
-        if upsert._exists(spark, os.path.join(p, "_SUCCESS")):
+        if _exists(spark, os.path.join(p, "_SUCCESS")):
             prev = spark.read.schema(BURST_SCHEMA).parquet(p)
             break
     kept = fresh if prev is None else prev.join(touched, ["grupo_designado", "incidente_pai"], "left_anti").unionByName(fresh)
