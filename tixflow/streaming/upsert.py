@@ -62,10 +62,16 @@ def block_versions(spark: SparkSession, table_dir: str, before: int | None = Non
     return {b: path for b, (_, path) in latest.items()}
 
 
-def _read_blocks(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+def _read_blocks(spark: SparkSession, paths: list[str], schema=INCIDENTES_SCHEMA) -> DataFrame | None:
     if not paths:
         return None
-    return spark.read.schema(INCIDENTES_SCHEMA).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_blocks(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write the touched blocks of batch ``batch_id``; a replay rewrites the same batch folder."""
+    (df.withColumn("bloco", block_of()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy("bloco").parquet(batch_path(table_dir, batch_id)))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -74,10 +80,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_di
     versions = block_versions(spark, table_dir, before=batch_id)
     prev = _read_blocks(spark, [versions[b] for b in touched if b in versions])
     merged = rows.drop("bloco") if prev is None else prev.unionByName(rows.drop("bloco"))
-    out = latest_by_key(merged).withColumn("bloco", block_of())
-    # the batch folder is rewritten as a whole on replay (static overwrite marks it complete)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bloco")
-        .parquet(batch_path(table_dir, batch_id)))
+    write_blocks(latest_by_key(merged), table_dir, batch_id)
 
 
 def start_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -11,10 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tixflow.streaming.source import batch_path, read_all_batches, read_batches_before, read_extract_stream
+from tixflow.streaming import upsert
+from tixflow.streaming.source import batch_path, read_all_batches, read_extract_stream
 
-SEEN_SCHEMA = "numero string"
+T_SEEN = T.StructType([T.StructField("numero", T.StringType())])
 COUNT_SCHEMA = "ds date, n long, atrasados long"
 
 
@@ -25,14 +27,19 @@ def first_extracts(batch: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, lateness_days: int) -> None:
+    """Count the first extracts of tickets never seen before; remember them in the seen-ticket blocks."""
     seen_root = os.path.join(state_dir, "seen")
     counts_root = os.path.join(state_dir, "counts")
-    seen = read_batches_before(spark, seen_root, batch_id, SEEN_SCHEMA)
-    new = first_extracts(batch).join(seen, "numero", "left_anti")
+    firsts = first_extracts(batch)
+    touched = [r[0] for r in firsts.select(upsert.block_of()).distinct().collect()]  # block labels
+    versions = upsert.block_versions(spark, seen_root, before=batch_id)
+    seen = upsert._read_blocks(spark, [versions[b] for b in touched if b in versions], T_SEEN)
+    new = firsts if seen is None else firsts.join(seen, "numero", "left_anti")
     new = new.withColumn("ds", F.to_date("aberto"))
     deadline = F.date_add("ds", 1 + lateness_days).cast("timestamp_ntz")
     on_time = F.col("extraido_em") <= deadline
-    new.select("numero").write.mode("overwrite").parquet(batch_path(seen_root, batch_id))
+    seen_now = new.select("numero") if seen is None else seen.unionByName(new.select("numero"))
+    upsert.write_blocks(seen_now, seen_root, batch_id)
     (new.groupBy("ds").agg(F.count(F.when(on_time, 1)).alias("n"), F.count(F.when(~on_time, 1)).alias("atrasados"))
         .write.mode("overwrite").parquet(batch_path(counts_root, batch_id)))
 
