@@ -1245,6 +1245,30 @@ def _clustered_profile(spark: SparkSession, data_dir: str, s: DataFrame):
 
 # ---------------------------------------------------------------- SLA-risk model
 
+_RISK_CONTEXTS: dict = {}
+
+
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, modification time, length) of the raw extracts, to key materialised intermediates."""
+    path = os.path.join(data_dir, "incidentes.parquet")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getContentSummary(p)
+    return path, fs.getFileStatus(p).getModificationTime(), st.getLength(), st.getFileCount()
+
+
+def risk_context(spark: SparkSession, data_dir: str) -> "RiskContext":
+    """The risk context of these inputs, built once per session and reused while the input is unchanged."""
+    key = (spark.sparkContext.applicationId, _input_stamp(spark, data_dir))
+    ctx = _RISK_CONTEXTS.get(key)
+    if ctx is None:
+        ctx = RiskContext(spark, data_dir)
+        _RISK_CONTEXTS.clear()
+        _RISK_CONTEXTS[key] = ctx
+    return ctx
+
+
 class RiskContext:
     """Shared inputs of the SLA-risk queries: silver, population frame with features and flags."""
 
@@ -1278,7 +1302,7 @@ class RiskContext:
 def sla_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole risk job: seed-averaged boosted trees, isotonic calibration, F1 thresholds, metrics per
     partition (raw and calibrated), and the additive-attribution model's metrics, in long form."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     models = rm_ops.fit_gbt_ensemble(ctx.train, ctx.valid)
     scored = rm_ops.score_ensemble(models, ctx.frame)
     valid, test = scored.filter("particao = 'validacao'"), scored.filter("particao = 'teste'")
@@ -1302,7 +1326,7 @@ def sla_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticket additive log-odds contribution of each business feature, with importance and rank."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     _, contrib, _ = ctx.attribution()
     imp = rm_ops.feature_importance(contrib).select("feature", "importancia", "rank")
     return contrib.join(imp, "feature")
@@ -1310,46 +1334,46 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contribution per business concept (contributions summed inside the concept)."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     _, contrib, _ = ctx.attribution()
     return rm_ops.concept_importance(contrib, ctx.concepts)
 
 
 def top_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty highest-risk tickets with every feature contribution, direction and rank."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     _, contrib, _ = ctx.attribution()
     return rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib)
 
 
 def ticket_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, priority peer median, excess and three leading factors per ticket, with a message."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     _, contrib, _ = ctx.attribution()
     return rm_ops.ticket_explanations(ctx.lr_scored(), contrib)
 
 
 def reason_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate violation reasons per priority: base rate, rate with and without, lift, coverage."""
-    return rm_ops.reason_lift(RiskContext(spark, data_dir).frame)
+    return rm_ops.reason_lift(risk_context(spark, data_dir).frame)
 
 
 def temporal_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk model refitted on four sliding chronological windows; metrics per window, mean and deviation."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     return rm_ops.window_backtest(ctx.frame)
 
 
 def split_protocol_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random against chronological splits, on the whole silver population and on the model scope."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     everyone = risk_ops.causal_load_features(risk_ops.modelling_population(ctx.silver, scope_only=False))
     return rm_ops.split_protocols(ctx.frame, cut_lineage(rm_ops.model_frame(everyone, ctx.silver)))
 
 
 def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors screen: importance by concept and column, top-risk contributions and the heatmap."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     _, contrib, _ = ctx.attribution()
     return dash.dashboard_factors(rm_ops.concept_importance(contrib, ctx.concepts), rm_ops.feature_importance(contrib),
                                   rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib),
@@ -1375,7 +1399,7 @@ FROM l GROUP BY 1, 2""")
 
 def factor_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed violation rate per opening-time condition inside each priority of the model scope."""
-    return rm_ops.factor_evidence(RiskContext(spark, data_dir).frame)
+    return rm_ops.factor_evidence(risk_context(spark, data_dir).frame)
 
 
 FACTOR_EVIDENCE_SQL = with_silver(POPULATION_CTES + """,
@@ -1387,12 +1411,12 @@ SELECT prioridade_num, fator, condicao, avg(y) AS taxa, count(*) AS n FROM c GRO
 
 def reason_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation rate by number of accumulated reasons per priority, with lift over its base rate."""
-    return rm_ops.reason_accumulation(RiskContext(spark, data_dir).frame)
+    return rm_ops.reason_accumulation(risk_context(spark, data_dir).frame)
 
 
 def dominant_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticket the flagged reason of highest lift in its priority and the number of reasons."""
-    frame = RiskContext(spark, data_dir).frame
+    frame = risk_context(spark, data_dir).frame
     return rm_ops.dominant_reason(frame, rm_ops.reason_lift(frame))
 
 
@@ -1441,13 +1465,13 @@ UNION ALL SELECT 'nulo_igual_vazio', b, b = 0 FROM c""")
 
 def reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets, violation rate and share per dominant candidate reason."""
-    frame = RiskContext(spark, data_dir).frame
+    frame = risk_context(spark, data_dir).frame
     return rm_ops.reason_distribution(rm_ops.dominant_reason(frame, rm_ops.reason_lift(frame)), frame)
 
 
 def high_risk_dominant_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant contribution among the 20 % highest-risk tickets: tickets, rate, mean score, lift."""
-    ctx = RiskContext(spark, data_dir)
+    ctx = risk_context(spark, data_dir)
     _, contrib, _ = ctx.attribution()
     return rm_ops.high_risk_dominant_factor(ctx.lr_scored(), contrib)
 
