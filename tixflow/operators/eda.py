@@ -212,7 +212,7 @@ def priority_mix(mart: DataFrame, silver: DataFrame, last_days: int = 30) -> Dat
                     F.col("prioridade_num").isin(2, 3).alias("foco"))
 
 
-# DuckDB reference SQL (appended to the silver CTEs).
+# DuckDB statements of the same results (appended to the silver CTEs).
 CATEGORY_WEEKDAY_HEATMAP_SQL = """,
 top AS (SELECT categoria_f FROM silver GROUP BY 1 ORDER BY count(*) DESC, categoria_f ASC LIMIT 10)
 SELECT categoria_f AS categoria, dayofweek(CAST(aberto AS DATE)) AS dow, count(*) AS total,

@@ -91,7 +91,7 @@ def kpi_rollup(kpi: DataFrame, silver: DataFrame) -> DataFrame:
     return g.select("ano", "total_quebras", worst.alias("pior_status"), "probabilidade_media")
 
 
-# DuckDB reference SQL (appended to the silver CTEs).
+# DuckDB statements of the same results (appended to the silver CTEs).
 KPI_BANDS_CTES = """,
 anchor AS (SELECT max(aberto) AS a FROM silver),
 grid AS (SELECT y.ano, p.prioridade_num, i.indicador

@@ -150,7 +150,7 @@ def weekday_share_profile(series: DataFrame) -> DataFrame:
                     (F.col("_m") / F.sum("_m").over(Window.partitionBy("grupo_designado"))).alias("share"))
 
 
-# DuckDB reference SQL (appended to the silver CTEs).
+# DuckDB statements of the same results (appended to the silver CTEs).
 SERIES_CTES = """,
 cnt AS (
   SELECT grupo_designado AS serie, CAST(aberto AS DATE) AS ds, count(*) AS y, max(hour(aberto)) AS uh FROM silver GROUP BY 1, 2

@@ -88,7 +88,7 @@ def silver_notebook_rules(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> D
     return s.select(*NOTEBOOK_COLUMNS)
 
 
-# DuckDB reference SQL. ``SILVER_CTES`` defines the views ``cur`` (current tickets) and ``silver``;
+# DuckDB statements of the same results. ``SILVER_CTES`` defines the views ``cur`` (current tickets) and ``silver``;
 # queries append their own CTEs and final SELECT.
 CURRENT_CTE = """cur AS (
   SELECT * FROM incidentes

@@ -1233,8 +1233,10 @@ def dashboard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = jobs.team_forecasts(spark, s)
     pressure = fc_ops.team_pressure(series, teams.select(F.col("grupo_designado").alias("serie"), "origem", "h", "ds", "yhat"))
     profile, _ = _clustered_profile(spark, data_dir, s)
+    taxonomy = clu_ops.cluster_taxonomy_update(read_table(spark, data_dir, "perfis_cluster"),
+                                               read_table(spark, data_dir, "perfis_cluster_revisoes"))
     return dash.dashboard_alerts(dash.with_history_mean(fc, series), pressure, profile,
-                                 _production_split(s, regime, fc), rec_ops.operational_recurrence(s))
+                                 _production_split(s, regime, fc), rec_ops.operational_recurrence(s), taxonomy)
 
 
 def _clustered_profile(spark: SparkSession, data_dir: str, s: DataFrame):

@@ -1,4 +1,4 @@
-"""Readers for the raw ticket extracts and the small reference tables."""
+"""Readers for the raw ticket extracts and the small lookup tables."""
 
 from tixflow.sources.tables import (
     EXPECTED_SOURCE_COLUMNS,
