@@ -166,15 +166,15 @@ def parent_diagnostic(silver: DataFrame) -> DataFrame:
 
 
 def top_config_items(silver: DataFrame, top_n: int = 10) -> DataFrame:
-    total = silver.agg(F.count(F.lit(1)).alias("all_n"))
+    total = silver.select(F.count(F.lit(1))).scalar()
     g = (silver.filter(F.col("item_configuracao").isNotNull())
          .groupBy("item_configuracao").agg(F.count(F.lit(1)).alias("n"), _rate().alias("taxa"),
                                            F.countDistinct("grupo_designado").alias("equipes")))
     w = Window.orderBy(F.col("n").desc(), F.col("item_configuracao").asc())
     # The ranking window runs on the per-item aggregate after a top-k limit, never on ticket rows.
     top = g.orderBy(F.col("n").desc(), F.col("item_configuracao").asc()).limit(top_n)
-    top = top.withColumn("posicao", F.row_number().over(w)).crossJoin(total)
-    return top.select("item_configuracao", "n", (F.lit(100.0) * F.col("n") / F.col("all_n")).alias("pct"),
+    top = top.withColumn("posicao", F.row_number().over(w))
+    return top.select("item_configuracao", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"),
                       "taxa", "equipes", "posicao")
 
 

@@ -145,7 +145,7 @@ KPI_ROLLUP_SQL = with_silver(kpi.KPI_ROLLUP_SQL)
 # ---------------------------------------------------------------- exploratory aggregates
 
 def category_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eda.category_weekday_heatmap(load_silver(spark, data_dir))
+    return eda.category_weekday_heatmap(load_silver(spark, data_dir, reused=True))
 
 
 CATEGORY_WEEKDAY_HEATMAP_SQL = with_silver(eda.CATEGORY_WEEKDAY_HEATMAP_SQL)
@@ -187,7 +187,7 @@ BUSINESS_HOURS_ELAPSED_SQL = with_silver(eda.BUSINESS_HOURS_ELAPSED_SQL)
 
 
 def sla_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eda.sla_audit(load_silver(spark, data_dir))
+    return eda.sla_audit(load_silver(spark, data_dir, reused=True))
 
 
 SLA_AUDIT_SQL = with_silver(eda.SLA_AUDIT_SQL)
@@ -229,7 +229,7 @@ PARENT_DIAGNOSTIC_SQL = with_silver(eda.PARENT_DIAGNOSTIC_SQL)
 
 
 def top_config_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eda.top_config_items(load_silver(spark, data_dir))
+    return eda.top_config_items(load_silver(spark, data_dir, reused=True))
 
 
 TOP_CONFIG_ITEMS_SQL = with_silver(eda.TOP_CONFIG_ITEMS_SQL)
@@ -752,7 +752,8 @@ SELECT * FROM pairs WHERE coluna_a IN (SELECT c FROM mixed) AND coluna_b IN (SEL
 
 def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values, nulls and top value of every silver column."""
-    return prof_ops.column_audit(silver_ops.silver_tickets(read_incidentes(spark, data_dir)), silver_ops.SILVER_COLUMNS)
+    s = cut_lineage(silver_ops.silver_tickets(read_incidentes(spark, data_dir)))
+    return prof_ops.column_audit(s, silver_ops.SILVER_COLUMNS)
 
 
 def _text_sql(c: str) -> str:
@@ -794,7 +795,7 @@ d AS (SELECT *, possui_pai AS is_filho_de_problema, true AS exige_intervencao FR
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles, p90, p99 and max of numeric silver columns."""
-    return prof_ops.numeric_summary(load_silver(spark, data_dir), SUMMARY_COLUMNS)
+    return prof_ops.numeric_summary(load_silver(spark, data_dir, reused=True), SUMMARY_COLUMNS)
 
 
 NUMERIC_SUMMARY_SQL = with_silver("\n" + " UNION ALL ".join(
@@ -903,7 +904,7 @@ UNION ALL SELECT 'reconcilia_equipes', 0""")
 
 def operational_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurrence status per product, category and their pairs: last 30 days against the previous 30."""
-    return rec_ops.operational_recurrence(load_silver(spark, data_dir))
+    return rec_ops.operational_recurrence(load_silver(spark, data_dir, reused=True))
 
 
 RECURRENCE_CTES = """,
@@ -944,7 +945,7 @@ OPERATIONAL_RECURRENCE_SQL = with_silver(RECURRENCE_CTES + "\nSELECT * FROM rec_
 # ---------------------------------------------------------------- clustering
 
 def _standin_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_silver(spark, data_dir).withColumn("cluster_id", clu_ops.standin_cluster())
+    return load_silver(spark, data_dir, reused=True).withColumn("cluster_id", clu_ops.standin_cluster())
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -997,7 +998,7 @@ SELECT numero, CAST(n_fora AS INTEGER) AS n_fora, n_fora > 2.5 AS removido FROM
 
 def tail_anomaly_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular versus tail-anomaly tickets by the 95th percentiles of duration and hours to resolution."""
-    return clu_ops.tail_anomaly_split(load_silver(spark, data_dir)).select("numero", "anomalo")
+    return clu_ops.tail_anomaly_split(load_silver(spark, data_dir, reused=True)).select("numero", "anomalo")
 
 
 TAIL_ANOMALY_SPLIT_SQL = with_silver(""",
