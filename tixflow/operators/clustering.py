@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
 from tixflow.functions.ordered import exact_percentiles, grouped_exact_percentiles
+from tixflow.session import cut_lineage
 
 IQR_FEATURES = ["duracao_horas", "horas_ate_resolucao", "prioridade_num", "score_risco_operacional", "hora_abertura"]
 FREQUENCY_COLUMNS = ["grupo_designado", "subcategoria", "produto", "categoria", "turno_abertura"]
@@ -122,13 +123,14 @@ def fit_clusters(silver: DataFrame, k: int = 4, seed: int = 42, exclude: DataFra
     Returns (assignment DataFrame with numero, cluster_id, pca; fitted PipelineModel; training rows).
     """
     causes = cause_columns(silver)
-    flagged = iqr_row_filter(causes)
+    flagged = cut_lineage(iqr_row_filter(causes))
     train = flagged.filter(~F.col("removido"))
     if exclude is not None:
         train = train.join(exclude.select("numero"), "numero", "left_anti")
-    enc_train = encode_causes(train, train)
+    # the encoded rows feed several passes (scaler, projection, k-means iterations): materialise once
+    enc_train = cut_lineage(encode_causes(train, train))
     model = feature_pipeline(k, seed).fit(enc_train)
-    everyone = model.transform(encode_causes(flagged, train))
+    everyone = model.transform(cut_lineage(encode_causes(flagged, train)))
     named = name_clusters(everyone)
     return named, model, model.transform(enc_train)
 
