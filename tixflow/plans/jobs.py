@@ -18,6 +18,7 @@ from tixflow.operators import backtest as bt_ops
 from tixflow.operators import forecast as fc_ops
 from tixflow.operators import kpi as kpi_ops
 from tixflow.operators import marts, quality, recurrence, series as series_ops, sinks, silver as silver_ops, warehouse
+from tixflow.session import cut_lineage
 from tixflow.sources.tables import read_incidentes, read_table
 
 
@@ -187,12 +188,12 @@ def team_forecasts(spark: SparkSession, silver: DataFrame) -> DataFrame:
     it loses to its best baseline on the evaluation origins, then a weekly trend distributed over days
     by the team's weekday shares. Tier C: the team's all-history share of the total forecast.
     """
-    series = series_ops.daily_volume_series(silver)
+    series = cut_lineage(series_ops.daily_volume_series(silver))
     teams = series.filter(F.col("serie") != series_ops.TOTAL)
     total = series.filter(F.col("serie") == series_ops.TOTAL)
-    viability = series_ops.team_viability(series)
-    storms = series_ops.storm_days(silver, series, viability).select(F.col("grupo_designado").alias("serie"), "ds")
-    regime = series_ops.regime_start(series)
+    viability = cut_lineage(series_ops.team_viability(series))
+    storms = cut_lineage(series_ops.storm_days(silver, series, viability).select(F.col("grupo_designado").alias("serie"), "ds"))
+    regime = cut_lineage(series_ops.regime_start(series))
     tiers = viability.select(F.col("grupo_designado").alias("serie"), "tier")
 
     daily_fit = bt_ops.trend_weekday_fit(teams, regime, excluded_days=storms)
@@ -249,7 +250,7 @@ def weekly_distributed_forecast(teams: DataFrame, shares: DataFrame, z: float =
 
 
 def run_team_forecast(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
-    out = team_forecasts(spark, silver_ops.silver_full(raw))
+    out = team_forecasts(spark, cut_lineage(silver_ops.silver_full(raw)))
     sinks.replace_origin(out, out_path)
     return out
 
