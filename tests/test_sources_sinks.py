@@ -55,3 +55,21 @@ def test_upsert_never_deletes_absent_keys(spark):
     again = sinks.upsert_table(spark, spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int"), path, ["k"])
     assert sorted((r.k, r.v) for r in again.collect()) == [("a", 1), ("b", 2), ("c", 2)]
     assert again.filter(F.col("k") == "a").count() == 1
+
+
+def test_upsert_matches_null_key_parts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tixflow-nullkey-"), "t")
+    rows = spark.createDataFrame([(None, "x", 1), ("s", "x", 1)], "status string, code string, v int")
+    sinks.upsert_table(spark, rows, path, ["status", "code"])
+    again = sinks.upsert_table(spark, rows, path, ["status", "code"])
+    assert again.count() == 2
+
+
+def test_warehouse_dimensions_are_idempotent_on_odd_rows(spark, odd_dir):
+    from tixflow.sources import read_incidentes
+    raw = read_incidentes(spark, odd_dir)
+    target = tempfile.mkdtemp(prefix="tixflow-wh-odd-")
+    jobs.load_warehouse(spark, raw, target)
+    counts = {n: sinks.read_current(spark, os.path.join(target, n)).count() for n in ("dim_status", "dim_abertura")}
+    jobs.load_warehouse(spark, raw, target)
+    assert {n: sinks.read_current(spark, os.path.join(target, n)).count() for n in counts} == counts

@@ -74,7 +74,10 @@ def merge_by_key(target: DataFrame | None, source: DataFrame, keys: list[str]) -
     """
     if target is None:
         return source
-    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    # null-safe key match: a key part that is null (e.g. a ticket without status) still matches itself
+    src_keys = source.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    kept = target.join(src_keys, cond, how="left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
 
 
