@@ -1,0 +1,33 @@
+"""Connected components of a distributed edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tixflow.session import cut_lineage
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``id`` and smallest reachable id ``component`` of every node of ``edges`` (a, b).
+
+    Each round links every node's neighbours to the smallest id around it, first the larger neighbours,
+    then the smaller ones, until the links no longer change. The result is one star per component. Each
+    round is written to the checkpoint folder, so a lost executor does not restart the rounds.
+    """
+    links = cut_lineage(edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        large = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                            F.col("m").alias("v")).filter("u <> v").distinct()
+        links = cut_lineage(small)
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
+        links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
