@@ -83,10 +83,9 @@ def train(found: DataFrame) -> list[float]:
     return table
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, pattern spans ``base`` and all spans ``found`` of every row, in order of place."""
-    rows = find_patterns(docs.select("doc_id", "text"))
-    ratios = F.lit(train(rows))
+def judged(table: list[float]) -> Column:
+    """All spans in order of place: those of ``base``, and candidates of ``other`` that look random."""
+    ratios = F.lit(table)
 
     def place(value: Column, i: Column) -> Column:
         return F.instr(F.lit(ALPHABET), value.substr(i, F.lit(1))) - 1
@@ -100,8 +99,13 @@ def scan(docs: DataFrame) -> DataFrame:
     def free(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
-    extra = F.filter("other", lambda s: free(s) & is_random(s))
-    return rows.select("doc_id", "base", F.array_sort(F.concat("base", extra)).alias("found"))
+    return F.array_sort(F.concat("base", F.filter("other", lambda s: free(s) & is_random(s))))
+
+
+def scan(docs: DataFrame) -> DataFrame:
+    """``doc_id``, pattern spans ``base`` and all spans ``found`` of every row, in order of place."""
+    rows = find_patterns(docs.select("doc_id", "text"))
+    return rows.select("doc_id", "base", judged(train(rows)).alias("found"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +119,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return scan(read_table(spark, data_dir, "documents")).select(
         "doc_id", *map(count, KINDS[:3]), F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("found").alias("spans"))
+
+
+def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; texts without secrets stay as they are."""
+    rows = find_patterns(docs)
+    rows = rows.withColumn("found", judged(train(rows)))
+    text = F.col("text")
+
+    def step(state: Column, span: Column) -> Column:
+        clean = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= state["at"], clean).otherwise(state["out"]).alias("out"))
+
+    changed = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                          lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
+    return rows.withColumn("text", F.when(F.size("found") > 0, changed).otherwise(text)).select(*docs.columns)
