@@ -95,8 +95,10 @@ class PassageIndex:
             bands, shared = np.unique(np.concatenate([mine // half, mine // half - 1]), return_counts=True)
             last = None
             for band in bands[shared >= self.bound(len(passage))]:
-                begin = max(int(band) * half - edits, 0)
-                cost, end = align(passage, data[begin:begin + len(passage) + 2 * half + 2 * edits], 2 * half + 2 * edits)
+                begin, width = int(band) * half - edits, 2 * half + 2 * edits
+                before = np.full(max(-begin, 0), -1)  # a passage at the text's start may also drift to the left
+                region = np.concatenate([before, data[max(begin, 0):max(begin + len(passage) + width, 0)]])
+                cost, end = align(passage, region, width)
                 if cost <= edits and begin + end != last:
                     last = begin + end
                     yield key, max(last - len(passage), 0), last, cost
