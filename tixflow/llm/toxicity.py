@@ -44,7 +44,7 @@ class Lexicon:
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
         self.trie: dict = {}
-        self.halves: set[tuple[int, str]] = set()
+        self.halves: set[tuple[int, str, int]] = set()
         self._known: dict[str, tuple[float, int]] = {}
         for word in weights:
             node = self.trie
@@ -53,8 +53,9 @@ class Lexicon:
             node[_END] = word
             if len(word) >= FUZZY_LENGTH:
                 half = len(word) // 2
-                self.halves |= {(0, word[:half]), (1, word[half:])}
-        self._sizes = {len(part) for _, part in self.halves}
+                for size in range(len(word) - 1, len(word) + 2):
+                    self.halves |= {(0, word[:half], size), (1, word[half:], size)}
+        self._sizes = {len(part) for _, part, _ in self.halves}
 
     def _intersect(self, word: str) -> float:
         """Highest weight among trie words that the word's automaton accepts.
@@ -87,7 +88,7 @@ class Lexicon:
         if known is None:
             # one edit leaves the first or the second half of the lexicon word as it is
             close = len(word) >= FUZZY_LENGTH - 1 and any(
-                (0, word[:n]) in self.halves or (1, word[-n:]) in self.halves for n in self._sizes)
+                (0, word[:n], len(word)) in self.halves or (1, word[-n:], len(word)) in self.halves for n in self._sizes)
             known = (self._intersect(word) if close else 0.0, 1)
             if len(self._known) >= _MEMORY:
                 self._known.clear()
@@ -141,7 +142,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     ratio = (F.col("toxic") / toxic) / ((F.col("plain") + 0.5) / plain)
     words = (rows.select("text", "y").mapInArrow(run, "word string, plain bigint, toxic bigint").groupBy("word")
              .agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic"))
-             .filter((F.col("toxic") >= F.greatest(F.lit(LEAST_DOCS), F.lit(toxic / 500))) & (ratio >= LEAST_RATIO)))
+             .filter((F.col("toxic") >= F.greatest(F.lit(LEAST_DOCS), F.lit(toxic / 100))) & (ratio >= LEAST_RATIO)))
     return {r.word: r.weight for r in words.select("word", F.log(ratio).alias("weight")).collect()}
 
 
@@ -161,7 +162,7 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id") -> DataFram
     """``key`` and toxicity ``score`` of every row of ``docs``, learned from ``training`` (text, y).
 
     The weights are fitted on at most ``linear.SAMPLE_ROWS`` training rows, the lexicon on all of them.
-    A word enters the lexicon only if it is in one of 500 toxic documents, so the lexicon stays small.
+    A word enters the lexicon only if it is in one of 100 toxic documents, so the lexicon stays small.
     """
     lexicon = learn_lexicon(training)
     rows = _features(sample(training), lexicon, "y").toPandas()
