@@ -195,7 +195,7 @@ def dominant_reason(frame: DataFrame, lifts: DataFrame) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(k).alias("motivo"), v.alias("tem")) for k, v in flags.items()])
     long = frame.select("numero", "prioridade_num", F.explode(arr).alias("_f")).select("numero", "prioridade_num", "_f.motivo", "_f.tem")
     x = long.filter(F.col("tem")).join(lifts.select("prioridade_num", "motivo", "lift"), ["prioridade_num", "motivo"], "left")
-    best = x.groupBy("numero").agg(F.max_by("motivo", F.struct(F.coalesce("lift", F.lit(-1.0)), F.col("motivo"))).alias("_m"),
+    best = x.groupBy("numero").agg(F.max_by(F.when(F.col("lift") > 1, F.col("motivo")), F.struct(F.coalesce("lift", F.lit(-1.0)), F.col("motivo"))).alias("_m"),
                                    F.count(F.lit(1)).alias("n_motivos"))
     y = frame.select("numero", "prioridade_num").join(best, "numero", "left")
     motivo = F.coalesce(F.col("_m"), F.when(F.col("prioridade_num") == 2, "prioridade_p2").otherwise("sem_motivo"))
@@ -213,7 +213,8 @@ def _fit_lr_scores(train: DataFrame, target: DataFrame) -> DataFrame:
     return model.transform(target).withColumn("s", vector_to_array("_pl")[1])
 
 
-WINDOWS = [(0.40, 0.50, 0.60), (0.50, 0.60, 0.70), (0.60, 0.70, 0.80), (0.70, 0.80, 0.90)]
+# Ends of the training, validation and test spans; the last test span reaches the newest ticket.
+WINDOWS = [(0.50, 0.60, 0.70), (0.60, 0.70, 0.80), (0.70, 0.80, 0.90), (0.80, 0.90, 1.00)]
 
 
 def window_backtest(frame: DataFrame, windows=WINDOWS) -> DataFrame:
