@@ -13,7 +13,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tixflow.sources.tables import read_table
 #: How texts are cut before merging: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Remembered pieces and token pairs per task; a full memory is emptied, results do not depend on it.
+#: Remembered pieces and token pairs per Python worker; a full memory is emptied, results do not depend on it.
 MEMORY = 400_000
 
 
@@ -35,6 +36,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class _Pieces(dict):
+    """Tokens of pieces by text; a missing piece is encoded, and remembered unless it is long."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        found = self.encode(piece)
+        if len(piece) <= 64:
+            if len(self) >= MEMORY:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class PrefixEncoder:
     """Encodes pieces of text with the tokens of one vocabulary."""
 
@@ -43,7 +59,7 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._pairs: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._pieces = _Pieces(self.encode_piece)
 
     def _merge(self, data: bytes) -> list[bytes]:
         parts = [data[i:i + 1] for i in range(len(data))]
@@ -89,22 +105,12 @@ class PrefixEncoder:
         return out[::-1]
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
-        known = self._pieces.get(piece)
-        if known is None:
-            data = piece.encode()
-            whole = self.ranks.get(data)
-            known = (whole,) if whole is not None else tuple(self.walk_back(self.extend(data, [])))
-            if len(piece) <= 64:
-                if len(self._pieces) >= MEMORY:
-                    self._pieces.clear()
-                self._pieces[piece] = known
-        return known
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        return (whole,) if whole is not None else tuple(self.walk_back(self.extend(data, [])))
 
     def encode(self, text: str, split: regex.Pattern) -> list[int]:
-        out: list[int] = []
-        for match in split.finditer(text):
-            out.extend(self.encode_piece(match.group()))
-        return out
+        return list(chain.from_iterable(map(self._pieces.__getitem__, split.findall(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -114,15 +120,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
                  digest: bool = False) -> DataFrame:
     """Token ids of every text, or with ``digest`` their count and the hashes of ids and decoded bytes.
 
-    The vocabulary is broadcast: its size is fixed by the tokenizer and does not grow with the data.
+    The encoder is broadcast: its size is fixed by the vocabulary and does not grow with the data. A Python worker
+    keeps it, and the pieces it remembers, from one task to the next.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(PrefixEncoder(ranks))
     key_type = docs.schema[key].dataType.simpleString()
     result = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, split = PrefixEncoder(shared.value), regex.compile(SPLIT_PATTERN)
+        encoder, split = shared.value, regex.compile(SPLIT_PATTERN)
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)
