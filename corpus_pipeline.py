@@ -19,7 +19,7 @@ from tixflow.sources.tables import read_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that reach the quality threshold."""
-    return quality.keep_good(docs, quality.train(docs.filter(fold("doc_id", 4) != 2), read_table(spark, sf_dir, "labels")))
+    return quality.keep_good(docs, quality.train(docs, read_table(spark, sf_dir, "labels").filter(fold("doc_id", 4) != 2)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that a fit uses at most, chosen by a hash of the key; corpus statistics use all rows.
+#: Labelled rows that a fit uses at most, chosen by a hash of the key.
 SAMPLE_ROWS = 20_000
 
 
@@ -15,14 +15,15 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` with their non-null label as ``y``; a key labelled twice keeps its larger label."""
-    y = labels.filter(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).cast("int").alias("y"))
-    return docs.select(key, "text").join(y, key)
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, size: int = SAMPLE_ROWS, key: str = "doc_id") -> DataFrame:
+    """``key``, ``text`` and label ``y`` of the documents behind at most ``size`` non-null labels.
 
-
-def sample(rows: DataFrame, size: int = SAMPLE_ROWS, key: str = "doc_id") -> DataFrame:
-    return rows.orderBy(F.xxhash64(key), key).limit(size)
+    The labels are chosen before any text is read, so only the chosen documents move. A key labelled twice keeps
+    its larger label, a repeated key its last text in order.
+    """
+    y = (labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).cast("int").alias("y"))
+         .orderBy(F.xxhash64(key), key).limit(size))
+    return docs.select(key, "text").join(F.broadcast(y), key).groupBy(key).agg(F.max("text").alias("text"), F.max("y").alias("y"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:

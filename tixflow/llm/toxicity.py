@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixflow.llm.linear import fit_logistic, fold, labelled, sample
+from tixflow.llm.linear import fit_logistic, fold, training_rows
+from tixflow.session import work_dir
 from tixflow.sources.tables import read_table
 
 CUT = 0.3
@@ -44,8 +45,10 @@ class Lexicon:
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
         self.trie: dict = {}
-        self.halves: set[tuple[int, str, int]] = set()
+        self.heads: dict[int, set[str]] = defaultdict(set)
+        self.tails: dict[int, set[str]] = defaultdict(set)
         self._known: dict[str, tuple[float, int]] = {}
+        self._clean: set[str] = set()
         for word in weights:
             node = self.trie
             for letter in word:
@@ -54,8 +57,9 @@ class Lexicon:
             if len(word) >= FUZZY_LENGTH:
                 half = len(word) // 2
                 for size in range(len(word) - 1, len(word) + 2):
-                    self.halves |= {(0, word[:half], size), (1, word[half:], size)}
-        self._sizes = {len(part) for _, part, _ in self.halves}
+                    self.heads[size].add(word[:half])
+                    self.tails[size].add(word[half:])
+        self._sizes = {size: sorted({len(part) for part in self.heads[size] | self.tails[size]}) for size in self.heads}
 
     def _intersect(self, word: str) -> float:
         """Highest weight among trie words that the word's automaton accepts.
@@ -87,9 +91,11 @@ class Lexicon:
         known = self._known.get(word)
         if known is None:
             # one edit leaves the first or the second half of the lexicon word as it is
-            close = len(word) >= FUZZY_LENGTH - 1 and any(
-                (0, word[:n], len(word)) in self.halves or (1, word[-n:], len(word)) in self.halves for n in self._sizes)
+            size = len(word)
+            close = any(word[:n] in self.heads[size] or word[-n:] in self.tails[size] for n in self._sizes.get(size, ()))
             known = (self._intersect(word) if close else 0.0, 1)
+            if not known[0]:
+                return known
             if len(self._known) >= _MEMORY:
                 self._known.clear()
             self._known[word] = known
@@ -99,7 +105,11 @@ class Lexicon:
         """Sums over all matches of one text: weights of exact, misspelled, quoted and clustered matches."""
         text = text or ""
         lower = text.lower()
-        hits = {w: m for w in set(_WORD.findall(lower)) if (m := self.match(w))[0] > 0}
+        new = set(_WORD.findall(lower)) - self._clean
+        hits = {w: m for w in new if (m := self.match(w))[0] > 0}
+        if len(self._clean) >= _MEMORY:
+            self._clean.clear()
+        self._clean |= new - hits.keys()
         out = [1.0] + [0.0] * (FEATURES - 1)
         if not hits:
             return out
@@ -161,11 +171,14 @@ def _features(rows: DataFrame, lexicon: dict[str, float], keep: str) -> DataFram
 def score(docs: DataFrame, training: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key`` and toxicity ``score`` of every row of ``docs``, learned from ``training`` (text, y).
 
-    The weights are fitted on at most ``linear.SAMPLE_ROWS`` training rows, the lexicon on all of them.
+    Lexicon and weights come from all rows of ``training``, a bounded sample as ``linear.training_rows`` gives it.
     A word enters the lexicon only if it is in one of 100 toxic documents, so the lexicon stays small.
     """
+    folder = work_dir(docs.sparkSession, "toxicity")
+    training.select("text", "y").write.parquet(f"{folder}/training")
+    training = docs.sparkSession.read.parquet(f"{folder}/training")
     lexicon = learn_lexicon(training)
-    rows = _features(sample(training), lexicon, "y").toPandas()
+    rows = _features(training, lexicon, "y").toPandas()
     x = np.array(rows.x.tolist(), dtype=float).reshape(-1, FEATURES)
     weights = fit_logistic(x, rows.y.to_numpy(dtype=float), ridge=0.1)
     line = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
@@ -175,6 +188,6 @@ def score(docs: DataFrame, training: DataFrame, key: str = "doc_id") -> DataFram
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out fold."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    training = labelled(docs.filter(fold("doc_id", 4) != 2), labels, "toxic")
+    training = training_rows(docs, labels.filter(fold("doc_id", 4) != 2), "toxic")
     return score(docs, training).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
                                         (F.col("score") >= CUT).cast("int").alias("predicted"))
