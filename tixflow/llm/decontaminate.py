@@ -11,7 +11,6 @@ reported under each of their ids.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +26,9 @@ EDITS = 0.05
 #: Passage bytes that one pass over the documents holds in memory; larger benchmarks take more passes.
 BLOCK_BYTES = 16 << 20
 
-_SPACE = re.compile(rb"[ \t-\r]+")
-
 
 def _plain(text: str | None) -> np.ndarray:
-    return np.frombuffer(_SPACE.sub(b" ", (text or "").encode()).strip().lower(), dtype=np.uint8)
+    return np.frombuffer(b" ".join((text or "").encode().lower().split()), dtype=np.uint8)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
