@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ BITS = 4
 EMPTY = ""
 
 
+@cache
+def _sources(attempt: int) -> np.ndarray:
+    """The bin that every bin looks at in one attempt to fill it."""
+    return (mix(np.arange(BINS, dtype=np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(int)
+
+
 def fingerprint(shingles: np.ndarray) -> str:
     """Packed low bits of all bins, as hexadecimal digits."""
     if not len(shingles):
@@ -39,7 +46,7 @@ def fingerprint(shingles: np.ndarray) -> str:
     full = bins != np.iinfo(np.uint64).max
     out, empty, attempt = bins.copy(), np.flatnonzero(~full), 1
     while len(empty):
-        source = (mix(empty.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(int)
+        source = _sources(attempt)[empty]
         found = full[source]
         out[empty[found]] = bins[source[found]]
         empty, attempt = empty[~found], attempt + 1
