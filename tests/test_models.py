@@ -134,3 +134,16 @@ def test_metric_table_helpers(spark):
     assert wide.roc_auc == 0.9 and wide.brier == 0.1
     thr = spark.createDataFrame([("global", 0.47), ("2", 0.45)], "estrato string, threshold double")
     assert rm_ops.thresholds_json(thr).first()[0] == '{"2":0.45,"global":0.47}'
+
+
+def test_window_backtest_tests_a_fifth_each_up_to_the_newest_ticket(spark, small_dir):
+    frame = Q.risk_context(spark, small_dir).frame
+    n = frame.count()
+    found = {r.janela: r for r in Q.temporal_window_backtest(spark, small_dir).collect()}
+    ends = [(0.4, 0.5, 0.7), (0.5, 0.6, 0.8), (0.6, 0.7, 0.9), (0.7, 0.8, 1.0)]
+    for i, (a, b, c) in enumerate(ends, start=1):
+        row = found[f"janela_{i}"]
+        assert (row.n_treino, row.n_teste) == (int(a * n), int(c * n) - int(b * n))
+        assert 0 <= row.f1 <= 1
+    last = rm_ops.window_spans(frame, n, rm_ops.WINDOWS[-1])[2]
+    assert last.agg(F.max("t")).first()[0] == frame.agg(F.max("t")).first()[0]

@@ -213,25 +213,45 @@ def _fit_lr_scores(train: DataFrame, target: DataFrame) -> DataFrame:
     return model.transform(target).withColumn("s", vector_to_array("_pl")[1])
 
 
-# Ends of the training, validation and test spans; the last test span reaches the newest ticket.
-WINDOWS = [(0.50, 0.60, 0.70), (0.60, 0.70, 0.80), (0.70, 0.80, 0.90), (0.80, 0.90, 1.00)]
+# Ends of the training, validation and test spans. Each test span holds a fifth of the tickets, the last one the newest.
+WINDOWS = [(0.40, 0.50, 0.70), (0.50, 0.60, 0.80), (0.60, 0.70, 0.90), (0.70, 0.80, 1.00)]
+
+
+def window_spans(frame: DataFrame, n: int, ends: tuple[float, float, float]) -> list[DataFrame]:
+    """Training, validation and test rows of one window over ``n`` tickets in time order."""
+    a, b, c = (F.floor(F.lit(end) * n) for end in ends)
+    t = F.col("t")
+    return [frame.filter(t < a), frame.filter((t >= a) & (t < b)), frame.filter((t >= b) & (t < c))]
+
+
+def _calibrated_f1(valid: DataFrame, test: DataFrame) -> float:
+    """F1 on the test rows, with calibration and threshold both chosen on the validation rows."""
+    from tixflow.operators import evaluation as ev
+
+    one = F.lit(0)  # one calibration for all priorities
+    fitted = ev.isotonic_calibration(valid.withColumn("prioridade_num", one), valid.unionByName(test).withColumn("prioridade_num", one))
+    fitted = fitted.select("numero", F.col("s_calibrado").alias("s"))
+    valid, test = (x.drop("s").join(fitted, "numero") for x in (valid, test))
+    threshold = ev.f1_threshold_search(valid).filter("estrato = 'global'").first().threshold
+    return ev.classifier_evaluation(test, threshold).filter("metrica = 'f1'").first().valor
 
 
 def window_backtest(frame: DataFrame, windows=WINDOWS) -> DataFrame:
     """Per window (train < a, validation [a, b), test [b, c) as shares of the time order): a refit and
     its test metrics, then the mean and sample deviation across windows."""
-    n = frame.select(F.count(F.lit(1))).scalar()
+    n = frame.count()
     rows = []
-    for i, (a, b, c) in enumerate(windows, start=1):
-        train = frame.filter(F.col("t") < F.floor(F.lit(a) * n))
-        test = frame.filter((F.col("t") >= F.floor(F.lit(b) * n)) & (F.col("t") < F.floor(F.lit(c) * n)))
-        m = _auc_block(_fit_lr_scores(train, test))
-        rows.append((f"janela_{i}", float(train.count()), float(test.count()), m["roc_auc"], m["average_precision"], m["brier"]))
-    spark = frame.sparkSession
-    df = spark.createDataFrame(rows, "janela string, n_treino double, n_teste double, roc_auc double, "
-                                     "average_precision double, brier double")
-    stats = df.agg(*[F.avg(c).alias(c) for c in ("n_treino", "n_teste", "roc_auc", "average_precision", "brier")])
-    dev = df.agg(*[F.stddev_samp(c).alias(c) for c in ("n_treino", "n_teste", "roc_auc", "average_precision", "brier")])
+    for i, ends in enumerate(windows, start=1):
+        train, valid, test = window_spans(frame, n, ends)
+        scored = _fit_lr_scores(train, valid.unionByName(test))
+        _, valid, test = window_spans(scored, n, ends)
+        m = _auc_block(test)
+        rows.append((f"janela_{i}", float(train.count()), float(test.count()), m["roc_auc"], m["average_precision"], m["brier"],
+                     _calibrated_f1(valid, test)))
+    columns = ["n_treino", "n_teste", "roc_auc", "average_precision", "brier", "f1"]
+    df = frame.sparkSession.createDataFrame(rows, "janela string, " + ", ".join(f"{c} double" for c in columns))
+    stats = df.agg(*[F.avg(c).alias(c) for c in columns])
+    dev = df.agg(*[F.stddev_samp(c).alias(c) for c in columns])
     return df.unionByName(stats.withColumn("janela", F.lit("media"))).unionByName(dev.withColumn("janela", F.lit("desvio")))
 
 
