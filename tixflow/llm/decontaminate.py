@@ -5,12 +5,14 @@ of a passage of m bytes shares at least m - q + 1 - q e of its q-grams with it,
 other. Shared q-grams are therefore counted in overlapping bands of diagonals, bands that reach the bound are kept,
 and a banded alignment gives the true number of edits.
 
-Null and empty texts match nothing, nor do passages too short for the bound. Repeated passages are
-reported under each of their ids.
+Passages too short for the bound at q = 12 have an index of their own with a smaller q. Passages under 20 bytes allow
+no edit, so they match exactly, also inside words. Null and empty texts match nothing. Repeated passages are reported
+under each of their ids.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tixflow.llm.words import mix
 from tixflow.sources.tables import read_table
 
+#: Length of the q-grams; short passages have shorter ones.
 Q = 12
 #: Edits allowed per byte of a passage.
 EDITS = 0.05
@@ -31,11 +34,11 @@ def _plain(text: str | None) -> np.ndarray:
     return np.frombuffer(b" ".join((text or "").encode().lower().split()), dtype=np.uint8)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    if len(data) < Q:
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    if len(data) < q:
         return np.empty(0, dtype=np.uint64)
-    out = np.zeros(len(data) - Q + 1, dtype=np.uint64)
-    for k in range(Q):
+    out = np.zeros(len(data) - q + 1, dtype=np.uint64)
+    for k in range(q):
         out = out * np.uint64(0x100000001B3) + data[k:len(out) + k]
     return mix(out)
 
@@ -57,11 +60,11 @@ def align(passage: np.ndarray, region: np.ndarray, width: int) -> tuple[int, int
 
 
 class PassageIndex:
-    """q-grams of one block of passages, sorted for binary search."""
+    """q-grams of passages with the same q, sorted for binary search."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(key, data) for key, data in ((k, _plain(t)) for k, t in items) if self.bound(len(data)) > 0]
-        found = [_grams(data) for _, data in self.items]
+    def __init__(self, items: list[tuple[int, np.ndarray]], q: int):
+        self.items, self.q = items, q
+        found = [_grams(data, q) for _, data in self.items]
         codes = np.concatenate([*found, np.empty(0, dtype=np.uint64)])
         order = np.argsort(codes, kind="stable")
         self.codes = codes[order]
@@ -70,14 +73,13 @@ class PassageIndex:
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[(codes >> np.uint64(42)).astype(np.int64)] = True
 
-    @staticmethod
-    def bound(size: int) -> int:
-        return size - Q + 1 - Q * int(size * EDITS)
+    def bound(self, size: int) -> int:
+        return size - self.q + 1 - self.q * int(size * EDITS)
 
     def search(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """Item, start, end and edits of the best region of every band; places are bytes of the plain text."""
         data = _plain(text)
-        codes = _grams(data)
+        codes = _grams(data, self.q)
         where = np.flatnonzero(self.seen[(codes >> np.uint64(42)).astype(np.int64)])
         low, high = (np.searchsorted(self.codes, codes[where], side=s) for s in ("left", "right"))
         counts = high - low
@@ -101,6 +103,16 @@ class PassageIndex:
                     yield key, max(last - len(passage), 0), last, cost
 
 
+def build_indexes(items: list[tuple[int, str]]) -> list[PassageIndex]:
+    """One index per q, the largest up to ``Q`` that keeps the bound of a passage above zero."""
+    groups: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+    for key, text in items:
+        data = _plain(text)
+        if len(data):
+            groups[min(Q, len(data) // (int(len(data) * EDITS) + 1))].append((key, data))
+    return [PassageIndex(group, q) for q, group in groups.items()]
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and passage found in it: ``doc_id, item_id, start, end, edits``."""
     spark, shape = docs.sparkSession, "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
@@ -110,9 +122,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex(shared.value)
+            indexes = build_indexes(shared.value)
             for batch in batches:
-                rows = [(key.as_py(), *hit) for key, text in zip(batch.column(0), batch.column(1)) for hit in index.search(text.as_py())]
+                rows = [(key.as_py(), *hit) for key, text in zip(batch.column(0), batch.column(1))
+                        for index in indexes for hit in index.search(text.as_py())]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                                      ["doc_id", "item_id", "start", "end", "edits"])
