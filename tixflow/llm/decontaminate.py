@@ -113,10 +113,41 @@ def build_indexes(items: list[tuple[int, str]]) -> list[PassageIndex]:
     return [PassageIndex(group, q) for q, group in groups.items()]
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    block, size = [], 0
+    for row in benchmark.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
+        block.append((row.item_id, row.text))
+        size += len(row.text)
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def drop_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without a passage; each row is judged by its own text, so ids do not matter."""
+
+    def clean(rows: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            indexes = build_indexes(shared.value)
+            for batch in batches:
+                texts = (text.as_py() for text in batch.column("text"))
+                yield batch.filter(pa.array([not any(True for i in indexes for _ in i.search(t)) for t in texts], pa.bool_()))
+
+        return rows.mapInArrow(run, docs.schema)
+
+    for items in _blocks(benchmark):
+        docs = clean(docs, items)
+    return docs
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and passage found in it: ``doc_id, item_id, start, end, edits``."""
     spark, shape = docs.sparkSession, "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
-    out, block, size = spark.createDataFrame([], shape), [], 0
+    out = spark.createDataFrame([], shape)
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         shared = spark.sparkContext.broadcast(items)
@@ -132,12 +163,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").mapInArrow(run, shape)
 
-    for row in benchmark.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
-        block.append((row.item_id, row.text))
-        size += len(row.text)
-        if size >= BLOCK_BYTES:
-            out, block, size = out.union(search(block)), [], 0
-    return out.union(search(block)) if block else out
+    for items in _blocks(benchmark):
+        out = out.union(search(items))
+    return out
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
