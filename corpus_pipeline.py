@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tixflow.llm import bpe, decontaminate, quality, secrets, shingle_join
 from tixflow.llm.linear import fold
@@ -23,9 +24,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows with the same id count as one, rows without id stay."""
-    first = shingle_join.similar_groups(docs).filter("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.filter("doc_id is null"))
+    """One row of each group, that with the smallest id. Only texts decide on groups, so ids may repeat or be missing."""
+    folder = work_dir(spark, "rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = shingle_join.similar_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    first = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")))
+    return rows.join(first.select("least.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
