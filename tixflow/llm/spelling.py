@@ -32,7 +32,7 @@ SHORTEST = 5
 RAREST = 3
 RATIO = 2
 #: Distinct words that a task counts before it hands them on.
-HELD = 1 << 18
+HELD = 1 << 17
 #: Numbers reserved for the nodes of one sorted part.
 PART = 1 << 40
 
