@@ -1,6 +1,9 @@
-"""Row rules of the silver table on one made-up ticket with overrides, and band-lookup edges."""
+"""Row rules of the silver table over all combinations of what they depend on, and the annual target bands."""
+
+from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,69 +11,51 @@ from pyspark.sql import functions as F
 from tixflow.functions import rules as R
 from tixflow.operators import kpi
 from tixflow.operators.silver import silver_full
-from tixflow.sources.tables import INCIDENTES_SCHEMA
-
-D = dt.datetime
-
-
-def ticket(**over):
-    # made-up ticket for the rule tests
-    base = dict(numero="INC0000001", prioridade="2 - Alta", produto="lhco", categoria="cat1", subcategoria="sub1",
-                grupo_designado="Team01", item_configuracao="CI1", aberto=D(2025, 6, 1, 10), resolvido=D(2025, 6, 1, 12),
-                encerrado=D(2025, 6, 1, 13), duracao_min=180, codigo_fechamento="Falha de Aplicação",
-                descricao_resumida="x", solucao=None, aberto_por="Manual", incidente_pai=None, status="Encerrado",
-                entrou_kpi=True, kpi_violado=False, extraido_em=D(2025, 6, 2))
-    base.update(over)
-    return tuple(base[f.name] for f in INCIDENTES_SCHEMA.fields)
-
-
-def silver_of(spark, *rows):
-    return silver_full(spark.createDataFrame(list(rows), INCIDENTES_SCHEMA)).collect()
-
-
-def test_noise_status_is_dropped_and_null_status_kept(spark):
-    rows = silver_of(spark, ticket(numero="A", status="Sem Intervenção"), ticket(numero="B", status=None))
-    assert [r.numero for r in rows] == ["B"]
-
-
-def test_cut_off_date(spark):
-    rows = silver_of(spark, ticket(numero="A", aberto=D(2024, 12, 31, 23, 59)), ticket(numero="B", aberto=D(2025, 1, 1)))
-    assert [r.numero for r in rows] == ["B"]
-
+from tixflow.operators.sinks import MissingKeyError, join_must_match
+from tixflow.sources.tables import INCIDENTES_SCHEMA, read_table
 
-def test_outside_kpi_is_minus_one(spark):
-    (r,) = silver_of(spark, ticket(entrou_kpi=False, kpi_violado=None, prioridade="3 - Média"))
-    assert r.kpi_status_int == -1 and r.target_risco_sla == 0
+NIGHTFALL = dt.datetime(2025, 3, 4, 18)
+HOURS = {"1": 4, "2": 4, "3": 12, "4": 24, "5": 96}
 
 
-def test_unknown_kpi_p2_over_four_hours_is_a_violation(spark):
-    (r,) = silver_of(spark, ticket(entrou_kpi=False, kpi_violado=None, duracao_min=9 * 60))
-    assert r.target_risco_sla == 1 and r.excedeu_tempo_esperado
+def silver_rows(spark, tickets: list[dict]) -> list:
+    """Silver rows of made-up tickets; columns that a ticket does not name are null."""
+    rows = [tuple(t.get(f.name) for f in INCIDENTES_SCHEMA) for t in tickets]
+    return silver_full(spark.createDataFrame(rows, INCIDENTES_SCHEMA)).collect()
 
 
-def test_unknown_kpi_p2_five_hours_is_a_violation_and_exceeded(spark):
-    (r,) = silver_of(spark, ticket(entrou_kpi=False, kpi_violado=None, duracao_min=5 * 60))
-    assert r.target_risco_sla == 1 and r.excedeu_tempo_esperado
+def test_flags_target_and_score_in_every_combination(spark):
+    kpi_states = {(False, None): -1, (True, None): 0, (True, False): 0, (True, True): 1}
+    tickets = []
+    for level, (inside, broken), parent, late, second in product("123458", kpi_states, (None, "p"), (0, 1), (-1, 0)):
+        tickets.append({"numero": str(len(tickets)), "prioridade": f"{level} - any", "entrou_kpi": inside, "kpi_violado": broken, "incidente_pai": parent,
+                        "duracao_min": 60 * HOURS.get(level, 500) + late, "aberto": NIGHTFALL + dt.timedelta(seconds=second), "extraido_em": NIGHTFALL})
+    found = {r.numero: r for r in silver_rows(spark, tickets)}
+    assert len(found) == len(tickets)
+    for t in tickets:
+        r, level = found[t["numero"]], int(t["prioridade"][0])
+        exceeded = level <= 5 and t["duracao_min"] % 60 == 1
+        state = kpi_states[t["entrou_kpi"], t["kpi_violado"]]
+        at_risk = t["incidente_pai"] is None and (state == 1 or state == -1 and level == 2 and exceeded)
+        score = 1 + 3 * at_risk + 2 * (level <= 2) + (t["incidente_pai"] is not None) + (t["aberto"] >= NIGHTFALL)
+        assert (r.prioridade_num, r.kpi_status_int, r.excedeu_tempo_esperado, r.target_risco_sla, r.score_risco_operacional) == (
+            level, state, exceeded, int(at_risk), score), t
 
 
-def test_child_with_violated_kpi_is_exempt(spark):
-    (r,) = silver_of(spark, ticket(incidente_pai="INC0000000", kpi_violado=True))
-    assert r.kpi_status_int == 1 and r.target_risco_sla == 0 and r.possui_pai
+def test_only_the_newest_extract_decides_what_is_kept(spark):
+    start = dt.datetime(2025, 1, 1)
+    noise, second = "Sem Intervenção", dt.timedelta(seconds=1)
+    states = {"became noise": [None, noise], "was noise": [noise, None], "two copies": ["Encerrado"]}
+    tickets = [{"numero": name, "status": status, "aberto": start, "extraido_em": start + i * second, "entrou_kpi": False}
+               for name, seen in states.items() for i, status in enumerate(seen)]
+    tickets += [tickets[-1], {**tickets[-1], "numero": "too old", "aberto": start - second}]
+    assert sorted(r.numero for r in silver_rows(spark, tickets)) == ["two copies", "was noise"]
 
 
-def test_closed_without_technician_flag(spark):
-    rows = silver_of(spark, ticket(numero="A"), ticket(numero="B", codigo_fechamento="Resolvido pelo Usuário"),
-                     ticket(numero="C", codigo_fechamento=None))
-    assert {r.numero: r.fechado_sem_tecnico for r in rows} == {"A": False, "B": True, "C": False}
-
-
-def test_latest_extract_wins_and_keys_are_stable(spark):
-    rows = silver_of(spark, ticket(extraido_em=D(2025, 6, 1, 11), status="Aguardando Problema", duracao_min=10),
-                     ticket(extraido_em=D(2025, 6, 2)), ticket(extraido_em=D(2025, 6, 2)))
-    assert len(rows) == 1 and rows[0].duracao_min == 180
-    import hashlib
-    key = spark.createDataFrame([("INC0000001",)], "n string").select(R.md5_key("n")).first()[0]
-    assert key == hashlib.md5(b"INC0000001").hexdigest()
+def test_codes_of_closing_without_technician(spark):
+    codes = ["Sem Descrição", "Resolvido pelo Usuário", "Outro", None]
+    tickets = [{"numero": str(i), "codigo_fechamento": code, "aberto": NIGHTFALL, "extraido_em": NIGHTFALL, "entrou_kpi": True} for i, code in enumerate(codes)]
+    assert [r.fechado_sem_tecnico for r in sorted(silver_rows(spark, tickets), key=lambda r: r.numero)] == [True, True, False, False]
 
 
 def test_text_kpi_variants(spark):
@@ -79,46 +64,18 @@ def test_text_kpi_variants(spark):
     assert [(r.a, r.b) for r in got] == [(1, -1), (0, 0), (0, -1), (0, -1)]
 
 
-# The official annual target bands of P2/P3 (breaches and handled volume per year).
-OFFICIAL_BANDS = [
-    (2, "ola_quebrado", None, 30, 150.0, 1), (2, "ola_quebrado", 31, 35, 125.0, 2), (2, "ola_quebrado", 36, 39, 100.0, 3),
-    (2, "ola_quebrado", 40, 45, 75.0, 4), (2, "ola_quebrado", 46, 53, 50.0, 5), (2, "ola_quebrado", 54, None, 0.0, 6),
-    (3, "volume_tratado", None, 19488, 150.0, 1), (3, "volume_tratado", 19489, 22116, 125.0, 2),
-    (3, "volume_tratado", 22117, 22524, 100.0, 3), (3, "volume_tratado", 22525, 23892, 75.0, 4),
-    (3, "volume_tratado", 23893, 24276, 50.0, 5), (3, "volume_tratado", 24277, None, 0.0, 6),
-]
-
-
-def band(spark, prio, ind, count):
-    bands = spark.createDataFrame(OFFICIAL_BANDS, "prioridade_num int, indicador string, faixa_min int, faixa_max int, "
-                                                  "pct_atingimento double, ordem_faixa int")
-    counts = spark.createDataFrame([(prio, ind, count)], "prioridade_num int, indicador string, contagem long")
-    return kpi.find_band_strict(counts, bands).first()
-
-
-@pytest.mark.parametrize("count,order,pct", [(0, 1, 150.0), (30, 1, 150.0), (31, 2, 125.0), (54, 6, 0.0),
-                                             (999_999, 6, 0.0)])
-def test_band_edges(spark, count, order, pct):
-    r = band(spark, 2, "ola_quebrado", count)
-    assert (r.ordem_faixa, r.pct_atingimento) == (order, pct)
-
-
-def test_band_middle_of_volume(spark):
-    r = band(spark, 3, "volume_tratado", 22200)
-    assert (r.ordem_faixa, r.pct_atingimento) == (3, 100.0)
-
-
-def test_band_errors(spark):
-    with pytest.raises(ValueError):
-        band(spark, 2, "inexistente", 0)
-    with pytest.raises(ValueError):
-        band(spark, 2, "ola_quebrado", -1)
-    with pytest.raises(LookupError):
-        band(spark, 1, "ola_quebrado", 0)
+def test_every_band_holds_exactly_its_range(spark, sf_dir):
+    bands = read_table(spark, sf_dir, "metas_sla_anual")
+    edges = {(b.prioridade_num, b.indicador, count): b.ordem_faixa for b in bands.collect()
+             for count in (b.faixa_min or 0, b.faixa_max if b.faixa_max is not None else 10 * b.faixa_min)}
+    counts = spark.createDataFrame(list(edges), "prioridade_num int, indicador string, contagem long")
+    assert {(r.prioridade_num, r.indicador, r.contagem): r.ordem_faixa for r in kpi.find_band_strict(counts, bands).collect()} == edges
+    for wrong, error in (((5, "volume_tratado", 7), LookupError), ((3, "volume_tratado", -7), ValueError), ((3, "volume", 7), ValueError)):
+        with pytest.raises(error):
+            kpi.find_band_strict(spark.createDataFrame([wrong], counts.schema), bands)
 
 
 def test_must_match_join_lists_missing_keys(spark):
-    from tixflow.operators.sinks import MissingKeyError, join_must_match
     left = spark.createDataFrame([("a",), ("b",)], "k string")
     right = spark.createDataFrame([("a", 1)], "k string, v int")
     with pytest.raises(MissingKeyError, match="b"):

@@ -10,8 +10,8 @@ same results with a range-partitioned global sort instead:
 * ``causal_prefix`` — per-key "rows before me" counts, sums and previous index in a global order,
   computed in fixed-size chunks of the order so that a key holding a third of all rows is spread over
   many tasks instead of one.
-* ``exact_percentiles`` — exact linear-interpolation percentiles through ``global_index``, for columns
-  whose distinct values are too many for the in-memory ``percentile`` aggregate.
+* ``exact_percentiles`` — exact linear-interpolation percentiles through ``global_index`` over counted distinct
+  values, for columns that have too many of them for the in-memory ``percentile`` aggregate.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ _LOW_BITS = (1 << 33) - 1
 DEFAULT_CHUNK = 1 << 20
 
 
-def global_index(df: DataFrame, order_cols: list, name: str = "t") -> DataFrame:
+def global_index(df: DataFrame, order_cols: list, name: str = "t", weight: str | None = None) -> DataFrame:
     """Add ``name`` = 0-based dense position of each row in the order of ``order_cols``.
 
+    With ``weight`` a row stands for that many equal rows, and ``name`` is the number of rows before them.
     The order must be total (ties broken by the columns themselves) for the result to be unique.
     The sorted rows are checkpointed so that both the partition counts and the rows see the same
     layout even if a stage is recomputed after an executor loss.
@@ -35,10 +36,13 @@ def global_index(df: DataFrame, order_cols: list, name: str = "t") -> DataFrame:
     s = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     s = cut_lineage(s)
     s = s.withColumn("_pid", F.shiftrightunsigned("_mid", 33)).withColumn("_loc", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    counts = s.groupBy("_pid").agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: bounded by the partition count, safe to broadcast.
     offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    if weight:
+        inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+        s = s.withColumn("_loc", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
     out = s.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_loc")).cast("long"))
     return out.drop("_mid", "_pid", "_loc", "_off")
 
@@ -96,35 +100,25 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: list[float], prefix:
 
     Column ``{prefix}{i}`` holds the percentile of ``probs[i]``; null when there are no values.
     """
-    v = df.select(F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    idx = global_index(v, ["_v"], name="_i")
-    n = idx.select(F.count(F.lit(1))).scalar()
-    aggs = []
-    wanted = F.lit(False)
-    for i, q in enumerate(probs):
-        pos = F.lit(q) * (n - 1)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, n - 1)
-        v_lo = F.max(F.when(F.col("_i") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_i") == hi, F.col("_v")))
-        aggs.append((v_lo + (pos - lo) * (v_hi - v_lo)).alias(f"{prefix}{i}"))
-        wanted = wanted | (F.col("_i") == lo) | (F.col("_i") == hi)
-    return idx.filter(wanted).agg(*aggs)
+    names = [f"{prefix}{i}" for i in range(len(probs))]
+    found = grouped_exact_percentiles(df.select(F.lit(0).alias("_all"), value_col), "_all", value_col, probs, names)
+    return found.agg(*[F.max(name).alias(name) for name in names])
 
 
 def grouped_exact_percentiles(df: DataFrame, group_col, value_col: str, probs: list[float],
-                              names: list[str]) -> DataFrame:
+                              names: list[str], weight: str | None = None) -> DataFrame:
     """Exact linear-interpolation percentiles of ``value_col`` per group (nulls ignored).
 
-    ``group_col`` is one column name or a list of them. One global sort on (group, value) gives every
-    value its rank inside its group; only the rows at the two ranks around each wanted position are
-    kept and aggregated. Unlike the ``percentile`` aggregate no task has to hold all distinct values
-    of a group, so a hot group is spread over the range partitions of the sort.
+    ``group_col`` is one column name or a list of them. With ``weight`` a row counts that many times.
+    Rows are first counted per distinct value, which happens mostly before the shuffle, so a value that
+    very many rows share is one row from then on. One global sort of the distinct values gives each the
+    ranks it covers inside its group; only the values at the wanted ranks are kept and aggregated.
     """
     groups = [group_col] if isinstance(group_col, str) else list(group_col)
-    v = df.select(*[F.col(g) for g in groups], F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    idx = global_index(v, [*groups, "_v"], name="_i")
-    bounds = idx.groupBy(*groups).agg(F.min("_i").alias("_i0"), F.count(F.lit(1)).alias("_n"))
+    v = df.select(*groups, F.col(value_col).cast("double").alias("_v"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
+    v = v.filter(F.col("_v").isNotNull() & (F.col("_w") > 0)).groupBy(*groups, "_v").agg(F.sum("_w").alias("_w"))
+    idx = global_index(v, [*groups, "_v"], name="_i", weight="_w")
+    bounds = idx.groupBy(*groups).agg(F.min("_i").alias("_i0"), F.sum("_w").alias("_n"))
     bounds = bounds.select(*[F.col(g).alias(f"_b{i}") for i, g in enumerate(groups)], "_i0", "_n")
     cond = [F.col(g).eqNullSafe(F.col(f"_b{i}")) for i, g in enumerate(groups)]
     x = idx.join(bounds, cond).drop(*[f"_b{i}" for i in range(len(groups))]).withColumn("_r", F.col("_i") - F.col("_i0"))
@@ -133,8 +127,8 @@ def grouped_exact_percentiles(df: DataFrame, group_col, value_col: str, probs: l
         pos = F.lit(q) * (F.col("_n") - 1)
         lo = F.floor(pos)
         hi = F.least(lo + 1, F.col("_n") - 1)
-        wanted = wanted | (F.col("_r") == lo) | (F.col("_r") == hi)
-        v_lo = F.max(F.when(F.col("_r") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_r") == hi, F.col("_v")))
+        at_lo, at_hi = ((F.col("_r") <= rank) & (rank < F.col("_r") + F.col("_w")) for rank in (lo, hi))
+        wanted = wanted | at_lo | at_hi
+        v_lo, v_hi = F.max(F.when(at_lo, F.col("_v"))), F.max(F.when(at_hi, F.col("_v")))
         aggs.append((v_lo + F.max(pos - lo) * (v_hi - v_lo)).alias(name))
     return x.filter(wanted).groupBy(*groups).agg(*aggs)

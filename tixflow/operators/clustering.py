@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
 from tixflow.functions.ordered import exact_percentiles, grouped_exact_percentiles
+from tixflow.operators.isolation import score_anomalies
 from tixflow.session import cut_lineage
 
 IQR_FEATURES = ["duracao_horas", "horas_ate_resolucao", "prioridade_num", "score_risco_operacional", "hora_abertura"]
@@ -193,17 +194,11 @@ def pca_projection(silver: DataFrame) -> DataFrame:
 
 
 def multivariate_anomaly_flag(silver: DataFrame, share: float = 0.95) -> DataFrame:
-    """Robust z-score anomaly score over the encoded cause features, cut at its exact p95, united
-    with the tail anomalies of duration and hours to resolution."""
+    """Isolation-forest score over the encoded cause features, cut at its exact p95, united with the tail
+    anomalies of duration and hours to resolution."""
     causes = cause_columns(silver)
-    enc = cut_lineage(encode_causes(causes, causes))
-    arr = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in ENCODED_COLUMNS])
-    long = enc.select(F.explode(arr).alias("_kv")).select("_kv.k", "_kv.v")
-    q = grouped_exact_percentiles(long, "k", "v", [0.25, 0.5, 0.75], ["q1", "med", "q3"])
-    stats = {r["k"]: (r["med"], r["q3"] - r["q1"]) for r in q.collect() if r["q3"] is not None}  # 3 numbers per feature
-    terms = [((F.col(c) - med) / iqr) ** 2 for c, (med, iqr) in stats.items() if iqr and iqr > 0]
-    score = reduce(lambda a, b: a + b, terms) if terms else F.lit(0.0)
-    scored = cut_lineage(enc.withColumn("score_anomalia", F.coalesce(score, F.lit(0.0))))
+    enc = cut_lineage(encode_causes(causes, causes).select("numero", *ENCODED_COLUMNS))
+    scored = cut_lineage(score_anomalies(enc, ENCODED_COLUMNS, "numero").select("numero", "score_anomalia"))
     cut = exact_percentiles(scored, "score_anomalia", [share]).select("p0").scalar()
     tails = tail_anomaly_split(silver).select("numero", F.col("anomalo").alias("anomalo_cauda"))
     x = scored.join(tails, "numero").withColumn("anomalo_multivariado", F.col("score_anomalia") > cut)

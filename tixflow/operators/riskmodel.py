@@ -271,27 +271,25 @@ def split_protocols(scope: DataFrame, everyone: DataFrame) -> DataFrame:
         rows, "protocolo string, populacao string, n_teste double, roc_auc double, average_precision double, base_rate double")
 
 
+#: Attributes known when a ticket is opened whose values are compared.
+OPENING_ATTRIBUTES = ["categoria", "dia_semana_num", "grupo_designado", "turno_abertura"]
+
+
 def factor_evidence(frame: DataFrame) -> DataFrame:
-    """Observed violation rate and count per opening-time condition inside each priority."""
-    conds = [
-        ("Categoria e triagem", "categoria preenchida", F.col("cat_ausente") == 0),
-        ("Categoria e triagem", "categoria ausente", F.col("cat_ausente") == 1),
-        ("Vinculo a incidente-pai", "com incidente-pai", F.col("possui_pai") == 1),
-        ("Vinculo a incidente-pai", "sem incidente-pai", F.col("possui_pai") == 0),
-        ("Momento do dia", "fora do horario comercial", F.col("fora_horario_comercial") == 1),
-        ("Momento do dia", "horario comercial", F.col("fora_horario_comercial") == 0),
-    ]
-    arr = F.array(*[F.struct(F.lit(f).alias("fator"), F.lit(c).alias("condicao"), e.alias("tem")) for f, c, e in conds])
-    long = frame.select("prioridade_num", "y", F.explode(arr).alias("_c")).filter("_c.tem")
-    return long.groupBy("prioridade_num", "_c.fator", "_c.condicao").agg(
-        F.avg("y").alias("taxa"), F.count(F.lit(1)).alias("n")).select("prioridade_num", "fator", "condicao", "taxa", "n")
+    """How often tickets with each value of an opening attribute exceed their time, against all others of the same priority."""
+    values = F.array(*[F.struct(F.lit(c).alias("atributo"), F.col(c).cast("string").alias("valor")) for c in OPENING_ATTRIBUTES])
+    counts = (frame.select("prioridade_num", "y", F.inline(values)).groupBy("prioridade_num", "atributo", "valor")
+              .agg(F.count("*").alias("n"), F.sum("y").alias("excedidos")))
+    totals = frame.groupBy("prioridade_num").agg(F.count("*").alias("n_todos"), F.sum("y").alias("excedidos_todos"))
+    others = F.try_divide(F.col("excedidos_todos") - F.col("excedidos"), F.col("n_todos") - F.col("n"))
+    return counts.join(totals, "prioridade_num").select("prioridade_num", "atributo", "valor", "n", (F.col("excedidos") / F.col("n")).alias("taxa"),
+                                                        others.alias("taxa_demais"))
 
 
 def reason_accumulation(frame: DataFrame) -> DataFrame:
-    """Violation rate by number of accumulated reasons (triage done, child ticket, high team rate)."""
-    n_mot = ((F.col("cat_ausente") == 0).cast("int") + (F.col("possui_pai") == 1).cast("int")
-             + F.col("flag_taxa").cast("int"))
-    g = frame.groupBy("prioridade_num", n_mot.alias("n_motivos")).agg(
+    """Violation rate by the number of candidate reasons (``reason_flags``) that a ticket has at once."""
+    reasons = reduce(lambda a, b: a + b, (flag.cast("int") for flag in reason_flags(frame).values()))
+    g = frame.groupBy("prioridade_num", reasons.alias("n_motivos")).agg(
         F.count(F.lit(1)).alias("n_incidentes"), F.avg("y").alias("taxa_violacao"))
     base = frame.groupBy("prioridade_num").agg(F.avg("y").alias("_base"))
     return g.join(base, "prioridade_num").select(

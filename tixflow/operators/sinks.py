@@ -81,18 +81,37 @@ def merge_by_key(target: DataFrame | None, source: DataFrame, keys: list[str]) -
     return kept.unionByName(source, allowMissingColumns=True)
 
 
-def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Upsert ``source`` into the versioned table at ``path`` and return the new version as read back."""
-    assert_unique_keys(source, keys)
-    target = read_current(spark, path)
-    merged = merge_by_key(target, source, keys)
+def store_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the versioned table at ``path`` and return it as read back."""
     versions = _list_versions(spark, path)
     new_version = max(versions[-1] + 1 if versions else 0, int(time.time() * 1000))
     out = os.path.join(path, f"_v={new_version}")
-    merged.write.mode("errorifexists").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
+def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Upsert ``source`` into the versioned table at ``path`` and return the new version as read back."""
+    assert_unique_keys(source, keys)
+    return store_version(spark, merge_by_key(read_current(spark, path), source, keys), path)
+
+
+def table_changes(before: DataFrame, after: DataFrame, keys: list[str], ignored: tuple[str, ...] = ()) -> DataFrame:
+    """One row that compares two stored states of a table by key; nulls equal nulls.
+
+    ``linhas`` rows after, of them ``novas`` with a new key, ``alteradas`` with another value outside ``ignored`` and
+    ``iguais`` without, and ``removidas`` rows whose key is gone. Only keys and a hash per row are shuffled.
+    """
+    rest = sorted(set(after.columns) - set(keys) - set(ignored))
+    # a hash skips nulls, so each value goes with a flag
+    content = F.xxhash64(F.lit(0), *(x for c in rest for x in (F.col(c).isNull(), F.col(c))))
+    rows = before.select(*keys, content.alias("was"), F.lit(None).cast("long").alias("is")).union(
+        after.select(*keys, F.lit(None).cast("long"), content))
+    pairs = rows.groupBy(*keys).agg(F.max("was").alias("was"), F.max("is").alias("is"))
+    return pairs.agg(F.count("is").alias("linhas"), F.count_if(F.col("was").isNull()).alias("novas"), F.count_if(F.col("was") != F.col("is")).alias("alteradas"),
+                     F.count_if(F.col("was") == F.col("is")).alias("iguais"), F.count_if(F.col("is").isNull()).alias("removidas"))
+
+
 def verify_written(written: DataFrame, expected_rows: int, expected_columns: list[str]) -> dict:
     """Read-back check of a written table: row count and column list."""
     rows = written.count()

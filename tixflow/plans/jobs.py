@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,20 +49,55 @@ def load_notebook_silver(spark: SparkSession, raw: DataFrame, out_path: str) ->
 
 
 def load_warehouse(spark: SparkSession, raw: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Silver -> six dimensions (written first) -> fact; every table upserted by its key.
+    """Silver tickets, stored once, -> six dimensions -> fact, which is returned as read back."""
+    silver = sinks.store_version(spark, silver_ops.silver_full(raw), os.path.join(warehouse_dir, "silver"))
+    return upsert_star(spark, silver, warehouse_dir)["fct_incidentes"]
 
-    Returns the fact as read back. Fails when a fact key has no row in its dimension.
+
+def upsert_star(spark: SparkSession, silver: DataFrame, warehouse_dir: str) -> dict[str, DataFrame]:
+    """Upsert the dimensions and then the fact by their keys, and return the stored tables by name.
+
+    Fails when a fact key has no row in its dimension.
     """
-    silver = silver_ops.silver_full(raw)
-    dims = {}
+    stored = {}
     for name, build, keys, _ in warehouse.DIMENSIONS:
-        dims[name] = sinks.upsert_table(spark, build(silver), os.path.join(warehouse_dir, name), keys)
-    fact = sinks.upsert_table(spark, warehouse.fct_incidentes(silver), os.path.join(warehouse_dir, "fct_incidentes"),
-                              ["incident_sk"])
-    orphans = warehouse.orphan_counts(fact, dims).filter(F.col("valor") > 0).collect()  # at most six rows
+        stored[name] = sinks.upsert_table(spark, build(silver), os.path.join(warehouse_dir, name), keys)
+    fact = sinks.upsert_table(spark, warehouse.fct_incidentes(silver), os.path.join(warehouse_dir, "fct_incidentes"), ["incident_sk"])
+    orphans = warehouse.orphan_counts(fact, stored).filter(F.col("valor") > 0).collect()  # at most six rows
     if orphans:
         raise AssertionError(f"fact keys without dimension rows: {[(r.checagem, r.valor) for r in orphans]}")
-    return fact
+    return {**stored, "fct_incidentes": fact}
+
+
+def refresh(spark: SparkSession, raw: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The daily run: replace silver, upsert the star schema, replace the daily mart, and check the stored keys.
+
+    Every state stays readable as a version of its own. Returns the stored tables by name; a repeated run on the same
+    extracts stores the same rows again.
+    """
+    silver = sinks.store_version(spark, silver_ops.silver_full(raw), os.path.join(folder, "silver"))
+    stored = upsert_star(spark, silver, folder)
+    stored["silver"] = silver.select(*silver_ops.SILVER_COLUMNS)
+    stored["daily_ticket_mart"] = sinks.store_version(spark, marts.daily_ticket_mart(silver), os.path.join(folder, "daily_ticket_mart"))
+    for name, keys, *_ in REFRESHED:
+        sinks.assert_unique_keys(stored[name], keys, name)
+    return stored
+
+
+#: Tables of the daily run: name, key, name in reports, columns that reports do not compare.
+REFRESHED = [
+    ("silver", ["numero"], "silver_tickets", ()),
+    ("fct_incidentes", ["incident_sk"], "warehouse_star_load", ()),
+    *((name, keys, name, ("entrou_kpi",) if name == "dim_status" else ()) for name, _, keys, _ in warehouse.DIMENSIONS),
+    ("daily_ticket_mart", ["data_abertura"], "daily_ticket_mart", ("media_horas_resolucao",)),
+]
+
+
+def refresh_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """What a daily run added, changed, kept and removed, one row per table."""
+    parts = [sinks.table_changes(before[name], after[name], keys, ignored).select(F.lit(label).alias("tabela"), "*")
+             for name, keys, label, ignored in REFRESHED]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def incident_fact_upsert(spark: SparkSession, raw: DataFrame, table_path: str,

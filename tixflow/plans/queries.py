@@ -1401,15 +1401,19 @@ FROM l GROUP BY 1, 2""")
 
 
 def factor_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed violation rate per opening-time condition inside each priority of the model scope."""
+    """Observed rate of exceeded time per value of each opening attribute, against the other tickets of the priority."""
     return rm_ops.factor_evidence(risk_context(spark, data_dir).frame)
 
 
 FACTOR_EVIDENCE_SQL = with_silver(POPULATION_CTES + """,
-c AS (SELECT prioridade_num, y, 'Categoria e triagem' AS fator, CASE WHEN categoria IS NULL THEN 'categoria ausente' ELSE 'categoria preenchida' END AS condicao FROM pop
-      UNION ALL SELECT prioridade_num, y, 'Vinculo a incidente-pai', CASE WHEN possui_pai THEN 'com incidente-pai' ELSE 'sem incidente-pai' END FROM pop
-      UNION ALL SELECT prioridade_num, y, 'Momento do dia', CASE WHEN hour(aberto) NOT BETWEEN 8 AND 18 THEN 'fora do horario comercial' ELSE 'horario comercial' END FROM pop)
-SELECT prioridade_num, fator, condicao, avg(y) AS taxa, count(*) AS n FROM c GROUP BY 1, 2, 3""")
+v AS (
+  UNPIVOT (SELECT numero, prioridade_num, y, categoria_f AS categoria, CAST(dayofweek(aberto) AS VARCHAR) AS dia_semana_num, grupo_designado,
+             ['Madrugada', 'Manha', 'Tarde', 'Noite'][hour(aberto) // 6 + 1] AS turno_abertura FROM pop)
+  ON categoria, dia_semana_num, grupo_designado, turno_abertura INTO NAME atributo VALUE valor
+)
+SELECT prioridade_num, atributo, valor, count(*) AS n, avg(y) AS taxa,
+  (SELECT avg(y) FROM v o WHERE o.prioridade_num = v.prioridade_num AND o.atributo = v.atributo AND o.valor <> v.valor) AS taxa_demais
+FROM v GROUP BY 1, 2, 3""")
 
 
 def reason_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
