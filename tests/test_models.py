@@ -8,33 +8,37 @@ from tixflow.operators import evaluation as eval_ops
 from tixflow.operators import risk as risk_ops
 from tixflow.operators import riskmodel as rm_ops
 from tixflow.operators import series as series_ops
+from tixflow.operators import trend
 from tixflow.plans import queries as Q
 
 
-def test_closed_form_trend_weekday_matches_least_squares(spark, sf_dir):
-    tot = Q.total_series(spark, sf_dir)
-    regime = series_ops.regime_start(tot)
-    fc = bt_ops.forecast_from_fit(bt_ops.trend_weekday_fit(tot, regime)).filter("h = 3")
-    pdf = tot.orderBy("ds").toPandas()
-    start = regime.first().inicio_regime or pdf.ds.min()
-    hist_all = pdf[pdf.ds >= start].reset_index(drop=True)
-    rows = {r.origem: r for r in fc.collect()}
-    for k in (40, 120, len(hist_all) - 1):
-        hist = hist_all.iloc[: k + 1]
-        t = np.array([(d - start).days for d in hist.ds], dtype=float)
-        y = hist.y.to_numpy(dtype=float)
-        b, a = np.polyfit(t, y, 1)
-        resid = y - a - b * t
-        dow = np.array([d.weekday() for d in hist.ds])
-        s = {d: resid[dow == d].mean() for d in range(7)}
-        r2 = resid - np.array([s[d] for d in dow])
-        sigma = r2.std(ddof=1)
-        target = hist.ds.iloc[-1] + np.timedelta64(3, "D")
-        target = target.date() if hasattr(target, "date") else target
-        raw = a + b * (t[-1] + 3) + s[target.weekday()]
-        got = rows[hist.ds.iloc[-1]]
-        assert abs(got.yhat - max(raw, 0)) < 1e-6
-        assert abs(got.hi - max(raw + 1.2815515655 * sigma, 0)) < 1e-6
+def test_trend_follows_a_bend_and_never_looks_ahead():
+    # made-up series: level, then a steep rise, with a weekly pattern
+    days = np.arange(240)
+    y = 50 + np.maximum(days - 120, 0) * 1.5 + 8 * (days % 7 == 2)
+    used = np.ones(240, dtype=bool)
+    found, deviation = trend.rolling_forecasts(y, used, days % 7)
+    ahead = y[-1] + 1.5 * np.arange(1, 8)
+    pattern = 8 * ((239 + np.arange(1, 8)) % 7 == 2) - 8 * (239 % 7 == 2)
+    assert np.abs(found[-1] - ahead - pattern).max() < 3
+    slope, level = np.polyfit(days, y, 1)
+    assert np.abs(level + slope * (239 + np.arange(1, 8)) - ahead).min() > 20  # one straight line misses it
+    changed = y.copy()
+    changed[150:] = 0
+    again, _ = trend.rolling_forecasts(changed, used, days % 7)
+    assert np.array_equal(again[:150], found[:150]) and (deviation >= 0).all()
+    used[60:63] = False
+    changed = np.where(used, y, 9000)
+    assert np.abs(trend.rolling_forecasts(changed, used, days % 7)[0][-1] - found[-1]).max() < 1
+
+
+def test_model_is_reported_on_the_rows_of_the_baselines(spark, sf_dir):
+    total = Q.total_series(spark, sf_dir)
+    regime = series_ops.regime_start(total)
+    model, naive = bt_ops.model_backtest(total, regime), bt_ops.baseline_backtest(total, regime).filter("modelo = 'naive'")
+    keys = ["origem", "h", "ds", "y", "mase_den"]
+    assert model.select(keys).exceptAll(naive.select(keys)).isEmpty() and model.count() == naive.count() > 0
+    assert model.filter("lo > yhat or yhat > hi or lo < 0").isEmpty()
 
 
 def test_isotonic_calibration_is_monotone_and_bounded(spark, sf_dir):

@@ -4,10 +4,8 @@ Every origin T of a series is one row of the series itself: the baselines are fr
 T, the actuals are ``lead`` values and the seven horizons come from exploding a fixed 7-element array.
 No history is copied per origin, so the cost is O(series x days x 7) whatever the ticket volume.
 
-The trend-plus-weekday model is fitted in closed form at every origin from running sums (count, sum
-of t, y, t², y², t·y, overall and per weekday) over the expanding history that starts at the regime
-start: slope ``b`` by least squares, weekday effect = weekday mean of the detrended values, interval
-from the sample deviation of the residuals.
+The trend-plus-weekday model (``trend.py``) is fitted at every origin over the expanding history that starts
+at the regime start, and is measured on the same rows as the baselines.
 """
 
 from __future__ import annotations
@@ -15,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HORIZON = 7
+from tixflow.operators.trend import HORIZON, trend_forecasts
+
 Z80 = 1.2815515655  # two-sided 80 % normal quantile
 BASELINE_MODELS = ["naive", "sazonal7", "ma7", "ma28", "mediana_dow", "ensemble"]
 MODEL_NAME = "modelo"
@@ -81,77 +80,15 @@ def baseline_backtest(series: DataFrame, regime: DataFrame) -> DataFrame:
                     (F.col("_p.yhat") - F.col("y")).alias("erro"), "mase_den")
 
 
-def trend_weekday_fit(series: DataFrame, regime: DataFrame, min_rows: int = 30,
-                      excluded_days: DataFrame | None = None) -> DataFrame:
-    """Closed-form fit of trend + weekday effect at every origin of every series.
-
-    Returns (serie, ds as origin, n, b, t_origin, per-weekday arrays, sigma) for origins with at least
-    ``min_rows`` history rows. ``excluded_days`` (serie, ds) are left out of the fit (one-off events).
-    """
-    starts = first_origins(series, regime).select(
-        "serie", F.coalesce("inicio_regime", "inicio_serie").alias("_start"))
-    s = series.join(starts, "serie").filter(F.col("ds") >= F.col("_start"))
-    s = s.withColumn("t", F.datediff("ds", "_start").cast("double")).withColumn("y", F.col("y").cast("double"))
-    use = F.lit(True)
-    if excluded_days is not None:
-        s = s.join(excluded_days.select("serie", "ds").withColumn("_ex", F.lit(True)), ["serie", "ds"], "left")
-        use = F.col("_ex").isNull()
-    s = s.withColumn("_use", use)
-    run = _w().rowsBetween(Window.unboundedPreceding, 0)
-
-    def rsum(expr: Column, dow: int | None = None) -> Column:
-        cond = F.col("_use") if dow is None else (F.col("_use") & (F.col("dow") == dow))
-        return F.sum(F.when(cond, expr).otherwise(F.lit(0.0))).over(run)
-
-    cols = {
-        "n": rsum(F.lit(1.0)), "st": rsum(F.col("t")), "sy": rsum(F.col("y")),
-        "stt": rsum(F.col("t") * F.col("t")), "sty": rsum(F.col("t") * F.col("y")),
-    }
-    for d in range(7):
-        cols[f"n_{d}"] = rsum(F.lit(1.0), d)
-        cols[f"sy_{d}"] = rsum(F.col("y"), d)
-        cols[f"st_{d}"] = rsum(F.col("t"), d)
-        cols[f"syy_{d}"] = rsum(F.col("y") * F.col("y"), d)
-        cols[f"stt_{d}"] = rsum(F.col("t") * F.col("t"), d)
-        cols[f"sty_{d}"] = rsum(F.col("t") * F.col("y"), d)
-    s = s.withColumns(cols)
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    s = s.withColumn("b", F.when(den != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den)
-                     .otherwise(F.lit(0.0)))
-    ss = None
-    for d in range(7):
-        nd = F.col(f"n_{d}")
-        syy = F.col(f"syy_{d}") - F.col(f"sy_{d}") * F.col(f"sy_{d}") / nd
-        syt = F.col(f"sty_{d}") - F.col(f"sy_{d}") * F.col(f"st_{d}") / nd
-        stt = F.col(f"stt_{d}") - F.col(f"st_{d}") * F.col(f"st_{d}") / nd
-        term = F.when(nd > 0, syy - 2 * F.col("b") * syt + F.col("b") * F.col("b") * stt).otherwise(F.lit(0.0))
-        ss = term if ss is None else ss + term
-    s = s.withColumn("sigma", F.when(F.col("n") > 1, F.sqrt(F.greatest(ss, F.lit(0.0)) / (F.col("n") - 1))))
-    s = s.withColumn("ybar_dow", F.array(*[F.when(F.col(f"n_{d}") > 0, F.col(f"sy_{d}") / F.col(f"n_{d}")) for d in range(7)]))
-    s = s.withColumn("tbar_dow", F.array(*[F.when(F.col(f"n_{d}") > 0, F.col(f"st_{d}") / F.col(f"n_{d}")) for d in range(7)]))
-    return s.filter(F.col("n") >= min_rows).select("serie", "ds", "n", "b", "t", "sigma", "ybar_dow", "tbar_dow")
-
-
-def forecast_from_fit(fit: DataFrame, z: float = Z80) -> DataFrame:
-    """Seven forecast rows per fitted origin: yhat = weekday mean + b·(t - weekday mean t), clipped at 0."""
-    x = fit.select("serie", F.col("ds").alias("origem"), "b", "t", "sigma", "ybar_dow", "tbar_dow",
-                   F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("h"))
-    x = x.withColumn("ds", F.date_add("origem", F.col("h")))
-    d = F.weekday("ds")
-    raw = F.get(F.col("ybar_dow"), d) + F.col("b") * (F.col("t") + F.col("h") - F.get(F.col("tbar_dow"), d))
-    x = x.withColumn("yhat_bruto", raw)
-    half = F.lit(z) * F.coalesce(F.col("sigma"), F.lit(0.0))
-    return x.select("serie", "origem", "h", "ds",
-                    F.greatest(F.col("yhat_bruto"), F.lit(0.0)).alias("yhat"),
-                    F.greatest(F.col("yhat_bruto") - half, F.lit(0.0)).alias("lo"),
-                    F.greatest(F.col("yhat_bruto") + half, F.lit(0.0)).alias("hi"),
-                    (F.col("yhat_bruto") < 0).alias("negativo_bruto"))
+def model_forecasts(series: DataFrame, regime: DataFrame, excluded_days: DataFrame | None = None, min_rows: int = 30) -> DataFrame:
+    """Forecasts of the trend + weekday model from every day of every series, fitted from its regime start."""
+    starts = first_origins(series, regime).select("serie", F.coalesce("inicio_regime", "inicio_serie").alias("inicio"))
+    return trend_forecasts(series, starts, min_rows, Z80, excluded_days)
 
 
 def model_backtest(series: DataFrame, regime: DataFrame, excluded_days: DataFrame | None = None) -> DataFrame:
     """Backtest rows of the trend + weekday model at the same origins as the baselines."""
-    fit = trend_weekday_fit(series, regime, excluded_days=excluded_days)
-    fc = forecast_from_fit(fit)
+    fc = model_forecasts(series, regime, excluded_days)
     orig = first_origins(series, regime)
     fc = fc.join(orig, "serie").filter((F.col("origem") >= F.col("primeira_origem")) &
                                        (F.col("origem") <= F.col("ultima_origem")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
-from tixflow.operators.backtest import HORIZON, forecast_from_fit, trend_weekday_fit
+from tixflow.operators.backtest import HORIZON, model_forecasts
 from tixflow.operators.series import TOTAL
 
 
@@ -28,10 +28,7 @@ def production_forecast(series: DataFrame, regime: DataFrame, serie: str = TOTAL
                         excluded_days: DataFrame | None = None) -> DataFrame:
     """Trend + weekday forecast D+1..D+7 from the last day with data of one series."""
     s = series.filter(F.col("serie") == serie)
-    fit = trend_weekday_fit(s, regime, excluded_days=excluded_days)
-    last = fit.agg(F.max("ds").alias("_last"))
-    fit = fit.join(last, fit["ds"] == last["_last"], "left_semi")
-    fc = forecast_from_fit(fit)
+    fc = model_forecasts(s, regime, excluded_days).join(s.agg(F.max("ds").alias("origem")), "origem")
     return fc.select("serie", "origem", "h", "ds", F.concat(F.lit("D+"), F.col("h").cast("string")).alias("horizonte"),
                      "yhat", "lo", "hi", "negativo_bruto")
 

@@ -232,9 +232,8 @@ def team_forecasts(spark: SparkSession, silver: DataFrame) -> DataFrame:
     regime = cut_lineage(series_ops.regime_start(series))
     tiers = viability.select(F.col("grupo_designado").alias("serie"), "tier")
 
-    daily_fit = bt_ops.trend_weekday_fit(teams, regime, excluded_days=storms)
-    last = teams.groupBy("serie").agg(F.max("ds").alias("_last"))
-    daily_fc = bt_ops.forecast_from_fit(daily_fit.join(last, (daily_fit["serie"] == last["serie"]) & (daily_fit["ds"] == last["_last"]), "left_semi"))
+    last = teams.groupBy("serie").agg(F.max("ds").alias("origem"))
+    daily_fc = bt_ops.model_forecasts(teams, regime, storms).join(last, ["serie", "origem"])
 
     ab = teams.join(tiers.filter(F.col("tier").isin("A", "B")), "serie", "left_semi")
     verdict = bt_ops.forecast_verdict(bt_ops.baseline_backtest(ab, regime), bt_ops.model_backtest(ab, regime, storms))
