@@ -1,10 +1,17 @@
 """Fitted and closed-form models against brute force, and their laws."""
 
+from itertools import permutations
+
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tixflow.operators import backtest as bt_ops
 from tixflow.operators import evaluation as eval_ops
+from tixflow.operators import explain
 from tixflow.operators import risk as risk_ops
 from tixflow.operators import riskmodel as rm_ops
 from tixflow.operators import series as series_ops
@@ -79,15 +86,39 @@ def test_isotonic_matches_pool_adjacent_violators(spark):
         assert abs(got[f"t{i}"] - np.interp(v, px, py)) < 1e-9
 
 
-def test_attributions_add_up_to_log_odds(spark, sf_dir):
-    ctx = Q.RiskContext(spark, sf_dir)
-    model, contrib, base = ctx.attribution()
-    sums = contrib.groupBy("numero").agg(F.sum("contribuicao").alias("c"))
-    from pyspark.ml.functions import vector_to_array
-    raw = model.transform(ctx.frame).select("numero", vector_to_array("_rl")[1].alias("logit"))
-    diff = sums.join(raw, "numero").select(F.max(F.abs(F.col("c") + F.lit(base) - F.col("logit")))).first()[0]
-    assert diff < 1e-6
-    assert contrib.select("feature").distinct().count() == len(rm_ops.FEATURES)
+def test_contributions_add_up_to_the_score_that_is_used(spark, small_dir):
+    ctx = Q.risk_context(spark, small_dir)
+    contrib, base = rm_ops.attributions(ctx.model, ctx.frame)
+    sums = contrib.groupBy("numero").agg(F.sum("contribuicao").alias("c"), F.countDistinct("feature").alias("n"))
+    found = sums.join(ctx.scored, "numero").select("c", "n", "margem", "s").toPandas()
+    assert len(found) == ctx.frame.count() and (found.n == len(rm_ops.FEATURES)).all()
+    assert np.allclose(found.c + base, found.margem) and np.allclose(np.log(found.s / (1 - found.s)), found.margem)
+
+
+def test_contributions_match_shapley_values_by_definition(spark):
+    # made-up rows whose label depends on two numbers and a category together
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=(3000, 2)), rng.integers(0, 4, 3000)])
+    y = ((x[:, 0] > 0) & (x[:, 2] % 2 == 1) | (x[:, 1] > 1)).astype(float)
+    rows = spark.createDataFrame([(str(i), *map(float, r), str(int(r[2])), v) for i, (r, v) in enumerate(zip(x, y.tolist()))],
+                                 "numero string, a double, b double, c double, kind string, label double")
+    encoder = Pipeline(stages=[StringIndexer(inputCol="kind", outputCol="k"), VectorAssembler(inputCols=["a", "b", "k"], outputCol="_x")]).fit(rows)
+    data = encoder.transform(rows)
+    model = GBTClassifier(featuresCol="_x", maxIter=4, maxDepth=4, seed=1).fit(data)
+    leaves = explain.read_leaves(spark, [model])
+    some = model.transform(data.limit(40)).select(vector_to_array("_x").alias("x"), vector_to_array("rawPrediction")[1].alias("half")).toPandas()
+    points = np.array(some.x.tolist())
+
+    def value(known: tuple, row: np.ndarray) -> float:
+        return sum(leaf.value * np.prod([leaf.passed(row[None])[0] >> bit & 1 if f in known else leaf.chances[bit] for bit, f in enumerate(leaf.features)])
+                   for leaf in leaves)
+
+    found = explain.shapley_values(leaves, points)
+    assert np.allclose(found.sum(axis=1) + explain.base_value(leaves), 2 * some.half)
+    for row, contributions in zip(points, found):
+        orders = list(permutations(range(3)))
+        expected = [np.mean([value(o[:o.index(f) + 1], row) - value(o[:o.index(f)], row) for o in orders]) for f in range(3)]
+        assert np.allclose(contributions, expected)
 
 
 def test_causal_features_ignore_later_tickets(spark, sf_dir):

@@ -1,26 +1,25 @@
 """SLA-risk classifier, its additive attributions and the tables built on them.
 
-* Classifier: Spark ML gradient-boosted trees, one fit per seed, probabilities averaged; categorical
+* Classifier: Spark ML gradient-boosted trees, one fit per seed, log-odds averaged; categorical
   columns are indexed with a vocabulary fixed on training rows (unseen levels share one index).
-* Attributions: a logistic regression on the same opening-time features. Its log-odds decompose
-  exactly: contribution of a feature = coef·(x - training mean) for numeric inputs and
-  coef[level] - Σ coef[l]·share[l] for categorical ones, so contributions + baseline = log-odds.
-  Model parameters (one number per input column or level) are the only values taken to the driver.
+* Attributions: exact Shapley values of the same trees (``explain.py``), so contributions + base = log-odds.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tixflow.functions import rules as R
 from tixflow.functions.ordered import grouped_exact_percentiles
+from tixflow.operators.explain import base_value, explain, read_leaves
 
 CATEGORICAL = ["categoria", "subcategoria", "turno_abertura", "grupo_designado"]
 NUMERIC = ["prioridade_num", "possui_pai", "cat_ausente", "hora_abertura", "hora_sin", "hora_cos",
@@ -42,83 +41,49 @@ def model_frame(causal: DataFrame, silver: DataFrame) -> DataFrame:
     return x.withColumn("label", F.col("y").cast("double"))
 
 
-def _indexers() -> list:
-    return [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+@dataclass
+class RiskModel:
+    """Boosted trees of several seeds over one encoding of the opening-time features."""
 
+    encoder: PipelineModel
+    trees: list[GBTClassificationModel]
 
-def fit_gbt_ensemble(train: DataFrame, valid: DataFrame, seeds=SEEDS, max_iter: int = 60) -> list:
+
+def fit_risk_model(train: DataFrame, valid: DataFrame, seeds=SEEDS, max_iter: int = 60) -> RiskModel:
     """One boosted-tree model per seed; early stopping on the validation rows.
 
     The category vocabularies are fitted on training rows only; levels first seen later share the
     'unseen' index.
     """
-    indexers = Pipeline(stages=_indexers()).fit(train)
-    data = indexers.transform(train.withColumn("_is_val", F.lit(False)).unionByName(valid.withColumn("_is_val", F.lit(True))))
-    vocab = max(len(ix.labels) for ix in indexers.stages) + 1
-    models = []
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_idx" for c in CATEGORICAL], outputCol="_x", handleInvalid="keep")
+    encoder = Pipeline(stages=[*indexers, assembler]).fit(train)
+    data = encoder.transform(train.withColumn("_is_val", F.lit(False)).unionByName(valid.withColumn("_is_val", F.lit(True))))
+    vocab = max(len(stage.labels) for stage in encoder.stages[:-1]) + 1
+    trees = []
     for seed in seeds:
         gbt = GBTClassifier(featuresCol="_x", labelCol="label", maxDepth=6, stepSize=0.1, subsamplingRate=0.7,
                             minInstancesPerNode=20, maxIter=max_iter, maxBins=max(32, vocab + 1), seed=seed,
                             validationIndicatorCol="_is_val", predictionCol=f"_y{seed}")
-        gbt = gbt.setProbabilityCol(f"_p{seed}").setRawPredictionCol(f"_r{seed}")
-        asm = VectorAssembler(inputCols=NUMERIC + [f"{c}_idx" for c in CATEGORICAL], outputCol="_x", handleInvalid="keep")
-        fitted = Pipeline(stages=[asm, gbt]).fit(data)
-        models.append(PipelineModel(stages=[indexers, fitted]))
-    return models
-
-
-def score_ensemble(models: list, df: DataFrame) -> DataFrame:
-    """Average of the seed models' positive-class probabilities as ``s``."""
-    probs = []
-    for m in models:
-        seed = m.stages[-1].stages[-1].getSeed()
-        p = m.transform(df).select("numero", vector_to_array(f"_p{seed}")[1].alias("_p"))
-        probs.append(p)
-    allp = reduce(lambda a, b: a.unionByName(b), probs)
-    return df.join(allp.groupBy("numero").agg(F.avg("_p").alias("s")), "numero")
-
-
-def fit_attribution_model(train: DataFrame, reg: float = 0.01):
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
-                        dropLast=False, handleInvalid="keep")
-    asm = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="_xl", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="_xl", labelCol="label", regParam=reg, elasticNetParam=0.0, standardization=True,
-                            probabilityCol="_pl", rawPredictionCol="_rl", predictionCol="_yl", maxIter=200)
-    return Pipeline(stages=[*_indexers(), enc, asm, lr]).fit(train)
-
-
-def attributions(model, df: DataFrame, train: DataFrame) -> DataFrame:
-    """Long table (numero, feature, valor, contribuicao) plus a 'base' row: Σ rows = log-odds."""
-    lr = model.stages[-1]
-    coefs = list(lr.coefficients.toArray())
-    ohe = model.stages[len(CATEGORICAL)]
-    sizes = [int(cs) + 1 for cs in ohe.categorySizes]  # dropLast off, one extra slot kept for invalid input
-    if len(NUMERIC) + sum(sizes) != len(coefs):
-        raise ValueError(f"unexpected model layout: {len(coefs)} coefficients for {len(NUMERIC)} + {sizes}")
-    means = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in NUMERIC]).first()
-    x = model.transform(df)
-    parts = []
-    pos = 0
-    baseline = lr.intercept
-    for c in NUMERIC:
-        b, m = coefs[pos], means[c] or 0.0
-        parts.append(F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("valor"),
-                              (F.lit(b) * (F.col(c).cast("double") - F.lit(m))).alias("contribuicao")))
-        baseline += b * m
-        pos += 1
-    train_idx = model.transform(train)
-    for c, size in zip(CATEGORICAL, sizes):
-        level_coefs = coefs[pos:pos + size]
-        shares = {r[0]: r[1] for r in train_idx.groupBy(f"{c}_idx").count().collect()}  # one count per level
-        n = sum(shares.values())
-        expected = sum(level_coefs[int(k)] * v / n for k, v in shares.items())
-        arr = F.array(*[F.lit(float(v)) for v in level_coefs])
-        parts.append(F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("valor"),
-                              (F.get(arr, F.col(f"{c}_idx").cast("int")) - F.lit(expected)).alias("contribuicao")))
-        baseline += expected
-        pos += size
-    long = x.select("numero", F.explode(F.array(*parts)).alias("_c")).select("numero", "_c.feature", "_c.valor", "_c.contribuicao")
-    return long, baseline
+        trees.append(gbt.setProbabilityCol(f"_p{seed}").setRawPredictionCol(f"_r{seed}").fit(data))
+    return RiskModel(encoder, trees)
+
+
+def score_risk(model: RiskModel, df: DataFrame) -> DataFrame:
+    """``df`` with the mean log-odds of all seeds as ``margem`` and the probability ``s`` that follows from it."""
+    x = model.encoder.transform(df)
+    for trees in model.trees:
+        x = trees.transform(x)
+    # Spark's raw prediction of boosted trees is half the log-odds
+    margin = reduce(lambda a, b: a + b, (vector_to_array(t.getRawPredictionCol())[1] for t in model.trees)) * (2 / len(model.trees))
+    return x.select(*df.columns, margin.alias("margem")).withColumn("s", 1 / (1 + F.exp(-F.col("margem"))))
+
+
+def attributions(model: RiskModel, df: DataFrame) -> tuple[DataFrame, float]:
+    """Contribution of every feature to every ticket's log-odds, and the base: together they give ``margem``."""
+    leaves, names = read_leaves(df.sparkSession, model.trees), NUMERIC + CATEGORICAL
+    rows = model.encoder.transform(df).select("numero", vector_to_array("_x").alias("x"), F.array(*(F.col(c).cast("string") for c in names)).alias("valores"))
+    return explain(rows, leaves, names), base_value(leaves)
 
 
 def feature_importance(contrib: DataFrame) -> DataFrame:
@@ -208,11 +173,6 @@ def _auc_block(df: DataFrame) -> dict:
     return {r.metrica: r.valor for r in rows}
 
 
-def _fit_lr_scores(train: DataFrame, target: DataFrame) -> DataFrame:
-    model = fit_attribution_model(train)
-    return model.transform(target).withColumn("s", vector_to_array("_pl")[1])
-
-
 # Ends of the training, validation and test spans. Each test span holds a fifth of the tickets, the last one the newest.
 WINDOWS = [(0.40, 0.50, 0.70), (0.50, 0.60, 0.80), (0.60, 0.70, 0.90), (0.70, 0.80, 1.00)]
 
@@ -237,13 +197,13 @@ def _calibrated_f1(valid: DataFrame, test: DataFrame) -> float:
 
 
 def window_backtest(frame: DataFrame, windows=WINDOWS) -> DataFrame:
-    """Per window (train < a, validation [a, b), test [b, c) as shares of the time order): a refit and
-    its test metrics, then the mean and sample deviation across windows."""
+    """Per window (train < a, validation [a, b), test [b, c) as shares of the time order): boosted trees
+    refitted with one seed and their test metrics, then the mean and sample deviation across windows."""
     n = frame.count()
     rows = []
     for i, ends in enumerate(windows, start=1):
         train, valid, test = window_spans(frame, n, ends)
-        scored = _fit_lr_scores(train, valid.unionByName(test))
+        scored = score_risk(fit_risk_model(train, valid, SEEDS[:1]), valid.unionByName(test))
         _, valid, test = window_spans(scored, n, ends)
         m = _auc_block(test)
         rows.append((f"janela_{i}", float(train.count()), float(test.count()), m["roc_auc"], m["average_precision"], m["brier"],
@@ -265,7 +225,8 @@ def split_protocols(scope: DataFrame, everyone: DataFrame) -> DataFrame:
         rnd = F.pmod(F.xxhash64("numero"), F.lit(100)) < 80
         for proto, is_train in (("aleatorio", rnd), ("temporal", F.col("t") < cut)):
             train, test = pop.filter(is_train), pop.filter(~is_train)
-            m = _auc_block(_fit_lr_scores(train, test))
+            stop = F.pmod(F.xxhash64("numero", F.lit("stop")), F.lit(10)) == 0  # a tenth decides when to stop boosting
+            m = _auc_block(score_risk(fit_risk_model(train.filter(~stop), train.filter(stop), SEEDS[:1]), test))
             rows.append((proto, pop_name, float(test.count()), m["roc_auc"], m["average_precision"], m["base_rate"]))
     return scope.sparkSession.createDataFrame(
         rows, "protocolo string, populacao string, n_teste double, roc_auc double, average_precision double, base_rate double")

@@ -8,6 +8,7 @@ lazy DataFrame. Where the result can be stated in SQL, a DuckDB statement over t
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -1286,36 +1287,36 @@ class RiskContext:
         self.train = self.frame.filter("particao = 'treino'")
         self.valid = self.frame.filter("particao = 'validacao'")
         self.test = self.frame.filter("particao = 'teste'")
-        self.concepts = read_table(spark, data_dir, "conceitos_feature")
-        self._lr = None
+        self.data_dir = data_dir
 
-    def attribution(self):
-        if self._lr is None:
-            model = rm_ops.fit_attribution_model(self.train)
-            contrib, base = rm_ops.attributions(model, self.frame, self.train)
-            self._lr = (model, contrib, base)
-        return self._lr
+    @property
+    def concepts(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "conceitos_feature")
 
-    def lr_scored(self) -> DataFrame:
-        model, _, _ = self.attribution()
-        from pyspark.ml.functions import vector_to_array
-        return model.transform(self.frame).withColumn("s", vector_to_array("_pl")[1])
+    @cached_property
+    def model(self) -> rm_ops.RiskModel:
+        return rm_ops.fit_risk_model(self.train, self.valid)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return cut_lineage(rm_ops.score_risk(self.model, self.frame))
+
+    @cached_property
+    def contributions(self) -> DataFrame:
+        return cut_lineage(rm_ops.attributions(self.model, self.frame)[0])
 
 
 def sla_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole risk job: seed-averaged boosted trees, isotonic calibration, F1 thresholds, metrics per
-    partition (raw and calibrated), and the additive-attribution model's metrics, in long form."""
+    partition (raw and calibrated), in long form."""
     ctx = risk_context(spark, data_dir)
-    models = rm_ops.fit_gbt_ensemble(ctx.train, ctx.valid)
-    scored = rm_ops.score_ensemble(models, ctx.frame)
-    valid, test = scored.filter("particao = 'validacao'"), scored.filter("particao = 'teste'")
+    valid, test = ctx.scored.filter("particao = 'validacao'"), ctx.scored.filter("particao = 'teste'")
     thr = eval_ops.f1_threshold_search(valid).filter("estrato = 'global'").select("threshold").scalar()
     calibrated = eval_ops.isotonic_calibration(valid, test).select("numero", F.col("s_calibrado").alias("s"))
     test_cal = test.drop("s").join(calibrated, "numero")
     parts = []
     for modelo, part, df in (("gbt_media_sementes", "validacao", valid), ("gbt_media_sementes", "teste", test),
-                             ("gbt_calibrado", "teste", test_cal),
-                             ("logistica_atribuicao", "teste", ctx.lr_scored().filter("particao = 'teste'"))):
+                             ("gbt_calibrado", "teste", test_cal)):
         m = eval_ops.classifier_evaluation(df, threshold=0.5)
         parts.append(m.select(F.lit(modelo).alias("modelo"), F.lit(part).alias("particao"), "metrica", "valor"))
     parts.append(spark.createDataFrame([("gbt_media_sementes", "validacao", "threshold_f1", None)],
@@ -1330,7 +1331,7 @@ def sla_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticket additive log-odds contribution of each business feature, with importance and rank."""
     ctx = risk_context(spark, data_dir)
-    _, contrib, _ = ctx.attribution()
+    contrib = ctx.contributions
     imp = rm_ops.feature_importance(contrib).select("feature", "importancia", "rank")
     return contrib.join(imp, "feature")
 
@@ -1338,22 +1339,22 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contribution per business concept (contributions summed inside the concept)."""
     ctx = risk_context(spark, data_dir)
-    _, contrib, _ = ctx.attribution()
+    contrib = ctx.contributions
     return rm_ops.concept_importance(contrib, ctx.concepts)
 
 
 def top_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty highest-risk tickets with every feature contribution, direction and rank."""
     ctx = risk_context(spark, data_dir)
-    _, contrib, _ = ctx.attribution()
-    return rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib)
+    contrib = ctx.contributions
+    return rm_ops.top_risk_waterfall(ctx.scored, contrib)
 
 
 def ticket_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, priority peer median, excess and three leading factors per ticket, with a message."""
     ctx = risk_context(spark, data_dir)
-    _, contrib, _ = ctx.attribution()
-    return rm_ops.ticket_explanations(ctx.lr_scored(), contrib)
+    contrib = ctx.contributions
+    return rm_ops.ticket_explanations(ctx.scored, contrib)
 
 
 def reason_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -1377,9 +1378,9 @@ def split_protocol_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors screen: importance by concept and column, top-risk contributions and the heatmap."""
     ctx = risk_context(spark, data_dir)
-    _, contrib, _ = ctx.attribution()
+    contrib = ctx.contributions
     return dash.dashboard_factors(rm_ops.concept_importance(contrib, ctx.concepts), rm_ops.feature_importance(contrib),
-                                  rm_ops.top_risk_waterfall(ctx.lr_scored(), contrib),
+                                  rm_ops.top_risk_waterfall(ctx.scored, contrib),
                                   eda.category_weekday_heatmap(ctx.silver))
 
 
@@ -1479,8 +1480,8 @@ def reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_dominant_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant contribution among the 20 % highest-risk tickets: tickets, rate, mean score, lift."""
     ctx = risk_context(spark, data_dir)
-    _, contrib, _ = ctx.attribution()
-    return rm_ops.high_risk_dominant_factor(ctx.lr_scored(), contrib)
+    contrib = ctx.contributions
+    return rm_ops.high_risk_dominant_factor(ctx.scored, contrib)
 
 
 def clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
