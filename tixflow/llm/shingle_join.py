@@ -9,7 +9,8 @@ sorting by shingle merges these lists. The other, long lists are never read; a c
 probed for them by binary search, and pairs that reach T are links.
 
 Equal sets are searched once. Candidates are first paired with one member of each list, which joins
-groups of near copies in linear time; after that only members of different groups are paired.
+groups of near copies in linear time; after that only members of different groups are paired. Sizes and the
+number of shared short lists rule out most pairs, so whole sets are built and moved only for the few documents of the others.
 
 Null texts and texts without words have an empty set and no links. Rows with equal ids count as one node.
 """
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixflow.llm.components import components
+from tixflow.functions.graph import connected_components
 from tixflow.llm.words import grams, mix, pieces
 from tixflow.session import work_dir
 from tixflow.sources.tables import read_table
@@ -109,37 +110,49 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     light_rows = spark.read.parquet(f"{folder}/light")
     same = light_rows.filter("n > 0 and doc_id is not null").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("id"))
     kept = light_rows.join(same.select(F.col("id").alias("doc_id"), "n", "h1", "h2"), ["doc_id", "n", "h1", "h2"])
-    lists = kept.dropDuplicates(["doc_id", "n", "h1", "h2"]).select(F.col("doc_id").alias("id"), "n", F.explode("rare").alias("shingle"))
-    heads = (lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"), F.max("id").alias("last"))
-             .filter("head.id <> last").select("shingle", "head"))
+    lists = kept.dropDuplicates(["doc_id", "n", "h1", "h2"]).select(F.col("doc_id").alias("id"), "n", F.posexplode("rare").alias("at", "shingle"))
+    # from here on only lists of at least two sets
+    heads = lists.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head <> last").drop("last")
     lists.join(heads, "shingle").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
+
+    def candidates(a: DataFrame, b: DataFrame, fits: str) -> DataFrame:
+        """Pairs of ids with a common list that share enough short lists to be similar.
+
+        All sets have the same order, so beyond the last common short list they share at most the shorter rest.
+        """
+        close = f"{fits} and 100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
+        pairs = side(a, "a").join(side(b, "b"), "shingle").filter(close).select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
+        places = lists.select("id", "n", "at", "shingle")
+        return (pairs.join(side(places, "a"), "id_a").join(side(places, "b"), ["id_b", "shingle"]).groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+                .agg(F.count("*").alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
+                .filter(f"{100 + PERCENT} * (common + least(n_a - at_a, n_b - at_b) - 1) >= {PERCENT} * (n_a + n_b)").select("a", "b"))
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for s in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    wanted = lists.select(F.col("id").alias("doc_id")).distinct()
-    docs.join(wanted, "doc_id", "left_semi").mapInArrow(whole, "id bigint, shingles binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    def fits(m: str, n: str) -> str:
-        return f"100 * least({m}, {n}) >= {PERCENT} * greatest({m}, {n})"
-
-    near = lists.filter("id <> head.id").filter(fits("n", "head.n")).select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
-    _linked(near, sets).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    groups = components(links)
-    grouped = (lists.select("shingle", "id", "n").join(groups, "id", "left")
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones among ``pairs``; only their sets are built whole."""
+        pairs.write.parquet(f"{folder}/{name}-pairs")
+        pairs = spark.read.parquet(f"{folder}/{name}-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        docs.join(wanted, "doc_id", "left_semi").mapInArrow(whole, "id bigint, shingles binary").write.parquet(f"{folder}/{name}-sets")
+        _linked(pairs, spark.read.parquet(f"{folder}/{name}-sets")).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    near = links(candidates(lists.filter("id = head"), lists, "id_a <> id_b"), "near")
+    grouped = (lists.drop("head").join(connected_components(near).withColumnRenamed("node", "id"), "id", "left")
                .withColumn("g", F.coalesce("component", "id")).drop("component"))
     mixed = grouped.groupBy("shingle").agg(F.min("g").alias("g0"), F.max("g").alias("g1")).filter("g0 <> g1").select("shingle")
     grouped = grouped.join(mixed, "shingle")
-    other = grouped.select("shingle", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("g").alias("g2"))
-    rest = (grouped.join(other, "shingle").filter("g < g2").filter(fits("n", "n2"))
-            .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct().join(near, ["a", "b"], "left_anti"))
-    _linked(rest, sets).write.parquet(f"{folder}/more")
-    groups = components(links.union(spark.read.parquet(f"{folder}/more")))
+    tried = spark.read.parquet(f"{folder}/near-pairs")
+    more = links(candidates(grouped, grouped, "g_a < g_b").join(tried, ["a", "b"], "left_anti"), "more")
+    groups = connected_components(near.union(more)).withColumnRenamed("node", "id")
     names = same.join(groups, "id", "left").select("n", "h1", "h2", F.coalesce("component", "id").alias("component_id"))
     return light_rows.join(names, ["n", "h1", "h2"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
