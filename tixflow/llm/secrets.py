@@ -1,12 +1,14 @@
 """Secrets in texts: fixed patterns, and random strings told from identifiers by Markov models.
 
-Three patterns find assigned secrets, access keys and long hexadecimal strings. Further runs of 20 or more
+Three patterns find assigned secrets, access keys and long hexadecimal strings. Further runs of 12 or more
 key characters are judged by two character models, one of random strings and one of ordinary identifiers. Each
-gives the probability of a character after the one before it, and a mean log-likelihood ratio above zero marks
-a secret of kind ``random``. Both models are trained on labelled samples from the texts: the values that the
-patterns find, and words of letters. Everything runs as DataFrame expressions.
+gives the probability of a character after the one before it. A run is a secret of kind ``random`` if its mean
+log-likelihood ratio is above zero and above that of nearly all ordinary identifiers of the same texts. Both models are
+trained on labelled samples from the texts: the values that the patterns find, and words, names and paths. Everything
+runs as DataFrame expressions.
 
-Null texts count as empty and have no spans. Places are code points, ends exclusive.
+Null texts count as empty and have no spans. Places are code points, ends exclusive. Spans of the patterns may overlap
+each other; a random string that overlaps one of them is left out. Repeated rows have equal spans.
 """
 
 from __future__ import annotations
@@ -16,14 +18,18 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tixflow.session import cut_lineage
 from tixflow.sources.tables import read_table
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGN_HEAD = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-WORD = r"[A-Za-z_]{8,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
+#: Words, and words and short numbers joined by marks, as in names and paths.
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[/_-]?[A-Za-z]{2,}(?:[/_-]?[A-Za-z]{2,}|[/_-][0-9]{1,6})*(?![A-Za-z0-9+/_=-])"
+#: Share of the identifiers that occur more than once, as secrets rarely do, which must stay below the limit.
+ORDINARY = 0.999
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 KINDS = ["assign", "access", "hex", "random"]
 
@@ -60,16 +66,25 @@ def find_patterns(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.array_sort(base)).withColumn("other", spans(text, CANDIDATE, "random"))
 
 
-def train(found: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every pair of characters, random strings against identifiers.
+def mean_ratio(value: Column, table: list[float]) -> Column:
+    """Mean log-likelihood ratio of the pairs of characters in ``value``."""
+    ratios, size = F.lit(table), len(ALPHABET)
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    total = F.aggregate(places, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")), lambda state, at: F.struct(
+        at.alias("last"), (state["sum"] + F.when(state["last"] < 0, 0.0).otherwise(F.get(ratios, state["last"] * size + at))).alias("sum")), lambda state: state["sum"])
+    return total / (F.length(value) - 1)
+
+
+def train(found: DataFrame) -> tuple[list[float], float]:
+    """Log-likelihood ratio of every pair of characters, random strings against identifiers, and the limit for a secret.
 
     Character pairs are counted over all documents; the table has one entry per pair of ``ALPHABET``.
     """
     secret = F.transform("base", secret_value)
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
+    words = F.filter(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(IDENTIFIER), F.lit(0)), lambda w: F.length(w) >= 8)
     samples = found.select(F.explode(F.array(F.struct(F.lit(1).alias("y"), secret.alias("v")),
                                              F.struct(F.lit(0).alias("y"), words.alias("v")))).alias("s"))
-    values = samples.select("s.y", F.explode("s.v").alias("value")).groupBy("y", "value").agg(F.count("*").alias("n"))
+    values = cut_lineage(samples.select("s.y", F.explode("s.v").alias("value")).groupBy("y", "value").agg(F.count("*").alias("n")))
     pairs = (values.select("y", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1),
                                                            lambda i: F.substring("value", i, 2))).alias("pair"))
              .groupBy("pair").agg(F.sum(F.when(F.col("y") == 1, F.col("n")).otherwise(0)).alias("secret"),
@@ -80,26 +95,18 @@ def train(found: DataFrame) -> list[float]:
         rows = [counts.get(a + b, (0, 0)) for b in ALPHABET]
         total = [sum(r[k] for r in rows) + size for k in (0, 1)]
         table += [log((s + 1) / total[0]) - log((p + 1) / total[1]) for s, p in rows]
-    return table
+    ordinary = values.filter((F.col("y") == 0) & (F.col("n") > 1) & (F.length("value") >= 12)).select(mean_ratio(F.col("value"), table).alias("ratio"))
+    return table, max(0.0, ordinary.agg(F.percentile_approx("ratio", ORDINARY, 100_000)).first()[0] or 0.0)
 
 
-def judged(table: list[float]) -> Column:
+def judged(model: tuple[list[float], float]) -> Column:
     """All spans in order of place: those of ``base``, and candidates of ``other`` that look random."""
-    ratios = F.lit(table)
-
-    def place(value: Column, i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), value.substr(i, F.lit(1))) - 1
-
-    def is_random(span: Column) -> Column:
-        value = span["value"]
-        total = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda s, i: s + F.get(
-            ratios, place(value, i) * len(ALPHABET) + place(value, i + 1)))
-        return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (total > 0)
+    table, limit = model
 
     def free(span: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
-    return F.array_sort(F.concat("base", F.filter("other", lambda s: free(s) & is_random(s))))
+    return F.array_sort(F.concat("base", F.filter("other", lambda s: free(s) & (mean_ratio(s["value"], table) > limit))))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; texts without secrets stay as they are."""
-    rows = find_patterns(docs)
+    rows = find_patterns(docs.select(F.struct("*").alias("row"), "text"))
     rows = rows.withColumn("found", judged(train(rows)))
     text = F.col("text")
 
@@ -134,4 +141,4 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     changed = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                           lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
-    return rows.withColumn("text", F.when(F.size("found") > 0, changed).otherwise(text)).select(*docs.columns)
+    return rows.select(F.col("row").withField("text", F.when(F.size("found") > 0, changed).otherwise(text)).alias("row")).select("row.*")
