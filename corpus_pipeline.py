@@ -26,12 +26,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group, that with the smallest id. Only texts decide on groups, so ids may repeat or be missing."""
     folder = work_dir(spark, "rows")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = shingle_join.similar_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    first = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
-             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")))
-    return rows.join(first.select("least.row_key"), "row_key", "left_semi").select(*docs.columns)
+    groups = shingle_join.similar_groups(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("least")))
+    return rows.join(first.select("least.key"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
