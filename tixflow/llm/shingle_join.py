@@ -9,7 +9,8 @@ sorting by shingle merges these lists. The other, long lists are never read; a c
 probed for them by binary search, and pairs that reach T are links.
 
 Equal sets are searched once. Candidates are first paired with one member of each list, which joins
-groups of near copies in linear time; after that only members of different groups are paired. Sizes and the
+groups of near copies in linear time, then with the next few in each list; after that only members of different groups
+are paired. Sizes and the
 number of shared short lists rule out most pairs, so whole sets are built and moved only for the few documents of the others.
 
 Null texts and texts without words have an empty set and no links. Rows with equal ids count as one node.
@@ -21,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tixflow.functions.graph import connected_components
@@ -34,6 +36,11 @@ PERCENT = 80
 #: Cells of the table that tells common shingles from rare ones; its size does not grow with the data.
 CELLS = 1 << 18
 _BLOCK = 1 << 10
+#: Members of a list that each member is compared with before all groups in it are.
+BESIDE = 4
+#: Two sets of close size share one of the first lists of the smaller set, as they must have 8/9 of its shingles in common.
+CLOSE = f"""100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)
+ and if(n_a <= n_b, {100 + PERCENT} * (n_a - at_a) >= {2 * PERCENT} * n_a, {100 + PERCENT} * (n_b - at_b) >= {2 * PERCENT} * n_b)"""
 
 
 def shingle_sets(column: pa.Array, n: int = WORDS) -> Iterator[np.ndarray]:
@@ -120,39 +127,57 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         return rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
 
     def candidates(a: DataFrame, b: DataFrame, fits: str) -> DataFrame:
-        """Pairs of ids with a common list that share enough short lists to be similar.
+        """Pairs of ids with a common list that can be similar."""
+        return enough(side(a, "a").join(side(b, "b"), "shingle").filter(f"{fits} and {CLOSE}"))
+
+    def enough(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that share enough short lists to be similar.
 
         All sets have the same order, so beyond the last common short list they share at most the shorter rest.
         """
-        close = f"{fits} and 100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
-        pairs = side(a, "a").join(side(b, "b"), "shingle").filter(close).select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
+        pairs = pairs.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
         places = lists.select("id", "n", "at", "shingle")
         return (pairs.join(side(places, "a"), "id_a").join(side(places, "b"), ["id_b", "shingle"]).groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
                 .agg(F.count("*").alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
                 .filter(f"{100 + PERCENT} * (common + least(n_a - at_a, n_b - at_b) - 1) >= {PERCENT} * (n_a + n_b)").select("a", "b"))
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
-
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones among ``pairs``; only their sets are built whole."""
         pairs.write.parquet(f"{folder}/{name}-pairs")
         pairs = spark.read.parquet(f"{folder}/{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        docs.join(wanted, "doc_id", "left_semi").mapInArrow(whole, "id bigint, shingles binary").write.parquet(f"{folder}/{name}-sets")
+        cells = np.zeros(CELLS, dtype=bool)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(CELLS)).alias("cell")).distinct()
+        cells[wanted.toPandas().cell.to_numpy(dtype=np.int64)] = True
+        wanted = spark.sparkContext.broadcast(cells)
+
+        def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch.column(0).fill_null(0).to_numpy()
+                batch = batch.filter(pa.array(wanted.value[ids % CELLS])).filter(pc.field("doc_id").is_valid())
+                found = [x.tobytes() for x in shingle_sets(batch.column(1))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+
+        docs.mapInArrow(whole, "id bigint, shingles binary").write.parquet(f"{folder}/{name}-sets")
         _linked(pairs, spark.read.parquet(f"{folder}/{name}-sets")).write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def mixed(found: DataFrame) -> DataFrame:
+        """The lists that still hold sets of several groups ``g``."""
+        grouped = (lists.drop("head").join(connected_components(found).withColumnRenamed("node", "id"), "id", "left")
+                   .withColumn("g", F.coalesce("component", "id")).drop("component"))
+        several = grouped.groupBy("shingle").agg(F.min("g").alias("g0"), F.max("g").alias("g1")).filter("g0 <> g1").select("shingle")
+        return grouped.join(several, "shingle")
+
     near = links(candidates(lists.filter("id = head"), lists, "id_a <> id_b"), "near")
-    grouped = (lists.drop("head").join(connected_components(near).withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("g", F.coalesce("component", "id")).drop("component"))
-    mixed = grouped.groupBy("shingle").agg(F.min("g").alias("g0"), F.max("g").alias("g1")).filter("g0 <> g1").select("shingle")
-    grouped = grouped.join(mixed, "shingle")
-    tried = spark.read.parquet(f"{folder}/near-pairs")
-    more = links(candidates(grouped, grouped, "g_a < g_b").join(tried, ["a", "b"], "left_anti"), "more")
-    groups = connected_components(near.union(more)).withColumnRenamed("node", "id")
+    # near copies that miss the head are joined through others: in each list, the next few in an arbitrary but equal order
+    line = Window.partitionBy("shingle").orderBy(F.xxhash64("id"), "id")
+    member = F.struct(F.col("id").alias("id_b"), F.col("g").alias("g_b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
+    beside = mixed(near).withColumn("next", F.array(*(F.lead(member, k).over(line) for k in range(1, BESIDE + 1))))
+    beside = beside.select(*(F.col(c).alias(f"{c}_a") for c in ("id", "g", "n", "at")), F.inline(F.filter("next", F.isnotnull)))
+    near = near.union(links(enough(beside.filter(f"g_a <> g_b and {CLOSE}")), "beside"))
+    rest = mixed(near)
+    near = near.union(links(candidates(rest, rest, "g_a < g_b"), "rest"))
+    groups = connected_components(near).withColumnRenamed("node", "id")
     names = same.join(groups, "id", "left").select("n", "h1", "h2", F.coalesce("component", "id").alias("component_id"))
     return light_rows.join(names, ["n", "h1", "h2"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
