@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tixflow.functions.graph import connected_components
-from tixflow.operators import failures, report, sinks, warehouse
+from tixflow.operators import clustering, failures, report, sinks, warehouse
 from tixflow.operators.silver import silver_full
 from tixflow.plans import jobs
 from tixflow.plans import operations as O
@@ -22,9 +22,24 @@ CASES = [
     ("config_item_failures", O.config_item_failures, O.CONFIG_ITEM_FAILURES_SQL),
     ("warehouse_service_report", O.warehouse_service_report, O.WAREHOUSE_SERVICE_REPORT_SQL),
     ("daily_refresh", O.daily_refresh, O.DAILY_REFRESH_SQL),
+    ("ticket_feature_mart", O.ticket_feature_mart, O.TICKET_FEATURE_MART_SQL),
+    ("risk_model_registry", O.risk_model_registry, O.RISK_MODEL_REGISTRY_SQL),
 ]
 
 
+def test_recommendations_match_sql_and_name_their_target(spark, sf_dir, duck):
+    found = O.alert_recommendations(spark, sf_dir)
+    assert_same(found.drop("texto"), duck, O.ALERT_RECOMMENDATIONS_SQL)
+    assert found.filter(~F.contains("texto", "alvo")).isEmpty()
+
+
+def test_clusters_do_not_depend_on_the_order_of_rows(spark, small_dir):
+    silver = silver_full(read_incidentes(spark, small_dir))
+    layouts = (silver.repartition(3, "aberto"), silver.orderBy(F.desc("duracao_min")))
+    a, b = ({r.numero: r.cluster_id for r in clustering.fit_clusters(rows)[0].select("numero", "cluster_id").collect()} for rows in layouts)
+    assert a == b and len(a) == silver.count()
+
+
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql)

@@ -118,6 +118,12 @@ def name_clusters(assigned: DataFrame) -> DataFrame:
     return assigned.join(names, "_cluster")
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Stored rows whose partitions and order depend only on the tickets, as k-means draws its first centres by both."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(rows.repartition(partitions, "numero").sortWithinPartitions("numero"))
+
+
 def fit_clusters(silver: DataFrame, k: int = 4, seed: int = 42, exclude: DataFrame | None = None):
     """Fit on IQR-kept rows (minus ``exclude`` numeros) and assign every ticket.
 
@@ -129,7 +135,7 @@ def fit_clusters(silver: DataFrame, k: int = 4, seed: int = 42, exclude: DataFra
     if exclude is not None:
         train = train.join(exclude.select("numero"), "numero", "left_anti")
     # the encoded rows feed several passes (scaler, projection, k-means iterations): materialise once
-    enc_train = cut_lineage(encode_causes(train, train))
+    enc_train = in_fixed_order(encode_causes(train, train))
     model = feature_pipeline(k, seed).fit(enc_train)
     everyone = model.transform(cut_lineage(encode_causes(flagged, train)))
     named = name_clusters(everyone)
@@ -161,7 +167,7 @@ def davies_bouldin(assigned: DataFrame, centers: list, features: str = "pca", pr
 def k_diagnosis(silver: DataFrame, ks=range(2, 9), seed: int = 42) -> DataFrame:
     """Silhouette (squared Euclidean), Davies-Bouldin and inertia for each k, with the best k per metric."""
     causes = iqr_row_filter(cause_columns(silver)).filter(~F.col("removido"))
-    enc = encode_causes(causes, causes)
+    enc = in_fixed_order(encode_causes(causes, causes))
     proj = feature_pipeline(with_kmeans=False).fit(enc).transform(enc).select("pca").cache()
     rows = []
     evaluator = ClusteringEvaluator(featuresCol="pca", predictionCol="_cluster")

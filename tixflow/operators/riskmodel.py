@@ -274,6 +274,27 @@ def with_targets(metrics: DataFrame) -> DataFrame:
                           F.coalesce(order[F.col("metrica")], F.lit(99)).alias("ordem"))
 
 
+def registry_metrics(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Validation and test metrics of a released score ``s`` with its thresholds per priority, against their goals."""
+    from tixflow.operators import evaluation as ev
+
+    limits = {r.estrato: r.threshold for r in thresholds.collect()}  # one per priority
+    own = F.create_map(*(x for name, limit in limits.items() for x in (F.lit(name), F.lit(limit))))
+    predicted = F.col("s") >= F.coalesce(own[F.col("prioridade_num").cast("string")], F.lit(limits.get("global")))
+    hits, alarms, positives = (F.count_if(c) for c in (predicted & (F.col("y") == 1), predicted, F.col("y") == 1))
+    parts = []
+    for name in ("validacao", "teste"):
+        rows = scored.filter(F.col("particao") == name)
+        ranking = ev.classifier_evaluation(rows).filter("metrica in ('roc_auc', 'average_precision', 'brier', 'base_rate')").select(
+            F.when(F.col("metrica") == "roc_auc", "auc_roc").when(F.col("metrica") == "average_precision", "pr_auc").otherwise(F.col("metrica")).alias("metrica"), "valor")
+        decided = rows.agg((2 * F.try_divide(hits, alarms + positives)).alias("f1"), F.try_divide(hits, alarms).alias("precision"),
+                           F.try_divide(hits, positives).alias("recall"), F.count("*").cast("double").alias("n_amostras"))
+        decided = decided.fillna(0.0).unpivot([], ["f1", "precision", "recall", "n_amostras"], "metrica", "valor")
+        parts.append(ranking.unionByName(decided).select(F.lit(name).alias("particao"), "metrica", "valor"))
+    goal = F.when(F.col("metrica") == "auc_roc", F.lit(METRIC_TARGETS["roc_auc"]))
+    return parts[0].unionByName(parts[1]).select("*", goal.alias("meta"), (F.col("valor") >= goal).alias("atingiu_meta"))
+
+
 def metrics_wide(metrics: DataFrame) -> DataFrame:
     """One row per (model, partition) with one column per metric."""
     return metrics.groupBy("modelo", "particao").pivot("metrica", METRIC_ORDER).agg(F.first("valor"))

@@ -18,7 +18,7 @@ from tixflow.functions import rules as R
 from tixflow.operators import backtest as bt_ops
 from tixflow.operators import forecast as fc_ops
 from tixflow.operators import kpi as kpi_ops
-from tixflow.operators import marts, quality, recurrence, series as series_ops, sinks, silver as silver_ops, warehouse
+from tixflow.operators import marts, quality, recurrence, riskmodel, series as series_ops, sinks, silver as silver_ops, warehouse
 from tixflow.session import cut_lineage
 from tixflow.sources.tables import read_incidentes, read_table
 
@@ -119,8 +119,8 @@ def seed_band_table(spark: SparkSession, bands: DataFrame, table_path: str) -> D
 
 def run_feature_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Replace the four marts and check them: orphan tickets and reconciliation of the daily mart."""
-    silver = silver_ops.silver_full(raw)
-    feats = marts.base_features(silver)
+    silver = sinks.store_version(spark, silver_ops.silver_full(raw), os.path.join(out_dir, "silver"))
+    feats = marts.ticket_feature_mart(silver)
     tables = {
         "ml_base_features": feats,
         "ml_cluster_dataset": marts.cluster_dataset(feats),
@@ -134,7 +134,7 @@ def run_feature_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     base = written["ml_base_features"]
     checks = []
     for name in ("ml_cluster_dataset", "ml_sla_classification_dataset"):
-        orphans = written[name].join(base, "numero", "left_anti").count()
+        orphans = written[name].join(base, "incident_id", "left_anti").count()
         checks.append((f"orfao_{name}", orphans))
     diff = abs(written["ml_forecast_dataset"].agg(F.sum("total_chamados")).first()[0] - base.count())
     checks.append(("reconcilia_diario", diff))
@@ -307,6 +307,21 @@ def run_risk_fact(spark: SparkSession, fact: DataFrame, out_path: str) -> DataFr
     return spark.read.parquet(out_path)
 
 
+def register_risk_model(spark: SparkSession, version: str, population: DataFrame, thresholds: DataFrame, metrics: DataFrame, out_dir: str) -> DataFrame:
+    """Put a released risk model on record: one row about it, and its metrics in long form and as one wide row.
+
+    Returns the long metrics as stored.
+    """
+    rows = {r.particao: r["count"] for r in population.groupBy("particao").count().collect()}  # three partitions
+    limits = riskmodel.thresholds_json(thresholds).first()[0]
+    entry = [(version, "cronologica 70/10/20", "P2 e P4 ate 8760 h", *(rows.get(p, 0) for p in ("treino", "validacao", "teste")), limits)]
+    entry = spark.createDataFrame(entry, "versao string, divisao string, escopo string, n_treino long, n_validacao long, n_teste long, thresholds string")
+    wide = metrics.withColumn("coluna", F.concat_ws("_", "particao", "metrica")).groupBy(F.lit(version).alias("versao")).pivot("coluna").agg(F.first("valor"))
+    for name, table in (("registro", entry), ("metricas", metrics.withColumn("versao", F.lit(version))), ("metricas_largas", wide)):
+        sinks.replace_table(table, os.path.join(out_dir, name))
+    return spark.read.parquet(os.path.join(out_dir, "metricas")).drop("versao")
+
+
 def export_manifest(tables: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
     return quality.export_manifest(tables)
 
