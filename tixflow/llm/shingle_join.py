@@ -208,10 +208,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     survey = stored(docs.mapInArrow(_survey, "doc_id bigint, n bigint, id bigint, block bigint, cells array<bigint>"), "survey")
     everyone = survey.filter("block is null").select("doc_id", "n", "id")
 
+    # lists take one of four orders of sets, so that a group of near copies is compared with up to four of its members
+    turn = F.col("id").bitwiseXOR(F.shiftleft(F.col("shingle"), 62))
     one_list = Window.partitionBy("shingle", "piece")
     lists = stored(_short_lists(docs, _common(survey))
-                   .withColumn("head", F.min(F.struct("id", "n", "at")).over(one_list)).withColumn("last", F.max("id").over(one_list))
-                   .filter("piece > 0 or head.id <> last").drop("last").distinct(), "lists")
+                   .withColumn("head", F.min(F.struct(turn.alias("turn"), "id", "n", "at")).over(one_list)).withColumn("shared", F.max("id").over(one_list) != F.min("id").over(one_list))
+                   .filter("piece > 0 or shared").drop("shared").distinct(), "lists")
     shorts = stored(lists.groupBy("id").agg(F.struct(F.max("n").alias("n"), F.collect_list("shingle").alias("shingles"),
                                                      F.collect_list("at").alias("places")).alias("short")), "shorts")
 
@@ -226,7 +228,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         sets = stored(_whole_sets(docs, likely), f"{name}-sets")
         return stored(_with_both(likely, sets).mapInArrow(_similar, "a bigint, b bigint"), name)
 
-    entry = F.struct("id", "n", "at")
+    entry = F.struct(turn.alias("turn"), "id", "n", "at")
     cut = lists.filter("piece > 0 and id = head.id").select("shingle", entry.alias("x"))
     tops = cut.groupBy("shingle").agg(F.min("x").alias("y"))
     near = links(pairs_of(lists.select(entry.alias("x"), F.col("head").alias("y")), "x", "y")
