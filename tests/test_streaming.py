@@ -108,3 +108,11 @@ def test_upsert_rewrites_only_touched_blocks(spark):
     assert written == ["bloco=INC000000"]
     cur = {r.numero: r.extraido_em for r in upsert.current_table(spark, table).collect()}
     assert cur == {"INC0000000001": D(2025, 1, 2), "INC0000000002": D(2025, 1, 9), "INC0000020001": D(2025, 1, 2)}
+
+
+def test_files_of_a_batch_do_not_grow_with_the_spread_of_ticket_numbers(spark):
+    state = tempfile.mkdtemp(prefix="tixflow-spread-")
+    rows = [_row(f"INC{i * 10_000:010d}", D(2025, 1, 1, 10), D(2025, 1, 2)) for i in range(60)]
+    volume.process_batch(spark, spark.createDataFrame(rows, INCIDENTES_SCHEMA), 0, state, 7)
+    files = [f for _, _, names in os.walk(os.path.join(state, "seen")) for f in names if f.endswith(".parquet")]
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tixflow.sources.tables import INCIDENTES_SCHEMA
 
@@ -20,6 +21,23 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 
 
+def complete_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders of the completely written batches below ``before`` (all when None), oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(root)):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path(root)) if s.getPath().getName().startswith("batch="))
+    folders = [os.path.join(root, n) for n in names if before is None or int(n.removeprefix("batch=")) < before]
+    return [f for f in folders if fs.exists(path(os.path.join(f, "_SUCCESS")))]
+
+
+def read_batches(spark: SparkSession, root: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """Union of the outputs of all complete batches, or of those with an id below ``before`` (empty when none)."""
+    folders = complete_batches(spark, root, before)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

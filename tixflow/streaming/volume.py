@@ -11,12 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tixflow.streaming import upsert
-from tixflow.streaming.source import batch_path, read_all_batches, read_extract_stream
+from tixflow.streaming.source import batch_path, read_batches, read_extract_stream
 
-T_SEEN = T.StructType([T.StructField("numero", T.StringType())])
+SEEN_SCHEMA = "numero string, aberto timestamp_ntz, extraido_em timestamp_ntz"
 COUNT_SCHEMA = "ds date, n long, atrasados long"
 
 
@@ -27,21 +25,15 @@ def first_extracts(batch: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, lateness_days: int) -> None:
-    """Count the first extracts of tickets never seen before; remember them in the seen-ticket blocks."""
+    """Remember the first extracts of tickets never seen before, and count them."""
     seen_root = os.path.join(state_dir, "seen")
-    counts_root = os.path.join(state_dir, "counts")
-    firsts = first_extracts(batch)
-    touched = [r[0] for r in firsts.select(upsert.block_of()).distinct().collect()]  # block labels
-    versions = upsert.block_versions(spark, seen_root, before=batch_id)
-    seen = upsert._read_blocks(spark, [versions[b] for b in touched if b in versions], T_SEEN)
-    new = firsts if seen is None else firsts.join(seen, "numero", "left_anti")
-    new = new.withColumn("ds", F.to_date("aberto"))
+    seen = read_batches(spark, seen_root, SEEN_SCHEMA, batch_id).select("numero")
+    first_extracts(batch).join(seen, "numero", "left_anti").write.mode("overwrite").parquet(batch_path(seen_root, batch_id))
+    new = spark.read.schema(SEEN_SCHEMA).parquet(batch_path(seen_root, batch_id)).withColumn("ds", F.to_date("aberto"))
     deadline = F.date_add("ds", 1 + lateness_days).cast("timestamp_ntz")
     on_time = F.col("extraido_em") <= deadline
-    seen_now = new.select("numero") if seen is None else seen.unionByName(new.select("numero"))
-    upsert.write_blocks(seen_now, seen_root, batch_id)
     (new.groupBy("ds").agg(F.count(F.when(on_time, 1)).alias("n"), F.count(F.when(~on_time, 1)).alias("atrasados"))
-        .write.mode("overwrite").parquet(batch_path(counts_root, batch_id)))
+        .write.mode("overwrite").parquet(batch_path(os.path.join(state_dir, "counts"), batch_id)))
 
 
 def start_volume_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -55,7 +47,7 @@ def start_volume_stream(spark: SparkSession, source_dir: str, state_dir: str, ch
 
 def volume_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Windows with counted tickets: the per-batch increments summed per opening date."""
-    counts = read_all_batches(spark, os.path.join(state_dir, "counts"), COUNT_SCHEMA)
+    counts = read_batches(spark, os.path.join(state_dir, "counts"), COUNT_SCHEMA)
     g = counts.groupBy("ds").agg(F.sum("n").cast("long").alias("n"), F.sum("atrasados").cast("long").alias("atrasados"))
     return g.filter(F.col("n") > 0)
 
