@@ -104,15 +104,19 @@ def test_upsert_rewrites_only_touched_blocks(spark):
     upsert.process_batch(spark, spark.createDataFrame(old, INCIDENTES_SCHEMA), 0, table)
     late = [_row("INC0000000002", D(2025, 1, 1, 10), D(2025, 1, 9), "Encerrado")]
     upsert.process_batch(spark, spark.createDataFrame(late, INCIDENTES_SCHEMA), 1, table)
-    written = sorted(n for n in os.listdir(os.path.join(table, "batch=000000000001")) if n.startswith("bloco="))
-    assert written == ["bloco=INC000000"]
+    written = spark.read.parquet(os.path.join(table, "batch=000000000001"))
+    assert [r.numero for r in written.collect()] == ["INC0000000002"]
     cur = {r.numero: r.extraido_em for r in upsert.current_table(spark, table).collect()}
     assert cur == {"INC0000000001": D(2025, 1, 2), "INC0000000002": D(2025, 1, 9), "INC0000020001": D(2025, 1, 2)}
 
 
 def test_files_of_a_batch_do_not_grow_with_the_spread_of_ticket_numbers(spark):
-    state = tempfile.mkdtemp(prefix="tixflow-spread-")
+    table, state = tempfile.mkdtemp(prefix="tixflow-spread-"), tempfile.mkdtemp(prefix="tixflow-spread-")
     rows = [_row(f"INC{i * 10_000:010d}", D(2025, 1, 1, 10), D(2025, 1, 2)) for i in range(60)]
-    volume.process_batch(spark, spark.createDataFrame(rows, INCIDENTES_SCHEMA), 0, state, 7)
-    files = [f for _, _, names in os.walk(os.path.join(state, "seen")) for f in names if f.endswith(".parquet")]
-    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch = spark.createDataFrame(rows, INCIDENTES_SCHEMA)
+    upsert.process_batch(spark, batch, 0, table)
+    volume.process_batch(spark, batch, 0, state, 7)
+    for root in (table, os.path.join(state, "seen")):
+        files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
+        assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert upsert.current_table(spark, table).count() == 60

@@ -13,46 +13,40 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tixflow.sources.tables import INCIDENTES_SCHEMA
 from tixflow.streaming import upsert
-from tixflow.streaming.source import _exists, batch_path, read_extract_stream
+from tixflow.streaming.source import batch_path, complete_batches, read_batches, read_extract_stream
 
 BURST_SCHEMA = ("grupo_designado string, incidente_pai string, inicio_janela timestamp_ntz, filhos long, "
                 "fechada boolean")
 
 
 def bursts(current: DataFrame, size: str = "6 hours", slide: str = "1 hour", min_children: int = 20) -> DataFrame:
-    """Distinct children per (team, parent, sliding window) with at least ``min_children``."""
+    """Children per (team, parent, sliding window) with at least ``min_children``; ``current`` holds a ticket once."""
     kids = current.filter(F.col("incidente_pai").isNotNull())
     g = kids.groupBy("grupo_designado", "incidente_pai", F.window("aberto", size, slide).alias("_w")).agg(
-        F.countDistinct("numero").alias("filhos"))
+        F.count("numero").alias("filhos"))
     return g.filter(F.col("filhos") >= min_children).select(
         "grupo_designado", "incidente_pai", F.col("_w.start").alias("inicio_janela"), "filhos",
         F.col("_w.end").alias("_fim"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, min_children: int) -> None:
-    table_dir = os.path.join(state_dir, "current")
-    before = upsert._previous_version(spark, table_dir, batch_id)
+    table_dir, root = os.path.join(state_dir, "current"), os.path.join(state_dir, "bursts")
     upsert.process_batch(spark, batch, batch_id, table_dir)
-    current = upsert.current_as_of(spark, table_dir, batch_id)
-    # pairs whose children may have changed: those in the batch and those the batch's tickets left
-    touched = batch.select("grupo_designado", "incidente_pai")
-    if before is not None:
-        touched = touched.unionByName(before.join(batch.select("numero"), "numero", "left_semi")
-                                      .select("grupo_designado", "incidente_pai"))
-    touched = touched.filter(F.col("incidente_pai").isNotNull()).distinct()
-    latest_open = current.select(F.max("aberto")).scalar()
-    fresh = bursts(current.join(touched, ["grupo_designado", "incidente_pai"], "left_semi"), min_children=min_children)
-    fresh = fresh.withColumn("fechada", F.col("_fim") <= F.lit(latest_open)).drop("_fim")
-    prev_root = os.path.join(state_dir, "bursts")
-    prev = None
-    for b in range(batch_id - 1, -1, -1):
-        p = batch_path(prev_root, b)
-        if _exists(spark, os.path.join(p, "_SUCCESS")):
-            prev = spark.read.schema(BURST_SCHEMA).parquet(p)
-            break
-    kept = fresh if prev is None else prev.join(touched, ["grupo_designado", "incidente_pai"], "left_anti").unionByName(fresh)
-    kept.write.mode("overwrite").parquet(batch_path(prev_root, batch_id))
+    rows = read_batches(spark, table_dir, INCIDENTES_SCHEMA, batch_id + 1)
+    changed = spark.read.schema(INCIDENTES_SCHEMA).parquet(batch_path(table_dir, batch_id)).select("numero")
+    # pairs whose children may have changed: those that the changed tickets are in or ever were in
+    touched = (rows.filter(F.col("incidente_pai").isNotNull()).join(changed, "numero", "left_semi")
+               .select("grupo_designado", "incidente_pai").distinct())
+    latest_open = rows.select(F.max("aberto")).scalar()
+    current = upsert.latest_by_key(rows).join(touched, ["grupo_designado", "incidente_pai"], "left_semi")
+    fresh = bursts(current, min_children=min_children).withColumn("fechada", F.col("_fim") <= F.lit(latest_open)).drop("_fim")
+    before = complete_batches(spark, root, batch_id)
+    if before:
+        kept = spark.read.schema(BURST_SCHEMA).parquet(before[-1])
+        fresh = kept.join(touched, ["grupo_designado", "incidente_pai"], "left_anti").unionByName(fresh)
+    fresh.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def start_burst_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -65,11 +59,5 @@ def start_burst_stream(spark: SparkSession, source_dir: str, state_dir: str, che
 
 
 def burst_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    root = os.path.join(state_dir, "bursts")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return spark.createDataFrame([], BURST_SCHEMA)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
-    return spark.read.schema(BURST_SCHEMA).parquet(os.path.join(root, names[-1]))
+    done = complete_batches(spark, os.path.join(state_dir, "bursts"))
+    return spark.read.schema(BURST_SCHEMA).parquet(done[-1]) if done else spark.createDataFrame([], BURST_SCHEMA)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tixflow.sources.tables import INCIDENTES_SCHEMA
@@ -38,26 +37,6 @@ def read_batches(spark: SparkSession, root: str, schema: str | StructType, befor
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_batches_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Union of the outputs of batches with an id below ``batch_id`` (empty when none)."""
-    if not _exists(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(f"{schema}, batch long").parquet(root)
-    return df.filter(F.col("batch") < batch_id).drop("batch")
-
-
-def read_all_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if not _exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch long").parquet(root)
-
-
 def run_to_end(query) -> None:
     """Block until an available-now query has processed every file, then surface any failure."""
     query.awaitTermination()

@@ -1,31 +1,18 @@
 """Streaming keyed upsert of extracts into the current-ticket table (latest extract wins).
 
-The table is split into blocks of consecutive ticket numbers (the number without its last four
-digits), so a ticket always lives in one block and new tickets land in new blocks. Batch k rewrites
-only the blocks it touches, into ``batch=<k>/bloco=<b>``; the current table is, per block, the version
-of the highest batch id. Batch k reads versions of earlier batches only, so a replayed batch rewrites
-the same files, and an older extract arriving late never overwrites a newer one.
+Batch k keeps the latest extract of each of its tickets, drops those that are no newer than the table's, and
+writes the rest into ``batch=<k>``. A ticket's current row is its latest one over all batches, so no batch
+rewrites tickets that it does not carry. Batch k compares with earlier batches only, so a replayed batch writes
+the same rows, and an older extract arriving late never overwrites a newer one.
 """
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tixflow.sources.tables import INCIDENTES_SCHEMA
-from tixflow.streaming.source import _exists, batch_path, read_extract_stream
-
-BLOCK_DIGITS = 4
-_BATCH = re.compile(r"^batch=(\d+)$")
-_BLOCK = re.compile(r"^bloco=(.+)$")
-
-
-def block_of(numero="numero"):
-    c = F.col(numero)
-    return F.when(F.length(c) > BLOCK_DIGITS, F.expr(f"substring({numero}, 1, length({numero}) - {BLOCK_DIGITS})")).otherwise(c)
+from tixflow.streaming.source import batch_path, read_batches, read_extract_stream
 
 
 def latest_by_key(df: DataFrame, key: str = "numero", order: str = "extraido_em") -> DataFrame:
@@ -33,54 +20,13 @@ def latest_by_key(df: DataFrame, key: str = "numero", order: str = "extraido_em"
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def block_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[str, str]:
-    """Path of the newest complete version of every block, from batches below ``before`` (all when None).
-
-    Only folder names are listed; the listing grows with batches x touched blocks.
-    """
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return {}
-    latest: dict[str, tuple[int, str]] = {}
-    for st in fs.listStatus(root):
-        m = _BATCH.match(st.getPath().getName())
-        if not m or (before is not None and int(m.group(1)) >= before):
-            continue
-        batch_dir = st.getPath().toString()
-        if not _exists(spark, os.path.join(batch_dir, "_SUCCESS")):
-            continue
-        for blk in fs.listStatus(st.getPath()):
-            mb = _BLOCK.match(blk.getPath().getName())
-            if mb and (mb.group(1) not in latest or latest[mb.group(1)][0] < int(m.group(1))):
-                latest[mb.group(1)] = (int(m.group(1)), blk.getPath().toString())
-    return {b: path for b, (_, path) in latest.items()}
-
-
-def _read_blocks(spark: SparkSession, paths: list[str], schema=INCIDENTES_SCHEMA) -> DataFrame | None:
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def write_blocks(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write the touched blocks of batch ``batch_id``; a replay rewrites the same batch folder."""
-    (df.withColumn("bloco", block_of()).write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy("bloco").parquet(batch_path(table_dir, batch_id)))
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    rows = batch.withColumn("bloco", block_of())
-    touched = [r[0] for r in rows.select("bloco").distinct().collect()]  # block labels of this batch
-    versions = block_versions(spark, table_dir, before=batch_id)
-    prev = _read_blocks(spark, [versions[b] for b in touched if b in versions])
-    merged = rows.drop("bloco") if prev is None else prev.unionByName(rows.drop("bloco"))
-    write_blocks(latest_by_key(merged), table_dir, batch_id)
+    """Merge ``batch`` into the table: only tickets with a newer extract than before are written."""
+    known = read_batches(spark, table_dir, INCIDENTES_SCHEMA, batch_id).select(
+        F.col("numero").alias("_numero"), F.col("extraido_em").alias("_extraido_em"))
+    newer = latest_by_key(batch).join(
+        known, (F.col("numero") == F.col("_numero")) & (F.col("extraido_em") <= F.col("_extraido_em")), "left_anti")
+    newer.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
 def start_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -92,18 +38,6 @@ def start_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, ch
     return writer.start()
 
 
-def current_as_of(spark: SparkSession, table_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Current-ticket table after batch ``batch_id`` (after the last batch when None)."""
-    versions = block_versions(spark, table_dir, before=None if batch_id is None else batch_id + 1)
-    df = _read_blocks(spark, sorted(versions.values()))
-    return df if df is not None else spark.createDataFrame([], INCIDENTES_SCHEMA)
-
-
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return current_as_of(spark, table_dir)
-
-
-def _previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Current-ticket table before batch ``batch_id`` (None when empty)."""
-    versions = block_versions(spark, table_dir, before=batch_id)
-    return _read_blocks(spark, sorted(versions.values()))
+    """The latest extract of every ticket."""
+    return latest_by_key(read_batches(spark, table_dir, INCIDENTES_SCHEMA))
