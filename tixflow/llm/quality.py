@@ -15,15 +15,22 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixflow.llm.linear import fit_logistic, fold, training_rows
+from tixflow.functions.ordered import exact_percentiles
+from tixflow.llm.linear import fit_logistic, fold
+from tixflow.session import work_dir
 from tixflow.sources.tables import read_table
 
 CUT = 0.7
 PAIRS = 100_000
+#: Labelled rows that one task fits at a time.
+PART_ROWS = 20_000
+#: Rows of the rarer label that each part holds at least, if there are as many.
+RARE_ROWS = 1_000
 MEASURES = 15
 
 _UPPER = bytes(range(65, 91))
@@ -59,23 +66,54 @@ def measure_texts(rows: DataFrame, keep: str) -> DataFrame:
 
 
 def fit_preferences(x: np.ndarray, y: np.ndarray, pairs: int = PAIRS) -> dict[str, list[float] | float]:
-    """Weights and threshold from measures ``x`` and labels ``y`` (1 good, 0 poor)."""
+    """Weights and threshold from measures ``x`` and labels ``y`` (1 good, 0 poor).
+
+    Every row is in at least one pair, and there are at least ``pairs`` of them.
+    """
     good, poor = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
     if not len(good) or not len(poor):
         return {"weights": [0.0] * MEASURES, "threshold": 0.0}
     rng = np.random.default_rng(7)
+    pairs = max(pairs, len(good), len(poor))
+    better, worse = (np.concatenate([rng.permutation(side) for _ in range(-(-pairs // len(side)))])[:pairs] for side in (good, poor))
     scale = x.std(axis=0) + 1e-6
     sign = np.where(rng.random(pairs) < 0.5, 1.0, -1.0)
-    gap = (x[rng.choice(good, pairs)] - x[rng.choice(poor, pairs)]) / scale * sign[:, None]
+    gap = (x[better] - x[worse]) / scale * sign[:, None]
     weights = fit_logistic(gap, (sign > 0).astype(float), ridge=10.0) / scale
     return {"weights": weights.tolist(), "threshold": float(np.quantile(x @ weights, len(poor) / len(y)))}
 
 
 def train(docs: DataFrame, labels: DataFrame) -> dict[str, list[float] | float]:
-    """Fit on at most ``linear.SAMPLE_ROWS`` labelled rows."""
-    rows = measure_texts(training_rows(docs, labels, "quality"), "y").toPandas()
-    x = np.array(rows.x.tolist(), dtype=float).reshape(-1, MEASURES)
-    return fit_preferences(x, rows.y.to_numpy())
+    """Fit on all labelled rows, in parts of about ``PART_ROWS`` whose weights are averaged.
+
+    The threshold is the exact quantile of the strengths of all labelled rows. Only measures are joined with labels,
+    never texts. A key labelled twice keeps its larger label, a repeated key its larger measures.
+    """
+    y = (labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+         .groupBy("doc_id").agg(F.max("quality").cast("int").alias("y")))
+    folder = work_dir(docs.sparkSession, "quality")
+    (measure_texts(docs, "doc_id").join(y, "doc_id").groupBy("doc_id").agg(F.max("x").alias("x"), F.max("y").alias("y"))
+     .write.parquet(folder))
+    rows = docs.sparkSession.read.parquet(folder)
+    n, good = rows.agg(F.count("y"), F.sum("y")).first()
+    if not good or good == n:
+        return {"weights": [0.0] * MEASURES, "threshold": 0.0}
+
+    parts, rarer = -(-n // PART_ROWS), min(good, n - good)
+    copies = min(parts, -(-RARE_ROWS * parts // rarer))
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        found = fit_preferences(np.array(part.x.tolist(), dtype=float), part.y.to_numpy())
+        return pd.DataFrame({"weights": [found["weights"]], "n": [len(part)]})
+
+    # rows of a rare label go to several parts, so that each part can compare good with poor
+    more = F.explode(F.sequence(F.lit(0), F.when(F.col("y") == int(good == rarer), copies - 1).otherwise(0)))
+    fits = (rows.select("x", "y", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), more.alias("more"))
+            .groupBy((F.col("part") + F.col("more")) % parts).applyInPandas(fit, "weights array<double>, n bigint").collect())
+    weights = np.average([f.weights for f in fits], axis=0, weights=[f.n for f in fits]).tolist()
+    strength = sum((F.col("x")[i] * w for i, w in enumerate(weights)), F.lit(0.0))
+    threshold = exact_percentiles(rows.select(strength.alias("strength")), "strength", [1 - good / n]).first()[0]
+    return {"weights": weights, "threshold": threshold}
 
 
 def score(docs: DataFrame, model: dict[str, list[float] | float], key: str = "doc_id") -> DataFrame:
