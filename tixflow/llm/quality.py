@@ -113,7 +113,8 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, list[float] | float]:
     weights = np.average([f.weights for f in fits], axis=0, weights=[f.n for f in fits]).tolist()
     strength = sum((F.col("x")[i] * w for i, w in enumerate(weights)), F.lit(0.0))
     threshold = exact_percentiles(rows.select(strength.alias("strength")), "strength", [1 - good / n]).first()[0]
-    return {"weights": weights, "threshold": threshold}
+    # the margin keeps rows whose strength is the threshold itself, however its terms are rounded when added up
+    return {"weights": weights, "threshold": threshold - 1e-9}
 
 
 def score(docs: DataFrame, model: dict[str, list[float] | float], key: str = "doc_id") -> DataFrame:
