@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def test_tables_without_any_split(spark):
     assert isolation.score_anomalies(df.filter("id > 3"), ["a"], "id").count() == 0
 
 
+def test_rows_walk_all_trees_together():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(20_000, 5))
+    x[::7, 2] = np.nan
+    trees = [isolation.grow_tree(rng.normal(size=(256, 5)), rng) for _ in range(50)]
+    start = time.process_time()
+    found = isolation.separating_splits(trees, x)
+    assert time.process_time() - start < 5
+
+    def walk(tree, row, at=0):
+        while tree["column"][at] >= 0:
+            at = tree["below"][at] + (not row[tree["column"][at]] < tree["split"][at])
+        return tree["depth"][at]
+
+    assert np.allclose(found[:100], [sum(walk(tree, row) for tree in trees) for row in x[:100]])
+
+
 def test_reasons_are_counted_alike_by_lift_and_accumulation(spark):
     rng = np.random.default_rng(2)
     names = ["fora_horario_comercial", "abriu_fim_de_semana", "cat_ausente", "possui_pai", "flag_carga", "flag_taxa"]

@@ -1,21 +1,20 @@
 """Isolation forest: rows that few random splits separate from all others are anomalies.
 
-The trees are grown on a bounded sample, ``TREES`` times ``TREE_ROWS`` rows chosen by a hash of their key, and written
-as one constant. Every row is then scored by column expressions that walk each tree, so scoring needs no shuffle.
+The trees are grown on a bounded sample, ``TREES`` times ``TREE_ROWS`` rows chosen by a hash of their key. Every row is
+then scored where it lies, so scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-import json
 from math import ceil, log, log2
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TREES = 50
 TREE_ROWS = 256
-_TREE = "struct<column:array<int>,split:array<double>,below:array<int>,depth:array<double>>"
 
 
 def usual_depth(rows: int) -> float:
@@ -43,21 +42,28 @@ def grow_tree(rows: np.ndarray, rng: np.random.Generator) -> dict[str, list]:
     return tree
 
 
-def anomaly_score(columns: list[str], trees: list[dict[str, list]], rows: int) -> Column:
-    """Score between 0 and 1 of a row; about 0.5 is usual and more is rarer. A null value counts as not below a split."""
-    forest = F.from_json(F.lit(json.dumps(trees)), f"array<{_TREE}>")
-    values = F.array(*(F.col(c).cast("double") for c in columns))
-    steps = F.sequence(F.lit(1), F.lit(ceil(log2(max(rows, 2)))))
+def separating_splits(trees: list[dict[str, list]], x: np.ndarray) -> np.ndarray:
+    """Number of splits that separate each row of ``x``, summed over ``trees``. A missing value counts as not below a split."""
+    total, row = np.zeros(len(x)), np.arange(len(x))
+    for tree in trees:
+        column, split, below, depth = (np.array(tree[name]) for name in ("column", "split", "below", "depth"))
+        inner = column >= 0
+        below = np.where(inner, below, np.arange(len(column)))  # a leaf leads to itself
+        at = np.zeros(len(x), dtype=np.int64)
+        while inner[at].any():
+            at = below[at] + (inner[at] & ~(x[row, column[at]] < split[at]))
+        total += depth[at]
+    return total
+
 
-    def step(tree: Column, at: Column) -> Column:
-        column, below = F.get(tree["column"], at), F.get(tree["below"], at)
-        return F.when(column < 0, at).when(F.get(values, column) < F.get(tree["split"], at), below).otherwise(below + 1)
+def anomaly_score(columns: list[str], trees: list[dict[str, list]], rows: int) -> Column:
+    """Score between 0 and 1 of a row; about 0.5 is usual and more is rarer. Rows walk each tree together, batch by batch."""
 
-    def depth(tree: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda at, _: step(tree, at), lambda at: F.get(tree["depth"], at))
+    @F.pandas_udf("double")
+    def splits(*values: pd.Series) -> pd.Series:
+        return pd.Series(separating_splits(trees, np.column_stack([v.to_numpy(dtype=float) for v in values])))
 
-    total = F.aggregate(forest, F.lit(0.0), lambda done, tree: done + depth(tree))
-    return F.pow(F.lit(2.0), -total / (len(trees) * (usual_depth(rows) or 1.0)))
+    return F.pow(F.lit(2.0), -splits(*(F.col(c).cast("double") for c in columns)) / (len(trees) * (usual_depth(rows) or 1.0)))
 
 
 def score_anomalies(df: DataFrame, columns: list[str], key: str, name: str = "score_anomalia", seed: int = 7) -> DataFrame:
