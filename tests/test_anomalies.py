@@ -7,7 +7,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from tixflow.operators import isolation, riskmodel
+from tixflow.operators import clustering, isolation, risk, riskmodel
 
 
 def test_joint_outliers_are_found_that_no_column_shows(spark):
@@ -65,3 +65,26 @@ def test_reasons_are_counted_alike_by_lift_and_accumulation(spark):
     dominant = riskmodel.dominant_reason(frame, lifts)
     assert {(r.numero, r.n_motivos) for r in dominant.collect()} == {(str(i), n) for i, n in enumerate(bits.sum(axis=1))}
     assert dominant.filter(F.col("motivo_dominante") == "sem_categoria").count() == bits[:, 2].sum()
+    assert "hashpartitioning(numero" not in dominant._jdf.queryExecution().toString()  # no ticket has to move
+
+
+def test_running_rates_store_only_what_they_need(spark, monkeypatch):
+    features = spark.range(40).selectExpr(
+        "concat('INC', id) AS numero", "id AS t", "'treino' AS particao", "int(id % 3 = 0) AS y", "2 AS prioridade_num", "'Grupo01' AS grupo_designado",
+        "id % 5 AS vol_dia_grupo", "repeat('x', 1000) AS texto")
+    stored = []
+    monkeypatch.setattr(risk, "cut_lineage", lambda df: stored.append(df.columns) or df)
+    rates = risk.smoothed_team_rate(features).orderBy("t").collect()
+    assert len(stored) == 1 and "texto" not in stored[0]
+    assert np.allclose([r.taxa_time for r in rates], [(-(-t // 3) + 50 * 14 / 40) / (t + 50) for t in range(40)])
+
+
+def test_clusters_are_read_from_a_stored_projection(spark):
+    silver = spark.range(300).selectExpr(
+        "concat('INC', id) AS numero", "int(1 + id % 4) AS prioridade_num", "concat('Grupo', id % 3) AS grupo_designado", "concat('c', id % 5) AS categoria_f",
+        "concat('s', id % 7) AS subcategoria_f", "concat('p', id % 2) AS produto_f", "timestamp_ntz '2025-01-01 00:00:00' + make_interval(0, 0, 0, 0, id * 29) AS aberto",
+        "id % 6 = 0 AS possui_pai", "id % 7 = 0 AS triagem_incompleta", "double(id % 50) AS duracao_horas", "double(id % 40) AS horas_ate_resolucao",
+        "int(id % 10) AS score_risco_operacional", "true AS foi_resolvido", "id % 2 = 0 AS excedeu_tempo_esperado")
+    named, _, train = clustering.fit_clusters(silver)
+    assert named.count() == 300 and {r.cluster_id for r in named.select("cluster_id").distinct().collect()} == set("ABCD")
+    assert all("UDF" not in rows._jdf.queryExecution().toString() for rows in (named, train))

@@ -129,17 +129,20 @@ def fit_clusters(silver: DataFrame, k: int = 4, seed: int = 42, exclude: DataFra
 
     Returns (assignment DataFrame with numero, cluster_id, pca; fitted PipelineModel; training rows).
     """
-    causes = cause_columns(silver)
-    flagged = cut_lineage(iqr_row_filter(causes))
+    return fit_flagged(cut_lineage(iqr_row_filter(cause_columns(silver))), k, seed, exclude)
+
+
+def fit_flagged(flagged: DataFrame, k: int = 4, seed: int = 42, exclude: DataFrame | None = None):
+    """``fit_clusters`` on stored causes that already carry the flags of the IQR filter."""
     train = flagged.filter(~F.col("removido"))
     if exclude is not None:
         train = train.join(exclude.select("numero"), "numero", "left_anti")
     # the encoded rows feed several passes (scaler, projection, k-means iterations): materialise once
     enc_train = in_fixed_order(encode_causes(train, train))
     model = feature_pipeline(k, seed).fit(enc_train)
-    everyone = model.transform(cut_lineage(encode_causes(flagged, train)))
-    named = name_clusters(everyone)
-    return named, model, model.transform(enc_train)
+    # projected once per row: names, profiles and metrics read the stored projection several times
+    everyone = cut_lineage(model.transform(encode_causes(flagged, train)).select("numero", "duracao_horas", "pca", "_cluster"))
+    return name_clusters(everyone), model, cut_lineage(model.transform(enc_train).select("numero", "pca", "_cluster"))
 
 
 def davies_bouldin(assigned: DataFrame, centers: list, features: str = "pca", pred: str = "_cluster") -> float | None:
@@ -208,8 +211,8 @@ def multivariate_anomaly_flag(silver: DataFrame, share: float = 0.95) -> DataFra
     cut = exact_percentiles(scored, "score_anomalia", [share]).select("p0").scalar()
     tails = tail_anomaly_split(silver).select("numero", F.col("anomalo").alias("anomalo_cauda"))
     x = scored.join(tails, "numero").withColumn("anomalo_multivariado", F.col("score_anomalia") > cut)
-    return x.select("numero", "score_anomalia", "anomalo_multivariado", "anomalo_cauda",
-                    (F.col("anomalo_multivariado") | F.col("anomalo_cauda")).alias("anomalo"))
+    return cut_lineage(x.select("numero", "score_anomalia", "anomalo_multivariado", "anomalo_cauda",
+                                (F.col("anomalo_multivariado") | F.col("anomalo_cauda")).alias("anomalo")))
 
 
 def cluster_profile(labelled: DataFrame) -> DataFrame:
@@ -280,8 +283,9 @@ def comparative_clustering(silver: DataFrame, anomalies: DataFrame, seed: int =
 
     Returns (assignment of the main run, comparison table with one row per run).
     """
-    named, model, train = fit_clusters(silver, seed=seed)
-    clean_named, clean_model, clean_train = fit_clusters(silver, seed=seed, exclude=anomalies.filter(F.col("anomalo")))
+    flagged = cut_lineage(iqr_row_filter(cause_columns(silver)))
+    named, model, train = fit_flagged(flagged, seed=seed)
+    clean_named, clean_model, clean_train = fit_flagged(flagged, seed=seed, exclude=anomalies.filter(F.col("anomalo")))
     rows = []
     for run, m, tr in (("completo", model, train), ("sem_anomalias", clean_model, clean_train)):
         met = clustering_metrics(tr, m)
