@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tixflow.sources.tables import INCIDENTES_SCHEMA
 from tixflow.streaming import bursts, upsert, volume
-from tixflow.streaming.source import run_to_end
+from tixflow.streaming.source import read_batches, run_to_end
 
 D = dt.datetime
 
@@ -120,3 +120,10 @@ def test_files_of_a_batch_do_not_grow_with_the_spread_of_ticket_numbers(spark):
         files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
         assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert upsert.current_table(spark, table).count() == 60
+
+
+def test_a_table_without_batches_is_empty_and_needs_no_python_worker(spark, tmp_path):
+    found = read_batches(spark, str(tmp_path / "none"), INCIDENTES_SCHEMA)
+    assert found.isEmpty() and found.dtypes == spark.createDataFrame([], INCIDENTES_SCHEMA).dtypes
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    assert read_batches(spark, str(tmp_path / "none"), "a long, b string").dtypes == [("a", "bigint"), ("b", "string")]

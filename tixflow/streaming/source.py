@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tixflow.sources.tables import INCIDENTES_SCHEMA
@@ -34,7 +35,11 @@ def complete_batches(spark: SparkSession, root: str, before: int | None = None)
 def read_batches(spark: SparkSession, root: str, schema: str | StructType, before: int | None = None) -> DataFrame:
     """Union of the outputs of all complete batches, or of those with an id below ``before`` (empty when none)."""
     folders = complete_batches(spark, root, before)
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    # nulls of the right types: an empty list of Python rows would start Python workers for nothing
+    fields = spark.createDataFrame([], schema).schema
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
 
 def run_to_end(query) -> None:
