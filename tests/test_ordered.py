@@ -64,3 +64,14 @@ def test_grouped_percentiles_match_numpy(spark):
         groups.setdefault(r.key, []).append(r.v)
     for k, vs in groups.items():
         assert abs(got[k][0] - np.percentile(vs, 25)) < 1e-9 and abs(got[k][1] - np.percentile(vs, 75)) < 1e-9
+
+
+def test_chained_prefix_counts_read_the_rows_once_per_call(spark):
+    rows = spark.range(60).select(F.col("id").alias("t"), (F.col("id") % 2).alias("a"), (F.col("id") % 3).alias("b"))
+    found = rows
+    for keys, name in ((["a"], "n_a"), (["b"], "n_b"), (["a", "b"], "n_ab")):
+        found = causal_prefix(found, keys, "t", chunk=7, count_name=name, prev_name=f"before_{name}", source=rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 4  # the rows, and the totals of three calls
+    for r in found.collect():
+        assert (r.n_a, r.n_b, r.n_ab) == (r.t // 2, r.t // 3, r.t // 6)
