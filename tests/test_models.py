@@ -182,3 +182,16 @@ def test_window_backtest_tests_a_fifth_each_up_to_the_newest_ticket(spark, small
         assert 0 <= row.f1 <= 1
     last = rm_ops.window_spans(frame, n, rm_ops.WINDOWS[-1])[2]
     assert last.agg(F.max("t")).first()[0] == frame.agg(F.max("t")).first()[0]
+
+
+def test_encoding_causes_does_not_move_tickets(spark, small_dir):
+    from tixflow.operators import clustering as clu
+
+    causes = clu.cause_columns(Q.load_silver(spark, small_dir, reused=True))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = clu.encode_causes(causes, causes)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == len(clu.FREQUENCY_COLUMNS) and "SortMergeJoin" not in plan

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tixflow.functions import rules as R
 from tixflow.functions.ordered import exact_percentiles, grouped_exact_percentiles
 from tixflow.operators.isolation import score_anomalies
-from tixflow.session import cut_lineage
+from tixflow.session import cut_lineage, store_columns
 
 IQR_FEATURES = ["duracao_horas", "horas_ate_resolucao", "prioridade_num", "score_risco_operacional", "hora_abertura"]
 FREQUENCY_COLUMNS = ["grupo_designado", "subcategoria", "produto", "categoria", "turno_abertura"]
@@ -82,12 +82,15 @@ def tail_anomaly_split(silver: DataFrame, q: float = 0.95) -> DataFrame:
 
 def encode_causes(causes: DataFrame, reference: DataFrame) -> DataFrame:
     """Cyclic sin/cos of hour, weekday and month; frequency encoding of categoricals (shares observed
-    in ``reference``, 0 for values never seen there)."""
+    in ``reference``, 0 for values never seen there).
+
+    The shares have one row per team, product or category, so they are sent to the tickets and no ticket is moved.
+    """
     x = causes
     for c in FREQUENCY_COLUMNS:
         freq = reference.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
         freq = freq.select(c, (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias(f"{c}_freq"))
-        x = x.join(freq, c, "left").withColumn(f"{c}_freq", F.coalesce(f"{c}_freq", F.lit(0.0)))
+        x = x.join(F.broadcast(freq), c, "left").withColumn(f"{c}_freq", F.coalesce(f"{c}_freq", F.lit(0.0)))
     for c, period in CYCLIC.items():
         x = x.withColumn(f"{c}_sin", F.sin(F.lit(2 * math.pi) * F.col(c) / period))
         x = x.withColumn(f"{c}_cos", F.cos(F.lit(2 * math.pi) * F.col(c) / period))
@@ -129,7 +132,7 @@ def fit_clusters(silver: DataFrame, k: int = 4, seed: int = 42, exclude: DataFra
 
     Returns (assignment DataFrame with numero, cluster_id, pca; fitted PipelineModel; training rows).
     """
-    return fit_flagged(cut_lineage(iqr_row_filter(cause_columns(silver))), k, seed, exclude)
+    return fit_flagged(store_columns(iqr_row_filter(cause_columns(silver))), k, seed, exclude)
 
 
 def fit_flagged(flagged: DataFrame, k: int = 4, seed: int = 42, exclude: DataFrame | None = None):
@@ -138,11 +141,11 @@ def fit_flagged(flagged: DataFrame, k: int = 4, seed: int = 42, exclude: DataFra
     if exclude is not None:
         train = train.join(exclude.select("numero"), "numero", "left_anti")
     # the encoded rows feed several passes (scaler, projection, k-means iterations): materialise once
-    enc_train = in_fixed_order(encode_causes(train, train))
+    enc_train = in_fixed_order(encode_causes(train, train).select("numero", *ENCODED_COLUMNS))
     model = feature_pipeline(k, seed).fit(enc_train)
     # projected once per row: names, profiles and metrics read the stored projection several times
-    everyone = cut_lineage(model.transform(encode_causes(flagged, train)).select("numero", "duracao_horas", "pca", "_cluster"))
-    return name_clusters(everyone), model, cut_lineage(model.transform(enc_train).select("numero", "pca", "_cluster"))
+    everyone = store_columns(model.transform(encode_causes(flagged, train)).select("numero", "duracao_horas", "pca", "_cluster"))
+    return name_clusters(everyone), model, store_columns(model.transform(enc_train).select("numero", "pca", "_cluster"))
 
 
 def davies_bouldin(assigned: DataFrame, centers: list, features: str = "pca", pred: str = "_cluster") -> float | None:
@@ -170,7 +173,7 @@ def davies_bouldin(assigned: DataFrame, centers: list, features: str = "pca", pr
 def k_diagnosis(silver: DataFrame, ks=range(2, 9), seed: int = 42) -> DataFrame:
     """Silhouette (squared Euclidean), Davies-Bouldin and inertia for each k, with the best k per metric."""
     causes = iqr_row_filter(cause_columns(silver)).filter(~F.col("removido"))
-    enc = in_fixed_order(encode_causes(causes, causes))
+    enc = in_fixed_order(encode_causes(causes, causes).select("numero", *ENCODED_COLUMNS))
     proj = feature_pipeline(with_kmeans=False).fit(enc).transform(enc).select("pca").cache()
     rows = []
     evaluator = ClusteringEvaluator(featuresCol="pca", predictionCol="_cluster")
@@ -206,12 +209,12 @@ def multivariate_anomaly_flag(silver: DataFrame, share: float = 0.95) -> DataFra
     """Isolation-forest score over the encoded cause features, cut at its exact p95, united with the tail
     anomalies of duration and hours to resolution."""
     causes = cause_columns(silver)
-    enc = cut_lineage(encode_causes(causes, causes).select("numero", *ENCODED_COLUMNS))
-    scored = cut_lineage(score_anomalies(enc, ENCODED_COLUMNS, "numero").select("numero", "score_anomalia"))
+    enc = store_columns(encode_causes(causes, causes).select("numero", *ENCODED_COLUMNS))
+    scored = store_columns(score_anomalies(enc, ENCODED_COLUMNS, "numero").select("numero", "score_anomalia"))
     cut = exact_percentiles(scored, "score_anomalia", [share]).select("p0").scalar()
     tails = tail_anomaly_split(silver).select("numero", F.col("anomalo").alias("anomalo_cauda"))
     x = scored.join(tails, "numero").withColumn("anomalo_multivariado", F.col("score_anomalia") > cut)
-    return cut_lineage(x.select("numero", "score_anomalia", "anomalo_multivariado", "anomalo_cauda",
+    return store_columns(x.select("numero", "score_anomalia", "anomalo_multivariado", "anomalo_cauda",
                                 (F.col("anomalo_multivariado") | F.col("anomalo_cauda")).alias("anomalo")))
 
 
@@ -283,7 +286,7 @@ def comparative_clustering(silver: DataFrame, anomalies: DataFrame, seed: int =
 
     Returns (assignment of the main run, comparison table with one row per run).
     """
-    flagged = cut_lineage(iqr_row_filter(cause_columns(silver)))
+    flagged = store_columns(iqr_row_filter(cause_columns(silver)))
     named, model, train = fit_flagged(flagged, seed=seed)
     clean_named, clean_model, clean_train = fit_flagged(flagged, seed=seed, exclude=anomalies.filter(F.col("anomalo")))
     rows = []
