@@ -184,6 +184,22 @@ def test_window_backtest_tests_a_fifth_each_up_to_the_newest_ticket(spark, small
     assert last.agg(F.max("t")).first()[0] == frame.agg(F.max("t")).first()[0]
 
 
+def test_importance_and_dominant_factor_come_from_one_row_per_ticket(spark):
+    # made-up contributions: zero but for two features of one concept and, in the second ticket, one of another
+    def row(**parts):
+        return [float(parts.get(name, 0)) for name in rm_ops.EXPLAINED]
+
+    tickets = [("a", row(vol_dia=3, gap_grupo=-1)), ("b", row(vol_dia=-2, gap_grupo=-2, categoria=5))]
+    explained = spark.createDataFrame([(numero, ["x"] * len(c), c) for numero, c in tickets],
+                                      "numero string, valores array<string>, contribuicoes array<double>")
+    names = {"vol_dia": "carga", "gap_grupo": "carga", "categoria": "classe"}
+    concepts = spark.createDataFrame([(name, names.get(name, "resto")) for name in rm_ops.EXPLAINED], "feature string, conceito string")
+    found = {r.conceito: (r.importancia, r["rank"]) for r in rm_ops.concept_importance(explained, concepts).collect()}
+    assert found == {"carga": (3.0, 1), "classe": (2.5, 2), "resto": (0.0, 3)}
+    scored = spark.createDataFrame([("a", 0.5, 1), ("b", 0.5, 0)], "numero string, s double, y int")
+    assert {r.fator: (r.n, r.taxa_real) for r in rm_ops.high_risk_dominant_factor(scored, explained).collect()} == {"vol_dia": (1, 1.0), "categoria": (1, 0.0)}
+
+
 def test_encoding_causes_does_not_move_tickets(spark, small_dir):
     from tixflow.operators import clustering as clu
 
