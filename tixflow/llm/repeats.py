@@ -3,7 +3,8 @@
 A window is a run of 35 words of one document. Words inside a window that also starts elsewhere are removed.
 Each window has an anchor, its run of eight words with the lowest hash (the first of equals). Equal
 windows have equal anchors, so only windows whose anchor repeats are compared. That keeps the comparison
-close to the size of the repeated passages, and both steps are sums per hash that combine before the shuffle.
+close to the size of the repeated passages. All steps are one plan, in which anchors, windows and texts are each
+shuffled once: both joins with the texts read the same shuffle.
 
 Null, empty and short texts have no window and stay whole. Windows are judged on the input.
 """
@@ -15,11 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tixflow.llm.words import grams, pieces
-from tixflow.session import work_dir
 from tixflow.sources.tables import read_table
 
 WINDOW = 35
@@ -44,44 +44,41 @@ def _rows(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of the distinct anchors of every text; a row's columns are key, version and text."""
+    """Hash and place of the distinct anchors of every text; a row's columns are key and text."""
     for batch in batches:
-        for row, words in enumerate(_rows(batch.column(2))):
+        for row, words in enumerate(_rows(batch.column(1))):
             if len(words) >= WINDOW:
                 at = np.unique(_anchors(words))
                 yield _out(batch, row, grams(words, ANCHOR)[at], at)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of the windows whose anchor is among the places in the fourth column."""
+    """Hash and place of the windows whose anchor is among the places in the third column."""
     for batch in batches:
-        for row, words in enumerate(_rows(batch.column(2))):
-            at = np.flatnonzero(np.isin(_anchors(words), batch.column(3)[row].values.to_numpy()))
+        for row, words in enumerate(_rows(batch.column(1))):
+            at = np.flatnonzero(np.isin(_anchors(words), batch.column(2)[row].values.to_numpy()))
             yield _out(batch, row, grams(words, WINDOW)[at], at)
 
 
 def _out(batch: pa.RecordBatch, row: int, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    key, version = (pa.array([batch.column(c)[row].as_py()] * len(at), pa.int64()) for c in (0, 1))
-    return pa.RecordBatch.from_arrays([key, version, pa.array(hashes.view(np.int64)), pa.array(at, pa.int64())],
-                                      ["doc_id", "version", "hash", "at"])
+    key = pa.array([batch.column(0)[row].as_py()] * len(at), pa.int64())
+    return pa.RecordBatch.from_arrays([key, pa.array(hashes.view(np.int64)), pa.array(at, pa.int64())], ["key", "hash", "at"])
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
     """Places per text of the hashes that occur more than once."""
-    often = rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    return rows.join(often, "hash").groupBy("doc_id", "version").agg(F.collect_set("at").alias("at"))
+    return (rows.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).filter("n > 1")
+            .groupBy("key").agg(F.collect_set("at").alias("at")))
 
 
 def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     """``doc_id``, word counts and the kept words of every row, or with ``digest`` their SHA-256."""
-    spark, folder, shape = docs.sparkSession, work_dir(docs.sparkSession, "repeats"), "doc_id bigint, version bigint, hash bigint, at bigint"
-    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    keys = [F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), F.col("d.version") == F.col("p.version")]
-    docs.mapInArrow(_places, shape).write.parquet(f"{folder}/anchors")
-    anchors = _repeated(spark.read.parquet(f"{folder}/anchors"))
-    (docs.alias("d").join(anchors.alias("p"), keys).select("d.*", "p.at")
-     .mapInArrow(_windows, shape).write.parquet(f"{folder}/windows"))
-    windows = _repeated(spark.read.parquet(f"{folder}/windows"))
+    shape = "key bigint, hash bigint, at bigint"
+    # rows with equal ids and texts share a key, and have the same places
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    anchors = _repeated(docs.select("key", "text").mapInArrow(_places, shape))
+    # the id is not needed here, but with it both joins read the same columns and so the same shuffle
+    windows = _repeated(docs.join(anchors, "key").select("key", "text", "at", "doc_id").mapInArrow(_windows, shape))
     column = "kept_sha256" if digest else "kept"
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +99,7 @@ def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", column])
 
-    return (docs.alias("d").join(windows.alias("p"), keys, "left").select("d.doc_id", "d.text", "p.at")
+    return (docs.join(windows, "key", "left").select("doc_id", "text", "at")
             .mapInArrow(keep, f"doc_id bigint, n_words bigint, n_removed bigint, {column} string"))
 
 
